@@ -29,18 +29,22 @@ def segment_retailers(claims: DataFrame, segments: int = 4, starts: int = 3) ->
         # The starts are drawn by position, so a fixed order makes them repeatable.
         .orderBy("retailer_id")
     )
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(1))
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, tol=0.0, maxIter=1_000).fit(points)
-
-    fits = run_together(claims.sparkSession, fit, range(starts))
-    clustered = min(fits, key=lambda model: model.summary.trainingCost).transform(points)
+    if profiles.select(*SHARES).distinct().count() <= segments:
+        clustered = profiles.withColumn("prediction", F.array(*SHARES))
+    else:
+        clustered = _best_fit(points, segments, starts).transform(points)
     numbers = (
         clustered.groupBy("prediction")
         .agg(F.min("retailer_id").alias("lowest_id"))
         .withColumn("segment", F.row_number().over(Window.orderBy("lowest_id")))
     )
     return clustered.join(numbers, "prediction").select(*profiles.columns, "segment")
+
+
+def _best_fit(points: DataFrame, segments: int, starts: int) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, tol=0.0, maxIter=1_000).fit(points)
+
+    fits = run_together(points.sparkSession, fit, range(starts))
+    return min(fits, key=lambda model: model.summary.trainingCost)

@@ -8,6 +8,7 @@ from claimlens.operators.joins import without_keys
 from claimlens.operators.stacking import stack
 from claimlens.sources import schemas
 from claimlens.sources.lines import parse_lines, read_lines, wrong_headers
+from claimlens.sources.storage import literal_pattern
 from claimlens.sources.versions import VersionedFolder
 
 _BOOKKEEPING = schemas.schema_of(problem=schemas.TEXT, status=schemas.TEXT)
@@ -33,7 +34,7 @@ class IngestedTable:
         listing = self.spark.read.format("binaryFile").load(landing_dir, pathGlobFilter="*.csv*")
         names = listing.select(F.col("_metadata.file_path").alias("file_name"), "path")
         # Spark keeps the listing of every file source in memory as well.
-        paths = [row.path for row in self._not_loaded(names).collect()]
+        paths = [literal_pattern(row.path) for row in self._not_loaded(names).collect()]
         if paths:
             self._store(read_lines(self.spark, paths))
 

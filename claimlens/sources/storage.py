@@ -1,5 +1,6 @@
 """Folders on whatever file system the session uses, and the shared space for working data."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -30,6 +31,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def literal_pattern(path: str) -> str:
+    """Spark's readers take paths as glob patterns. This is the one that matches only ``path``."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for working data that every executor can reach and that outlives any of them.
 

@@ -56,8 +56,10 @@ def add_file(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Add one Parquet file to a source table in a data folder."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    part = table / f"part-{len(list(table.iterdir()))}.parquet"
-    pq.write_table(arrow_table(schemas.TABLES[name], rows), part)
+    part = f"part-{len(list(table.iterdir()))}.parquet"
+    # A running stream must not see the file before it is whole.
+    pq.write_table(arrow_table(schemas.TABLES[name], rows), table / f".{part}")
+    (table / f".{part}").rename(table / part)
 
 
 def table_rows(folder: Path | str, name: str) -> list[dict]:
