@@ -1,5 +1,7 @@
 """What to dispute next, what it could bring, and how disputes have gone so far."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,11 @@ from claimlens.functions.exact import cents, count_where, money_sum, percent
 from claimlens.operators.ordering import ascending, running_totals
 from claimlens.operators.sizing import reuse
 
+HIGH_VALUE = f"deduction_amount > {rules.HIGH_VALUE_AMOUNT}"
+
+# The upper ends of the age bands, in days.
+AGE_BANDS = (30, 60, 90, 180, 365)
+
 
 def dispute_queue(claims: DataFrame) -> DataFrame:
     """Each retailer's complete queue of invalid, undisputed claims, largest and oldest first.
@@ -15,13 +22,8 @@ def dispute_queue(claims: DataFrame) -> DataFrame:
     A resent claim is queued once. One retailer's queue may hold a large part of all claims, so it
     is numbered and summed in slices.
     """
-    waiting = (
-        claims.where(rules.awaits_dispute())
-        .select("retailer_id", "deduction_id", "deduction_date", "deduction_amount")
-        .distinct()
-    )
     return running_totals(
-        waiting,
+        _waiting(claims),
         keys=["retailer_id"],
         order=[F.desc("deduction_amount"), *ascending("deduction_date", "deduction_id")],
         amounts={"place": F.lit(1), "cents_so_far": cents("deduction_amount")},
@@ -32,11 +34,34 @@ def dispute_queue(claims: DataFrame) -> DataFrame:
         "deduction_date",
         "deduction_amount",
         rules.priority_by_size().alias("dispute_priority"),
-        F.expr(f"deduction_amount > {rules.HIGH_VALUE_AMOUNT} AS high_value"),
+        F.expr(HIGH_VALUE).alias("high_value"),
         F.expr("cents_so_far / 100 AS cumulative_amount"),
     )
 
 
+def open_claim_aging(claims: DataFrame, as_of: date | None = None) -> DataFrame:
+    """How long each retailer's queued claims have been waiting, since the right to dispute lapses.
+
+    Age is counted up to ``as_of``, by default the latest claim date. Later claims are left out.
+    """
+    today = F.lit(as_of) if as_of else claims.agg(F.max("deduction_date")).scalar()
+    band = F.when(F.isnull("age"), "undated")
+    for days in AGE_BANDS:
+        band = band.when(F.col("age") <= days, f"up to {days} days")
+    return (
+        _waiting(claims)
+        .withColumn("age", F.datediff(today, "deduction_date"))
+        .where("zeroifnull(age) >= 0")
+        .groupBy("retailer_id", band.otherwise("older").alias("age_band"))
+        .agg(
+            F.count("*").alias("open_claims"),
+            money_sum("deduction_amount").alias("open_amount"),
+            money_sum("deduction_amount", where=HIGH_VALUE).alias("high_value_amount"),
+            F.max("age").alias("oldest_days"),
+        )
+    )
+
+
 def recovery_opportunity(claims: DataFrame) -> DataFrame:
     """What disputing the open invalid claims should bring, per retailer and reason.
 
@@ -94,3 +119,8 @@ def dispute_performance(claims: DataFrame) -> DataFrame:
         F.expr("percentile(resolution_days, 0.5, disputes) AS median_days"),
         F.expr("percentile(resolution_days, 0.9, disputes) AS p90_days"),
     )
+
+
+def _waiting(claims: DataFrame) -> DataFrame:
+    queued = ("retailer_id", "deduction_id", "deduction_date", "deduction_amount")
+    return claims.where(rules.awaits_dispute()).select(*queued).distinct()

@@ -28,10 +28,11 @@ def approx_claimed_shipments(sketches: DataFrame) -> DataFrame:
     Sketches of separate loads can simply be stacked: a shipment in several still counts once.
     """
     keys = ("retailer_id", "fiscal_quarter")
+    levels = F.lit(["retailer_quarter", "retailer", "quarter", "total"])
     return (
         sketches.cube(*keys)
         .agg(
-            F.expr("array('retailer_quarter', 'retailer', 'quarter', 'total')[grouping_id()] level"),
+            levels[F.grouping_id()].alias("level"),
             F.sum("claims").alias("claims"),
             F.hll_union_agg("sketch").alias("sketch"),
         )

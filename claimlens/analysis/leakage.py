@@ -92,8 +92,9 @@ def leakage_cube(claims: DataFrame, shipments: DataFrame, dimensions: Dimensions
     )
     # An id now has at most one row per cell, so neither the join nor the window can be skewed.
     cells_of_shipment = F.collect_list(F.struct(*CUBE_AXES)).over(Window.partitionBy("shipment_id"))
+    repeated = shipments.groupBy("shipment_id").count().where("count > 1")
     footprints = (
-        shipment_cells.join(shipments.groupBy("shipment_id").count(), "shipment_id", "left")
+        shipment_cells.join(repeated, "shipment_id", "left")
         .fillna(1, ["count"])
         .withColumn("footprint", F.sort_array(cells_of_shipment))
         .groupBy("footprint", *CUBE_AXES)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.analysis import disputes, estimates, leakage, logistics, retailers, trends
+from claimlens.analysis import accruals, disputes, estimates, leakage, logistics, retailers, trends
 from claimlens.models.dataset import Dataset
 from claimlens.sources.storage import session_folder
 from claimlens.sources.versions import VersionedFolder
@@ -36,6 +36,11 @@ def dispute_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return disputes.dispute_queue(Dataset(spark, data_dir).claims)
 
 
+def open_claim_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each retailer's undisputed invalid claims have been waiting."""
+    return disputes.open_claim_aging(Dataset(spark, data_dir).claims)
+
+
 def recovery_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """What disputing the open invalid claims should bring back."""
     return disputes.recovery_opportunity(Dataset(spark, data_dir).claims)
@@ -119,7 +124,13 @@ def rolling_deductions(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deductions build up in the months after shipping."""
     data = Dataset(spark, data_dir)
-    return trends.claim_lag_triangle(data.claims, data.shipments)
+    return accruals.claim_lag_triangle(data.claims, data.shipments)
+
+
+def deduction_accruals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to reserve per shipping month for deductions that have not been taken yet."""
+    data = Dataset(spark, data_dir)
+    return accruals.deduction_accruals(data.claims, data.shipments)
 
 
 def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from claimlens.functions import scores
 from claimlens.functions.exact import cents, count_where, money_sum, percent
-from claimlens.functions.periods import months_apart
-from claimlens.models.pairing import weighted_by_shipment
 
 SERIES = ["retailer_id", "reason_code"]
 ROLLING_DAYS = 28
@@ -73,29 +71,6 @@ def rolling_deductions(claims: DataFrame) -> DataFrame:
     )
 
 
-def claim_lag_triangle(claims: DataFrame, shipments: DataFrame) -> DataFrame:
-    """How each shipping month's deductions build up month by month, as a share of its revenue."""
-    dated = shipments.withColumnRenamed("ship_month_start", "ship_month").dropna(
-        subset="ship_month"
-    )
-    invoiced = dated.groupBy("ship_month").agg(money_sum("invoice_amount").alias("invoiced"))
-    so_far = Window.partitionBy("ship_month").orderBy("lag_months")
-    return (
-        weighted_by_shipment(
-            claims.dropna(subset="deduction_date"), dated, by=["ship_month"], how="inner"
-        )
-        .groupBy("ship_month", months_apart("ship_month", "deduction_date").alias("lag_months"))
-        .agg(
-            F.sum("weight").alias("claims"),
-            money_sum("deduction_amount", times="weight").alias("gross_amount"),
-        )
-        .withColumn("cumulative_amount", F.sum(cents("gross_amount")).over(so_far) / 100)
-        .join(invoiced, "ship_month")
-        .withColumn("cumulative_rate_pct", percent("cumulative_amount", "invoiced"))
-        .drop("invoiced")
-    )
-
-
 def clipped_baselines(claims: DataFrame, threshold: float = scores.ANOMALY_THRESHOLD) -> DataFrame:
     """The normal quarterly amount per retailer and reason, found by sigma clipping.
 

@@ -115,7 +115,7 @@ def double_billed_claims(claims: DataFrame, shipments: DataFrame) -> DataFrame:
         )
     )
     known = shipments.select("shipment_id").distinct()
-    real = attach(reuse(repeated), known, ["shipment_id"], "inner")
+    real = reuse(attach(reuse(repeated), known, ["shipment_id"], "inner"))
     return (
         attach(charged, real, CHARGE, "inner")
         .where("deduction_id != original_id")

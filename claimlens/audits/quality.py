@@ -1,4 +1,4 @@
-"""Checks of the raw tables, to run before their flaws surface in the marts."""
+"""Profiles and integrity checks of whole tables."""
 
 from collections.abc import Mapping
 
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from claimlens.functions.exact import count_where, exact_sum, percent, rounded
 from claimlens.functions.text import names_where
 from claimlens.operators.joins import attach
+from claimlens.operators.sizing import reuse
 from claimlens.operators.stacking import side_by_side, stack
+from claimlens.sources.schemas import INT, TEXT, literal_table, schema_of
 
 DIMENSION_KEYS = ("retailer_id", "warehouse_id", "sku_id", "carrier_id")
 
@@ -53,6 +55,29 @@ def dataset_profile(shipments: DataFrame, claims: DataFrame, promotions: DataFra
     )
 
 
+def column_profile(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """The type, nulls and distinct values of every column. Doubles compare at four places."""
+    counts = (
+        stack(_cells(mart).withColumn("mart", F.lit(name)) for name, mart in marts.items())
+        .groupBy("mart", "column_name")
+        .agg(
+            F.count("*").alias("row_count"),
+            count_where("isnull(text)").alias("null_count"),
+            F.count_distinct("text").alias("distinct_count"),
+        )
+    )
+    columns = literal_table(
+        counts.sparkSession,
+        schema_of(mart=TEXT, column_name=TEXT, column_no=INT, data_type=TEXT),
+        [
+            (name, column, number, type_name)
+            for name, mart in marts.items()
+            for number, (column, type_name) in enumerate(mart.dtypes, 1)
+        ],
+    )
+    return columns.join(counts, ["mart", "column_name"], "left").fillna(0)
+
+
 def orphan_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each foreign key, how many rows leave it empty and how many point to nothing.
 
@@ -79,8 +104,11 @@ def orphan_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
         .unpivot(["column_name", "value", "orphan"], list(FOREIGN_KEYS), "table_name", "uses")
     )
     # Starting from the list of keys gives an empty table its lines too.
-    keys = ", ".join(f"('{t}', '{c}')" for t, columns in FOREIGN_KEYS.items() for c in columns)
-    listed = values.sparkSession.sql(f"VALUES {keys} AS (table_name, column_name)")
+    listed = literal_table(
+        values.sparkSession,
+        schema_of(table_name=TEXT, column_name=TEXT),
+        [(table, column) for table, columns in FOREIGN_KEYS.items() for column in columns],
+    )
     counts = values.groupBy(*listed.columns).agg(
         F.sum("uses").alias("total_rows"),
         F.expr("sum(if(isnull(value), uses, 0)) AS null_rows"),
@@ -101,10 +129,18 @@ def repeated_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _cells(table: DataFrame) -> DataFrame:
+    texts = [
+        F.round(name, 4).cast(TEXT) if type_name == "double" else F.col(name).cast(TEXT)
+        for name, type_name in table.dtypes
+    ]
+    return table.select(*texts).toDF(*table.columns).unpivot([], None, "column_name", "text")
+
+
 def _repeats(table: DataFrame) -> DataFrame:
     key, *others = table.columns
     # Ids are counted on their own first, so that only the few repeated ones are compared in full.
-    repeated = table.groupBy(key).count().where("count > 1").select(key)
+    repeated = reuse(table.groupBy(key).count().where("count > 1").select(key))
     versions = attach(table, repeated, [key], "inner").groupBy(*table.columns).count()
     differs = {
         name: f"min({name}) < max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1"

@@ -75,8 +75,10 @@ def _add_query_arguments(parser: argparse.ArgumentParser, query: Callable) -> No
             parser.add_argument(flag, default=default, action=argparse.BooleanOptionalAction)
         elif isinstance(default, tuple):
             parser.add_argument(flag, default=default, nargs="+")
+        elif default is None:
+            parser.add_argument(flag)
         else:
-            parser.add_argument(flag, default=default, type=str if default is None else type(default))
+            parser.add_argument(flag, default=default, type=type(default))
 
 
 def _options(query: Callable) -> dict[str, object]:

@@ -48,6 +48,16 @@ def rounded(value: str, places: int = 0) -> Column:
     return F.expr(f"double(round({value}, {places}))")
 
 
+def tidied(value: str, places: int) -> Column:
+    """The same as :func:`rounded`, for doubles that seldom have more places than are wanted.
+
+    Spark rounds a double by way of its text. Values that need no rounding skip that, and only
+    have zero added, which takes the sign off -0.0.
+    """
+    already_round = f"rint({value} * 1e{places}) / 1e{places} = {value}"
+    return F.expr(f"if({already_round}, {value} + 0, round({value}, {places}))")
+
+
 def ratio(numerator: str, denominator: str, places: int, scale: int = 1) -> Column:
     """``scale * numerator / denominator`` rounded half away from zero. Null for a zero divisor.
 

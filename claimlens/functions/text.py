@@ -13,7 +13,8 @@ SPACE_SEPARATORS = "".join(
 
 def strip_spaces(column: str) -> Column:
     """Text without leading and trailing space separators, no-break spaces included."""
-    return F.btrim(column, F.lit(SPACE_SEPARATORS))
+    is_ascii = F.expr(f"length({column}) = octet_length({column})")
+    return F.when(is_ascii, F.trim(column)).otherwise(F.btrim(column, F.lit(SPACE_SEPARATORS)))
 
 
 def standard_code(column: str) -> Column:

@@ -31,7 +31,8 @@ def fit(examples: DataFrame, features: Sequence[str], label: str, identity: str)
     )
     # One blank example of each class keeps the fit defined when a class has not been seen.
     blanks = examples.sparkSession.sql("VALUES (0d, 1L), (1d, 1L) AS (label, weight)")
-    training = checkpoint(stack([cells, blanks]).hint("rebalance"))
+    # A fixed order keeps the floating-point sums, and so the model, the same from run to run.
+    training = checkpoint(stack([cells, blanks]).orderBy(*cells.columns))
     regression = LogisticRegression(
         weightCol="weight",
         regParam=PRIOR_PRECISION / training.agg(F.sum("weight")).first()[0],

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.exact import money_sum
@@ -38,43 +38,26 @@ def leakage_driver_effects(
     if penalty <= 0:
         raise ValueError("Without a positive penalty the effects are not unique")
     margins = checkpoint(_margins(shipments, claims))
-    route_members = margins.where("NOT of_product").groupBy("member")
-    members = checkpoint(
-        numbered(
-            route_members.agg(F.sum("shipments").alias("shipments"), F.sum("loss").alias("loss")),
-            ascending("member"),
-        )
-    )
+    members = checkpoint(_route_members(margins))
     size = members.count()
     if size > MAX_ROUTE_MEMBERS:
         raise ValueError(
             f"Found {size} retailer, warehouse and carrier ids, more than {MAX_ROUTE_MEMBERS}"
         )
 
-    groups = checkpoint(_vectors(margins.join(members.select("member", "place"), "member"), size))
-    routes, products = groups.where("NOT of_product"), groups.where("of_product")
-    solution = [0.0]
-    if size:
-        system = _gramian(routes, 0) - _gramian(products, penalty)
-        ridge = np.diag([0] + [penalty] * size)
-        solution = np.linalg.solve(system[:-1, :-1] + ridge, system[:-1, -1]).tolist()
-
-    base = f"{solution[0]!r}d"
-    solved = f"array({', '.join(f'{value!r}d' for value in solution)})"
-    fitted = f"reduce(zip_with(vector, {solved}, (n, x) -> zeroifnull(n * x)), 0d, (a, b) -> a + b)"
-    adjusted = members.selectExpr(
-        "member.*", "shipments", "loss", f"{solved}[place] AS effect"
-    ).union(
-        products.selectExpr(
-            "'sku'", "group.sku", "shipments", "loss", f"(loss - {fitted}) / (shipments + {penalty})"
-        )
+    groups = checkpoint(_count_vectors(margins, members, size))
+    solution = F.lit(_solve(groups, size, penalty))
+    residual = F.col("loss") - _dot(F.col("counts"), solution)
+    of_routes = members.select("member.*", "shipments", "loss", F.get(solution, "place"))
+    of_products = groups.where("of_product").select(
+        F.lit("sku"), "group.sku", "shipments", "loss", residual / (F.col("shipments") + penalty)
     )
-    return adjusted.selectExpr(
-        "factor",
-        "member_id",
-        "shipments",
-        "loss / shipments AS raw_amount",
-        f"{base} + effect AS adjusted_amount",
+    return (
+        of_routes.union(of_products)
+        .toDF("factor", "member_id", "shipments", "loss", "effect")
+        .withColumn("raw_amount", F.col("loss") / F.col("shipments"))
+        .withColumn("adjusted_amount", solution[0] + F.col("effect"))
+        .drop("loss", "effect")
     )
 
 
@@ -83,52 +66,79 @@ def _margins(shipments: DataFrame, claims: DataFrame) -> DataFrame:
     factors = (*ROUTE, "sku")
     losses = with_claim_totals(
         shipments, claims, money_sum("deduction_amount").alias("loss")
-    ).selectExpr(*(f"{factor}_id AS {factor}" for factor in factors), "loss")
-    members = ", ".join(
-        f"if(grouping({factor}) = 0, struct('{factor}' AS factor, {factor} AS member_id), NULL)"
-        for factor in ROUTE
-    )
-    route = ", ".join(f"if(of_product, NULL, {factor}) AS {factor}" for factor in ROUTE)
+    ).withColumnsRenamed({f"{factor}_id": factor for factor in factors})
+
+    def member(factor: str) -> Column:
+        named = F.struct(F.lit(factor).alias("factor"), F.col(factor).alias("member_id"))
+        return F.when(F.grouping(factor) == 0, named)
+
+    route = F.when(~F.col("of_product"), F.struct(*ROUTE))
     return (
         losses.groupingSets([ROUTE, *((factor, "sku") for factor in ROUTE)], *factors)
         .agg(
-            F.expr("grouping(sku) = 0 AS of_product"),
-            F.expr(f"array({members}) AS members"),
+            (F.grouping("sku") == 0).alias("of_product"),
+            F.array_compact(F.array(*map(member, ROUTE))).alias("members"),
             F.count("*").alias("shipments"),
             money_sum("loss").alias("loss"),
         )
-        .selectExpr(
-            "of_product",
-            f"struct({route}, sku) AS group",
-            "explode(array_compact(members)) AS member",
-            "shipments",
-            "loss",
-        )
+        .withColumn("group", F.struct(route.alias("route"), "sku"))
+        .select("of_product", "group", F.explode("members").alias("member"), "shipments", "loss")
     )
 
 
-def _vectors(margins: DataFrame, size: int) -> DataFrame:
-    """Per group, the array of its shipments, its shipments with each member, and its loss."""
-    # The members of any one factor cover all of a group's shipments.
-    once = f"FILTER (WHERE member.factor = '{ROUTE[0]}')"
-    zeros_before = "array_repeat(0d, entry.place - zeroifnull(get(entries, i - 1).place) - 1)"
-    spread = f"flatten(transform(entries, (entry, i) -> {zeros_before} || array(entry.count)))"
-    zeros_after = f"array_repeat(0d, {size} - element_at(entries, -1).place)"
-    vector = f"array(double(shipments)) || {spread} || {zeros_after} || array(loss)"
-    return (
-        margins.groupBy("of_product", "group")
+def _route_members(margins: DataFrame) -> DataFrame:
+    """The retailers, warehouses and carriers, each with the ``place`` of its unknown."""
+    totals = (
+        margins.where("NOT of_product")
+        .groupBy("member")
+        .agg(F.sum("shipments").alias("shipments"), money_sum("loss").alias("loss"))
+    )
+    return numbered(totals, ascending("member"))
+
+
+def _count_vectors(margins: DataFrame, members: DataFrame, size: int) -> DataFrame:
+    """Per group, ``counts``: all its shipments at place 0, then its shipments with each member."""
+    # The members of any one factor cover each of a group's shipments once.
+    one_factor = f"member.factor = '{ROUTE[0]}'"
+    groups = (
+        margins.join(members.select("member", "place"), "member")
+        .groupBy("of_product", "group")
         .agg(
-            F.expr(f"sum(shipments) {once} AS shipments"),
-            F.expr(f"sum(loss) {once} AS loss"),
-            F.expr("sort_array(collect_list(struct(place, double(shipments) AS count))) entries"),
+            F.expr(f"sum(shipments) FILTER (WHERE {one_factor})").alias("shipments"),
+            money_sum("loss", where=one_factor).alias("loss"),
+            F.sort_array(F.collect_list(F.struct("place", "shipments"))).alias("entries"),
         )
-        .withColumn("vector", F.expr(vector))
-        .drop("entries")
     )
 
+    def with_zeros_before(entry: Column, index: Column) -> Column:
+        gap = entry["place"] - F.zeroifnull(F.get("entries.place", index - 1)) - 1
+        return F.concat(F.array_repeat(F.lit(0), gap), F.array(entry["shipments"]))
+
+    counts = F.concat(
+        F.array("shipments"),
+        F.flatten(F.transform("entries", with_zeros_before)),
+        F.array_repeat(F.lit(0), size - F.array_max("entries.place")),
+    )
+    return groups.withColumn("counts", counts).drop("entries")
+
+
+def _solve(groups: DataFrame, size: int, penalty: float) -> np.ndarray:
+    """The base, followed by the effect of each route member."""
+    if size == 0:
+        return np.zeros(1)
+    routes, products = groups.where("NOT of_product"), groups.where("of_product")
+    system = _gramian(routes, shrinkage=0) - _gramian(products, shrinkage=penalty)
+    ridge = np.diag([0] + [penalty] * size)
+    return np.linalg.solve(system[:-1, :-1] + ridge, system[:-1, -1])
+
 
 def _gramian(groups: DataFrame, shrinkage: float) -> np.ndarray:
-    """The sum of each vector's outer product with itself, over its shipments plus ``shrinkage``."""
-    scaled = F.expr(f"transform(vector, x -> x / sqrt(shipments + {shrinkage}))")
-    rows = MLUtils.convertVectorColumnsFromML(groups.select(array_to_vector(scaled).alias("row")))
+    """The sum over groups of v v' / (shipments + shrinkage), where v is the counts and the loss."""
+    scale = F.sqrt(F.col("shipments") + shrinkage)
+    vector = F.transform(F.concat("counts", F.array("loss")), lambda value: value / scale)
+    rows = MLUtils.convertVectorColumnsFromML(groups.select(array_to_vector(vector).alias("row")))
     return RowMatrix(rows).computeGramianMatrix().toArray()
+
+
+def _dot(left: Column, right: Column) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)

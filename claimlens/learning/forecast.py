@@ -27,53 +27,47 @@ def forecast_deductions(claims: DataFrame) -> DataFrame:
         .select("retailer_id", quarter_number("fiscal_quarter").alias("quarter"), "amount")
         .dropna()
     )
+    history = _history(amounts)
+    past = history.where("age > 0")
+    per_target = Window.partitionBy("kind")
+    recency = F.when(F.col("age") > 0, F.pow(F.lit(SHARE_DECAY), "age"))
+    outlook = history.withColumn(
+        "weight", F.try_divide(recency, F.sum(recency).over(per_target))
+    ).join(_expected_totals(past), "kind", "left")
+
+    share = F.sum(F.try_divide("amount", "total") * F.col("weight"))
     return (
-        amounts.join(_outlook(amounts), "quarter")
+        amounts.join(outlook, "quarter")
         .groupBy("retailer_id", "kind", quarter_label("target").alias("fiscal_quarter"))
         .agg(
             F.expr("if(kind = 'backtest', sum(if(age = 0, amount, 0)), NULL) AS actual_amount"),
-            F.expr(
-                "zeroifnull(sum(try_divide(amount, total) * weight * expected_total))"
-                " AS forecast_amount"
-            ),
+            F.zeroifnull(share * F.max("expected_total")).alias("forecast_amount"),
         )
     )
 
 
-def _outlook(amounts: DataFrame) -> DataFrame:
-    """Per target and quarter: the total, its weight in the shares, and the total expected.
-
-    The expectation is the median of several estimates, so one freak quarter cannot carry it away:
-    the same season of each earlier year and the level of the past year, all grown to the target.
-    """
-    calendar = Window.orderBy("quarter")
-    per_target = Window.partitionBy("kind")
-    history = (
+def _history(amounts: DataFrame) -> DataFrame:
+    """Each quarter's total, once per target quarter and with its ``age`` as seen from there."""
+    year_ago = Window.orderBy("quarter").rangeBetween(-4, -4)
+    return (
         amounts.groupBy("quarter")
         .agg(money_sum("amount").alias("total"))
-        .withColumn("year_ago", F.sum("total").over(calendar.rangeBetween(-4, -4)))
+        .withColumn("yearly_growth", F.try_divide("total", F.sum("total").over(year_ago)))
         .withColumn("latest", F.max("quarter").over(Window.partitionBy()))
         .selectExpr("*", "stack(2, 'backtest', latest, 'forecast', latest + 1) AS (kind, target)")
         .withColumn("age", F.expr("target - quarter"))
     )
 
-    def of_past(aggregate, value: str, condition: str = "true"):
-        return aggregate(F.expr(f"if(age > 0 AND {condition}, {value}, NULL)")).over(per_target)
 
-    grown = "total * pow(growth, age / 4)"
-    recency = f"pow({SHARE_DECAY}, age)"
-    middle = "(get(guesses, (size(guesses) - 1) div 2) + get(guesses, size(guesses) div 2)) / 2"
-    return (
-        history.withColumn(
-            "growth", F.coalesce(of_past(F.median, "try_divide(total, year_ago)"), F.lit(1.0))
-        )
-        .withColumns(
-            {
-                "same_season": of_past(F.collect_list, grown, "age % 4 = 0"),
-                "level": of_past(F.median, grown, "age <= 4"),
-                "weight": F.expr(f"if(age > 0, {recency}, 0)") / F.nullifzero(of_past(F.sum, recency)),
-            }
-        )
-        .withColumn("guesses", F.expr("sort_array(array_compact(same_season || array(level)))"))
-        .selectExpr("kind", "target", "quarter", "age", "total", "weight", f"{middle} expected_total")
-    )
+def _expected_totals(past: DataFrame) -> DataFrame:
+    """The total over all retailers to expect in each target quarter.
+
+    The same season of each earlier year is one estimate and the level of the past year another,
+    all grown at the median rate. Taking their median keeps a freak quarter from deciding.
+    """
+    growth = F.coalesce(F.median("yearly_growth").over(Window.partitionBy("kind")), F.lit(1.0))
+    grown = past.withColumn("estimate", F.col("total") * F.pow(growth, F.col("age") / 4))
+    same_season = grown.where("age % 4 = 0").select("kind", "estimate")
+    level = grown.where("age <= 4").groupBy("kind").agg(F.median("estimate").alias("estimate"))
+    estimates = same_season.unionByName(level)
+    return estimates.groupBy("kind").agg(F.median("estimate").alias("expected_total"))

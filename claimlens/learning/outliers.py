@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimlens.learning.evidence import with_evidence
 from claimlens.operators.joins import lookup
 from claimlens.operators.ordering import ascending, numbered
-from claimlens.sources.storage import checkpoint, spill
+from claimlens.sources.storage import materialize
 
 # For each aspect of a claim: who its peers are, and the histogram bin it falls in. An aspect that
 # is unknown has no bin and is not held against the claim.
@@ -44,7 +44,7 @@ def unusual_claims(claims: DataFrame, shipments: DataFrame, retailers: DataFrame
     For each aspect, a claim scores the logarithm of how much rarer its bin is than its peers' most
     common one. ``oddness`` is the sum, and ``oddest_aspect`` names the largest term.
     """
-    binned = checkpoint(with_evidence(claims, shipments, retailers).select(*SHOWN).distinct())
+    binned = materialize(with_evidence(claims, shipments, retailers).select(*SHOWN).distinct())
     binned = binned.selectExpr(
         "*",
         *(
@@ -60,7 +60,9 @@ def unusual_claims(claims: DataFrame, shipments: DataFrame, retailers: DataFrame
         .withColumn("histogram", F.struct("cell.aspect", "cell.peers"))
     )
     modes = counts.groupBy("histogram").agg(F.max("count").alias("most"))
-    rarity = spill(counts.join(modes, "histogram").selectExpr("cell", "ln(most / count) AS score"))
+    rarity = materialize(
+        counts.join(modes, "histogram").selectExpr("cell", "ln(most / count) AS score")
+    )
 
     for name in ASPECTS:
         cells = rarity.withColumnRenamed("cell", f"{name}_cell")

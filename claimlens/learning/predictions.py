@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from claimlens.functions import rules
 from claimlens.learning import classifier
 from claimlens.learning.evidence import DELIVERY_FLAGS, with_evidence
-from claimlens.models.pairing import with_claim_totals
-from claimlens.operators.joins import lookup
-from claimlens.sources.storage import checkpoint
+from claimlens.operators.joins import attach, lookup
+from claimlens.operators.stacking import stack
+from claimlens.sources.storage import materialize
 
 CUTOFF = date(2025, 7, 1)
 
@@ -57,7 +57,7 @@ def predict_claim_validity(
 def predict_dispute_win(
     claims: DataFrame, shipments: DataFrame, retailers: DataFrame, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """The chance that a dispute brings money back, for recent claims that are or could be in one."""
+    """The chance that a dispute brings money back, for each recent disputed or invalid claim."""
     contestable = claims.where("is_disputed OR NOT is_valid").withColumn(
         "won", F.expr("if(is_disputed, recovered_amount > 0, NULL)")
     )
@@ -74,16 +74,24 @@ def predict_dispute_win(
 def predict_shipment_deductions(
     shipments: DataFrame, claims: DataFrame, retailers: DataFrame, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """The chance of drawing a claim, for every recent shipment."""
-    claimed = with_claim_totals(shipments, claims, F.count("*").alias("claims")).withColumn(
-        "has_claim", F.isnotnull("claims")
-    )
+    """The chance of drawing a claim, for every recent shipment.
+
+    An id with records on both sides of the cut-off is not learned from: its claims are the answer.
+    """
+    recent = f"date(appointment_dt) >= DATE '{cutoff}'"
+    mentions = [
+        claims.selectExpr("shipment_id", "true AS has_claim"),
+        shipments.where(recent).selectExpr("shipment_id", "true AS is_scored"),
+    ]
+    flags = [F.bool_or(flag).alias(flag) for flag in ("has_claim", "is_scored")]
+    by_id = stack(mentions).groupBy("shipment_id").agg(*flags)
+    claimed = attach(shipments, by_id, ["shipment_id"]).fillna(False, ["has_claim", "is_scored"])
     return _predict(
         lookup(claimed, retailers, "retailer_id", "deduction_aggressiveness"),
         SHIPMENT_FEATURES,
         shown=["shipment_id", "retailer_id", "has_claim"],
-        training=f"date(appointment_dt) < DATE '{cutoff}'",
-        scored=f"date(appointment_dt) >= DATE '{cutoff}'",
+        training=f"NOT ({recent} OR is_scored)",
+        scored=recent,
         name="claim_probability",
     )
 
@@ -98,7 +106,7 @@ def _predict(
 ) -> DataFrame:
     """Fit on one part of ``rows`` and score another. ``shown`` runs from the id to the label."""
     identity, *_, label = shown
-    examples = checkpoint(
+    examples = materialize(
         rows.where(f"({training}) OR ({scored})").selectExpr(
             *shown,
             *(f"{expression} AS {feature}" for feature, expression in features.items()),

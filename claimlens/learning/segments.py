@@ -1,7 +1,6 @@
 """Retailers grouped by the kinds of deductions they take."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ def segment_retailers(claims: DataFrame, segments: int = 4, starts: int = 3) ->
     K-means runs to a standstill from several starts, and the tightest result is kept. Segments
     are numbered in the order of their lowest retailer id.
     """
-    profiles = checkpoint(
+    retailers = checkpoint(
         claims.dropna(subset="retailer_id")
         .withColumn("cause", rules.root_cause_bucket())
         .groupBy("retailer_id")
@@ -26,25 +25,36 @@ def segment_retailers(claims: DataFrame, segments: int = 4, starts: int = 3) ->
             F.count("*").alias("claims"),
             *(F.expr(f"avg(int(cause = '{cause}')) AS {name}") for name, cause in SHARES.items()),
         )
-        # The starts are drawn by position, so a fixed order makes them repeatable.
-        .orderBy("retailer_id")
+        .withColumn("profile", F.array(*map(F.zeroifnull, SHARES)))
     )
-    points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
-    if profiles.select(*SHARES).distinct().count() <= segments:
-        clustered = profiles.withColumn("prediction", F.array(*SHARES))
+    # The starts are drawn by position, so a fixed order makes them repeatable.
+    profiles = checkpoint(retailers.groupBy("profile").count().orderBy("profile"))
+    if profiles.count() <= segments:
+        clustered = retailers.withColumn("prediction", F.col("profile"))
     else:
-        clustered = _best_fit(points, segments, starts).transform(points)
+        clustered = _best_fit(profiles, segments, starts).transform(retailers)
     numbers = (
         clustered.groupBy("prediction")
         .agg(F.min("retailer_id").alias("lowest_id"))
         .withColumn("segment", F.row_number().over(Window.orderBy("lowest_id")))
     )
-    return clustered.join(numbers, "prediction").select(*profiles.columns, "segment")
+    return clustered.join(numbers, "prediction").select("retailer_id", "claims", *SHARES, "segment")
 
 
-def _best_fit(points: DataFrame, segments: int, starts: int) -> KMeansModel:
+def _best_fit(profiles: DataFrame, segments: int, starts: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, tol=0.0, maxIter=1_000).fit(points)
-
-    fits = run_together(points.sparkSession, fit, range(starts))
-    return min(fits, key=lambda model: model.summary.trainingCost)
+        return KMeans(
+            featuresCol="profile",
+            weightCol="count",
+            k=segments,
+            # Enough seeding steps to find that many different centres, even among few profiles.
+            initSteps=segments + 1,
+            tol=0.0,
+            maxIter=1_000,
+            seed=seed,
+        ).fit(profiles)
+
+    def flaws(model: KMeansModel) -> tuple[int, float]:
+        return model.summary.clusterSizes.count(0), model.summary.trainingCost
+
+    return min(run_together(profiles.sparkSession, fit, range(starts)), key=flaws)

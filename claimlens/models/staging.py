@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.functions.exact import rounded
+from claimlens.functions.exact import tidied
 from claimlens.functions.periods import minutes_between, period_start
 from claimlens.functions.text import standard_code, strip_spaces
 from claimlens.sources import schemas
@@ -89,11 +89,11 @@ def cleaned_claim_columns() -> dict[str, Column]:
     return {
         "reason_code": standard_code("reason_code"),
         "reason_description": strip_spaces("reason_description"),
-        "deduction_amount": rounded("deduction_amount", 2),
-        "invoice_amount": rounded("invoice_amount", 2),
-        "deduction_pct": rounded("deduction_pct", 4),
-        "recovered_amount": rounded("zeroifnull(recovered_amount)", 2),
-        "net_loss": rounded("zeroifnull(net_loss)", 2),
+        "deduction_amount": tidied("deduction_amount", 2),
+        "invoice_amount": tidied("invoice_amount", 2),
+        "deduction_pct": tidied("deduction_pct", 4),
+        "recovered_amount": tidied("zeroifnull(recovered_amount)", 2),
+        "net_loss": tidied("zeroifnull(net_loss)", 2),
         "is_invalid": F.expr("NOT is_valid"),
         "resolution_days": F.expr("int(rint(resolution_days))"),
         "month_start": period_start("deduction_date", "month"),
@@ -116,17 +116,20 @@ def stage_shipments(raw: DataFrame, loaded_at: datetime | None = None) -> DataFr
     cleaned = {
         "minutes_late": minutes_between("appointment_dt", "arrival_dt"),
         "shortage_cases": F.expr("cases_ordered - cases_received"),
-        "invoice_amount": rounded("invoice_amount", 2),
-        "fill_rate": rounded("fill_rate", 4),
-        # Scaling the double first could move a value that lies exactly on a half.
-        "fill_rate_pct": rounded("100 * round(fill_rate, 4)", 2),
-        "dock_delay_hours": rounded("dock_delay_hours", 2),
+        "invoice_amount": tidied("invoice_amount", 2),
+        "fill_rate": tidied("fill_rate", 4),
+        "dock_delay_hours": tidied("dock_delay_hours", 2),
         "ship_month_start": period_start("appointment_dt", "month"),
         "ship_quarter_start": period_start("appointment_dt", "quarter"),
         "_loaded_at": _load_time(loaded_at),
     }
     typed = schemas.conform(raw, schemas.SHIPMENTS)
-    return shipment_guard(typed).withColumns(cleaned).selectExpr(*STAGED_SHIPMENT_COLUMNS)
+    return (
+        shipment_guard(typed)
+        .withColumns(cleaned)
+        .withColumn("fill_rate_pct", F.expr("rint(fill_rate * 10000) / 100"))
+        .selectExpr(*STAGED_SHIPMENT_COLUMNS)
+    )
 
 
 def _load_time(loaded_at: datetime | None) -> Column:

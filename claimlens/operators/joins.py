@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.operators.sizing import is_small
+from claimlens.operators.sizing import is_small, will_be_broadcast
 from claimlens.sources.storage import checkpoint
 
 HOT_KEY_SETTING = "spark.claimlens.hotKeyRows"
@@ -37,7 +37,7 @@ def attach(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join ``rows``, in which keys may be hot, to a summary with only a few rows per key."""
-    if is_small(rows.select(*keys)):
+    if is_small(rows.select(*keys)) or will_be_broadcast(summary):
         return rows.join(summary, list(keys), how)
     return _join(rows, summary, keys, how, hot_keys(keys, rows))
 

@@ -29,8 +29,17 @@ def top(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 
 def numbered(df: DataFrame, order: Sequence[Column], place_type: str = "int") -> DataFrame:
     """All rows in the given order, numbered from 1 by a leading ``place``."""
-    counted = running_totals(df, [], order, {"place": F.lit(1)})
-    return counted.selectExpr(f"{place_type}(place) AS place", *df.columns).orderBy("place")
+    if is_small(df):
+        place = F.row_number().over(Window.orderBy(*order))
+        counted = df.withColumn("place", place).orderBy("place")
+    else:
+        # Positions are consecutive within a slice, so one shift per slice turns them into places.
+        rows = _slices(df, [], order)
+        shifts = rows.groupBy(*_SLICE).agg(
+            (F.sum(F.count("*")).over(_across_slices()) - F.max("_position")).alias("_shift")
+        )
+        counted = _with_carried(rows, shifts).withColumn("place", F.expr("_position + _shift"))
+    return counted.selectExpr(f"{place_type}(place) AS place", *df.columns)
 
 
 def running_totals(

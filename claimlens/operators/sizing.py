@@ -2,22 +2,29 @@
 
 from pyspark.sql import DataFrame
 
-from claimlens.sources.storage import checkpoint
+from claimlens.sources.storage import materialize
 
 SMALL_INPUT_SETTING = "spark.claimlens.smallInputBytes"
 SMALL_INPUT_BYTES = 2 << 20
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether ``df`` comes from so few bytes that Spark reads them in a single task anyway.
-
-    The optimizer's estimate runs no job. It errs on the large side, since it assumes that filters
-    and aggregations keep every row and that joins multiply.
-    """
+    """Whether ``df`` comes from so few bytes that Spark reads them in a single task anyway."""
     limit = int(df.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(df) <= limit
+
+
+def will_be_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` is under the size up to which the session broadcasts one side of a join."""
+    return _estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def reuse(df: DataFrame) -> DataFrame:
     """Prepare a result that several branches of a plan read, so its input is scanned only once."""
-    return df if is_small(df) else checkpoint(df)
+    return df if is_small(df) else materialize(df)
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    # The optimizer's estimate runs no job. It starts from the size of the files and assumes that
+    # filters and aggregations keep every row and that joins multiply.
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -133,7 +133,7 @@ class ClaimStore:
 def upsert_deductions(
     claims: DataFrame, revisions: DataFrame, path: str, batches: int = 3
 ) -> ClaimStore:
-    """Store a copy of the raw claims at ``path`` if there is none yet, and merge the log into it."""
+    """Copy the raw claims to ``path`` unless they are there, and merge the log into the copy."""
     store = ClaimStore(claims.sparkSession, path)
     store.create(claims)
     for batch in in_batches(revisions, batches):

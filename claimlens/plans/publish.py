@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.functions.exact import count_where, exact_sum
+from claimlens.functions.exact import exact_sum
 from claimlens.marts.definitions import MARTS, SOURCE_TABLES, Mart
 from claimlens.models.dataset import Dataset
 from claimlens.operators.stacking import stack
 from claimlens.session import run_together
-from claimlens.sources import csv_files, schemas, storage
+from claimlens.sources import csv_files, storage
 from claimlens.sources.versions import VersionedFolder
 
 
@@ -67,50 +67,6 @@ def control_totals(loaded: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def column_profile(loaded: Mapping[str, DataFrame]) -> DataFrame:
-    """The type, nulls and distinct values of every column. Doubles compare at four places."""
-    columns, cells = [], []
-    for name, mart in loaded.items():
-        described = [f"struct('{column}', '{type_name}')" for column, type_name in mart.dtypes]
-        columns.append(
-            mart.sparkSession.range(1).selectExpr(
-                f"'{name}' AS mart", f"posexplode(array({', '.join(described)})) AS (place, field)"
-            )
-        )
-        texts = [
-            f"string(round({f.name}, 4))" if f.dataType == schemas.DOUBLE else f"string({f.name})"
-            for f in mart.schema
-        ]
-        cells.append(
-            mart.selectExpr(
-                f"'{name}' AS mart", f"posexplode(array({', '.join(texts)})) AS (place, text)"
-            )
-        )
-    counts = (
-        stack(cells)
-        .groupBy("mart", "place")
-        .agg(
-            F.count("*").alias("row_count"),
-            count_where("isnull(text)").alias("null_count"),
-            F.count_distinct("text").alias("distinct_count"),
-        )
-    )
-    return (
-        stack(columns)
-        .join(counts, ["mart", "place"], "left")
-        .fillna(0)
-        .selectExpr(
-            "mart",
-            "field.col1 AS column_name",
-            "place + 1 AS column_no",
-            "field.col2 AS data_type",
-            "row_count",
-            "null_count",
-            "distinct_count",
-        )
-    )
-
-
 def _publish_all(data: Dataset, output_dir: str, staged: bool) -> dict[str, str]:
     facts = {"fact_deductions": data.claims, "fact_shipments": data.shipments} if staged else {}
 

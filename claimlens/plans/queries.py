@@ -6,8 +6,8 @@ application. With one, running the query again resumes or updates what is there.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from claimlens.audits.quality import column_profile
 from claimlens.models.dataset import Dataset
 from claimlens.operators.stacking import stack
 from claimlens.plans import claim_store, kpi_store, layers, publish
@@ -16,6 +16,9 @@ from claimlens.sources import lines, schemas
 from claimlens.sources.storage import session_folder
 from claimlens.sources.tables import Tables
 
+# The tables of delivered lines, and the columns that their files must have.
+DELIVERIES = {"shipment_csv": schemas.SHIPMENTS, "deduction_csv": schemas.DEDUCTIONS}
+
 
 def materialize_marts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, staged: bool = False
@@ -30,7 +33,7 @@ def load_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Publish the five marts, load them as a dashboard would, and profile every column."""
     output_dir = output_dir or session_folder(spark, "marts")
     publish.materialize_marts(spark, data_dir, output_dir)
-    return publish.column_profile(publish.load_marts(spark, output_dir))
+    return column_profile(publish.load_marts(spark, output_dir))
 
 
 def layered_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,14 +57,23 @@ def ingest_deduction_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the delivered claim files into a typed table, setting bad lines aside."""
-    return _ingest(Tables(spark, data_dir).read("deduction_csv"), schemas.DEDUCTIONS, output_dir)
+    return _ingest(Tables(spark, data_dir), "deduction_csv", output_dir).rows()
 
 
 def ingest_shipment_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the delivered shipment files into a typed table, setting bad lines aside."""
-    return _ingest(Tables(spark, data_dir).read("shipment_csv"), schemas.SHIPMENTS, output_dir)
+    return _ingest(Tables(spark, data_dir), "shipment_csv", output_dir).rows()
+
+
+def rejected_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines that loading sets aside, and why, to send back to whoever made them."""
+    tables = Tables(spark, data_dir)
+    return stack(
+        _ingest(tables, name).rejected().select(F.lit(name).alias("source_table"), "*")
+        for name in DELIVERIES
+    )
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +81,7 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     return stack(
         lines.infer_file_schemas(tables.read(name)).select(F.lit(name).alias("source_table"), "*")
-        for name in ("shipment_csv", "deduction_csv")
+        for name in DELIVERIES
     )
 
 
@@ -94,8 +106,8 @@ def refresh_executive_kpis(
     ).read()
 
 
-def _ingest(delivered: DataFrame, schema: StructType, output_dir: str | None) -> DataFrame:
-    spark = delivered.sparkSession
-    table = IngestedTable(spark, output_dir or session_folder(spark, "ingest"), schema)
-    table.load_lines(delivered)
-    return table.rows()
+def _ingest(tables: Tables, name: str, output_dir: str | None = None) -> IngestedTable:
+    output_dir = output_dir or session_folder(tables.spark, "ingest")
+    table = IngestedTable(tables.spark, output_dir, DELIVERIES[name])
+    table.load_lines(tables.read(name))
+    return table

@@ -1,8 +1,12 @@
 """The source tables. No fact key is enforced: any value may be null and any row may repeat."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 TEXT = T.StringType()
 INT = T.IntegerType()
@@ -129,7 +133,12 @@ def _cast(field: T.StructField) -> Column:
     return column.cast(field.dataType)
 
 
+def literal_table(spark: SparkSession, schema: T.StructType, rows: Iterable[tuple]) -> DataFrame:
+    """A few fixed rows. Passed as Arrow, they become part of the plan and need no Python task."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A table of this schema without rows."""
-    nulls = [f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-    return spark.range(0).selectExpr(*nulls)
+    return literal_table(spark, schema, [])

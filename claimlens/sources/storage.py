@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark splits a scan by bytes, and rows that are much alike compress to almost none.
+ROWS_PER_WORK_FILE = 500_000
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
@@ -80,8 +83,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def spill(df: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, so that Spark plans with the result's true size."""
-    path = f"{session_folder(df.sparkSession, 'spill')}/rows"
-    df.write.parquet(path)
+def materialize(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, which suits results that grow with the data.
+
+    Later steps read only the columns they need, and Spark plans them with the result's true size.
+    """
+    path = f"{session_folder(df.sparkSession, 'work')}/rows"
+    df.write.option("maxRecordsPerFile", ROWS_PER_WORK_FILE).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimlens.session import run_together
 from claimlens.sources import csv_files, schemas, storage
 
 FORMATS = ("parquet", "csv")
@@ -43,11 +44,14 @@ class Tables:
         if file_format == "csv":
             reader = reader.options(**csv_files.READ_OPTIONS)
         # Spark streams only folders and patterns. This pattern also matches a single file.
-        pattern = f"{self.folder}/{{{name}.{file_format}}}"
+        pattern = f"{storage.literal_pattern(self.folder)}/{{{name}.{file_format}}}"
         return reader.option("maxBytesPerTrigger", max_batch_bytes).load(pattern)
 
     def export_csv(self, names: Iterable[str], folder: str) -> "Tables":
         """Copy tables into another data folder as CSV. Fails if one is there already."""
-        for name in names:
+
+        def export(name: str) -> None:
             csv_files.csv_writer(self.read(name)).save(f"{folder}/{name}.csv")
+
+        run_together(self.spark, export, names)
         return Tables(self.spark, folder)

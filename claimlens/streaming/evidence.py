@@ -54,7 +54,9 @@ def _otif_claims(raw: DataFrame) -> DataFrame:
         stage_deductions(raw)
         .where(rules.has_reason(rules.OTIF_REASONS))
         .dropna(subset=[*KEY, "deduction_date"])
-        .select(*KEY, "deduction_id", "deduction_date", "reason_code", "deduction_amount", "is_valid")
+        .select(
+            *KEY, "deduction_id", "deduction_date", "reason_code", "deduction_amount", "is_valid"
+        )
     )
 
 

@@ -20,6 +20,8 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Readers that are still on an older snapshot get this many batches to finish.
@@ -66,7 +68,7 @@ def keep_current(
     snapshots = VersionedFolder(spark, f"{folder}/table")
 
     def store(current: DataFrame, _batch_id: int) -> None:
-        snapshots.write(derive(current).hint("rebalance"))
+        snapshots.write(derive(current))
         snapshots.drop_own_versions(keep=SNAPSHOTS_KEPT)
 
     def read() -> DataFrame:

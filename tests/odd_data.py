@@ -84,7 +84,7 @@ def _add_edge_values(tables: dict[str, list[dict]], chance: random.Random) -> No
         },
         "fact_shipments": {
             # The first of each list does not exist on a New York clock.
-            "appointment_dt": [datetime(2024, 3, 10, 2, 30, 50), datetime(1969, 12, 31, 23, 59, 30)],
+            "appointment_dt": [datetime(2024, 3, 10, 2, 30, 50), datetime(1969, 12, 31, 23, 59, 1)],
             "arrival_dt": [datetime(2024, 3, 10, 2, 45), datetime(2024, 11, 3, 1, 30, 0, 1)],
             "fill_rate": [0.99995, 0.87655, 1.00005],
             "dock_delay_hours": [1.995, 1.9949, 2.0],

@@ -2,7 +2,7 @@
 
 import csv
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime
 
 import pytest
@@ -31,10 +31,11 @@ READERS = {
     "timestamp": (r"\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?", datetime.fromisoformat),
     "string": ("(?s).*", str),
 }
+SAME_AS = {"int": "bigint", "timestamp_ntz": "timestamp"}
 
 
 def parse(text: str, type_name: str):
-    pattern, read = READERS[{"int": "bigint", "timestamp_ntz": "timestamp"}.get(type_name, type_name)]
+    pattern, read = READERS[SAME_AS.get(type_name, type_name)]
     if text and not re.fullmatch(pattern, text):
         raise ValueError(text)
     return read(text) if text else None
@@ -89,6 +90,18 @@ def test_good_lines_match_a_plain_parser(spark, larger_dir, query, source, schem
     assert_same_rows(query(spark, larger_dir), expected)
 
 
+def test_rejected_lines_match_a_plain_parser(spark, larger_dir):
+    expected = []
+    for source, schema in queries.DELIVERIES.items():
+        types = [field.dataType.simpleString() for field in schema]
+        for name, (_, *records) in files_in(larger_dir, source).items():
+            for number, record in enumerate(records, 2):
+                if record and not (len(record) == len(types) and all(map(fits, record, types))):
+                    expected.append((source, name, number))
+    rejected = queries.rejected_file_lines(spark, larger_dir)
+    assert sorted(values(rejected, "source_table", "file_name", "line_no")) == sorted(expected)
+
+
 def test_inferred_types_match_a_plain_parser(spark, larger_dir):
     expected = []
     for source in ("shipment_csv", "deduction_csv"):
@@ -132,7 +145,7 @@ def test_text_is_loaded_exactly_as_delivered(spark, table):
     notes = [" padded ", 'say "hi", twice', "back\\", '"', '5" nail', "破損", 'x"",' * 4_000]
     quoted = ['"' + note.replace('"', '""') + '",,,,,' for note in notes]
     table.load_lines(lines_of(spark, f=[HEADER, *quoted, '5" nail,,,,,', '"",,,,,']))
-    assert sorted(values(table.rows(), "note"), key=str) == sorted([*notes, '5" nail', None], key=str)
+    assert Counter(values(table.rows(), "note")) == Counter([*notes, '5" nail', None])
 
 
 def test_bad_lines_are_set_aside_with_their_text(spark, table):

@@ -85,6 +85,17 @@ def test_later_outcomes_do_not_reach_the_model(spark, odd_dir, predict, outcome,
     assert tampered == pytest.approx(honest, abs=1e-6)
 
 
+def test_claims_on_scored_shipments_do_not_reach_the_model(spark, odd_dir):
+    data = Dataset(spark, odd_dir)
+    scored = data.shipments.where(f"date(appointment_dt) >= DATE '{CUTOFF}'")
+    honest, tampered = (
+        predictions.predict_shipment_deductions(data.shipments, claims, data.retailers)
+        for claims in (data.claims, data.claims.join(scored, "shipment_id", "left_anti"))
+    )
+    chances = "claim_probability"
+    assert sorted(values(tampered, chances)) == sorted(values(honest, chances))
+
+
 def test_nothing_to_learn_from_gives_even_odds(spark, odd_dir):
     data = Dataset(spark, odd_dir)
     scored = predictions.predict_dispute_win(
@@ -123,11 +134,12 @@ def test_effects_refuse_a_system_too_large_to_collect(spark, odd_dir, monkeypatc
 
 
 def quarterly(spark, **series):
+    quarters = [f"FY{year}Q{number}" for year in range(2020, 2025) for number in (1, 2, 3, 4)]
     rows = [
-        {"retailer_id": name, "fiscal_quarter": f"FY{2020 + n // 4}Q{n % 4 + 1}", "deduction_amount": x}
+        {"retailer_id": name, "fiscal_quarter": quarter, "deduction_amount": amount}
         for name, amounts in series.items()
-        for n, x in enumerate(amounts)
-        if x is not None
+        for quarter, amount in zip(quarters, amounts)
+        if amount is not None
     ]
     result = forecast.forecast_deductions(frame(spark, schemas.DEDUCTIONS, rows)).collect()
     return {row[:2]: row[2:] for row in result}
@@ -136,8 +148,9 @@ def quarterly(spark, **series):
 def test_backtest_beats_each_retailers_mean(spark, larger_dir):
     totals = defaultdict(lambda: defaultdict(float))
     for claim in stated_rows(larger_dir, "staged_claims"):
-        if claim["retailer_id"] and claim["fiscal_quarter"]:
-            totals[claim["retailer_id"]][claim["fiscal_quarter"]] += float(claim["deduction_amount"])
+        retailer, quarter = claim["retailer_id"], claim["fiscal_quarter"]
+        if retailer and quarter:
+            totals[retailer][quarter] += float(claim["deduction_amount"])
     *earlier, latest = sorted({quarter for series in totals.values() for quarter in series})
     rows = queries.forecast_deductions(spark, larger_dir).where("kind = 'backtest'").collect()
     assert {row.retailer_id: row.actual_amount for row in rows} == pytest.approx(

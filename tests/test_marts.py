@@ -68,7 +68,9 @@ def test_unknown_retailers_share_one_row(claims, known_retailers):
 
 
 def test_warehouse_quarters_follow_the_shipments(spark, claims, shipments):
-    loads = [{"warehouse_id": "W", "on_time": n >= 6, "delivered_in_full": n >= 14} for n in range(95)]
+    loads = [
+        {"warehouse_id": "W", "on_time": n >= 6, "delivered_in_full": n >= 14} for n in range(95)
+    ]
     scorecard = warehouses.warehouse_otif(
         shipments(*loads, {"warehouse_id": "W", "fiscal_quarter": Q2}),
         claims(*[{"warehouse_id": "W", "deduction_amount": 2.0}] * 77, {"warehouse_id": "other"}),
@@ -97,7 +99,7 @@ def test_reason_growth_skips_quarters_without_claims(claims, either_size):
         ([4], 0.0, "normal"),
     ],
 )
-def test_last_quarter_is_scored_within_its_series(claims, known_retailers, counts, score, direction):
+def test_last_quarter_is_scored_in_its_series(claims, known_retailers, counts, score, direction):
     rows = [
         {"fiscal_quarter": quarter, "deduction_amount": 0.1}
         for quarter, count in zip(QUARTERS, counts)

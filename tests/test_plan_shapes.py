@@ -70,7 +70,8 @@ def test_the_sample_is_cut_before_its_shuffle(spark, odd_dir, plan_of):
 def test_reading_one_stored_quarter_prunes_the_others(spark, odd_dir, plan_of, tmp_path):
     store = ClaimStore(spark, str(tmp_path))
     store.create(Dataset(spark, odd_dir).raw_claims)
-    assert re.search(r"PartitionFilters: .*period#\d+ = FY2024Q1", plan_of(store.read(["FY2024Q1"])))
+    plan = plan_of(store.read(["FY2024Q1"]))
+    assert re.search(r"PartitionFilters: .*period#\d+ = FY2024Q1", plan)
 
 
 @pytest.fixture(scope="module")

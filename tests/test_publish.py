@@ -65,10 +65,9 @@ def test_loaded_marts_equal_the_computed_ones(spark, odd_dir, published, mart):
 
 @pytest.mark.parametrize("mart", MARTS[:4], ids=lambda mart: mart.model)
 def test_files_run_by_quarter_then_amount(published, mart):
-    order = [
-        (not row["fiscal_quarter"], row["fiscal_quarter"], -float(row[mart.amount_column] or "-inf"))
-        for row in written_rows(published[1][mart.folder])
-    ]
+    rows = written_rows(published[1][mart.folder])
+    pairs = [(row["fiscal_quarter"], row[mart.amount_column]) for row in rows]
+    order = [(not quarter, quarter, -float(amount or "-inf")) for quarter, amount in pairs]
     assert order == sorted(order)
 
 
