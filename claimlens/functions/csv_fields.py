@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep the regex engine from recursing on long free text.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,\n]*+'
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # How a value of each type is written.

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.operators.sizing import is_small, will_be_broadcast
+from claimlens.operators.sizing import is_small, is_small_dimension, will_be_broadcast
 from claimlens.sources.storage import checkpoint
 
 HOT_KEY_SETTING = "spark.claimlens.hotKeyRows"
@@ -27,10 +27,14 @@ _SAMPLED_ROWS = 50
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
     """Add attributes (names or ``name AS alias``) from a dimension. Unknown keys get nulls.
 
-    There is no broadcast hint: Spark broadcasts the dimension after checking its size, and
-    otherwise runs a shuffle join in which adaptive execution can split the facts.
+    The dimension is broadcast if its size allows, and joined like any other table if not.
     """
-    return facts.join(dimension.selectExpr(key, *attributes), key, "left")
+    described = dimension.selectExpr(key, *attributes)
+    if is_small_dimension(described):
+        return facts.join(F.broadcast(described), key, "left")
+    if facts.isStreaming:
+        return facts.join(described, key, "left")
+    return attach(facts, described, [key])
 
 
 def attach(

@@ -1,4 +1,4 @@
-"""When an input is large enough for the safeguards against skew to pay off."""
+"""Size checks that decide between a simple plan and one that holds at any size."""
 
 from pyspark.sql import DataFrame
 
@@ -7,6 +7,9 @@ from claimlens.sources.storage import materialize
 SMALL_INPUT_SETTING = "spark.claimlens.smallInputBytes"
 SMALL_INPUT_BYTES = 2 << 20
 
+DIMENSION_SETTING = "spark.claimlens.broadcastDimensionBytes"
+DIMENSION_BYTES = 32 << 20
+
 
 def is_small(df: DataFrame) -> bool:
     """Whether ``df`` comes from so few bytes that Spark reads them in a single task anyway."""
@@ -14,6 +17,12 @@ def is_small(df: DataFrame) -> bool:
     return _estimated_bytes(df) <= limit
 
 
+def is_small_dimension(df: DataFrame) -> bool:
+    """Whether ``df`` is small enough to send to every executor and spare the facts a shuffle."""
+    limit = int(df.sparkSession.conf.get(DIMENSION_SETTING, str(DIMENSION_BYTES)))
+    return _estimated_bytes(df) <= limit
+
+
 def will_be_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is under the size up to which the session broadcasts one side of a join."""
     return _estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -18,6 +18,9 @@ from claimlens.operators.stacking import stack
 from claimlens.sources import schemas
 from claimlens.sources.versions import VersionedFolder
 
+# The jobs compact a store once this many merges are pending.
+COMPACT_AFTER = 100
+
 
 def period() -> Column:
     """The partition that a claim is stored in: its quarter, or ``other`` for any odd label."""
@@ -63,7 +66,7 @@ class ClaimStore:
     def create(self, claims: DataFrame) -> None:
         """Start the table as a copy of ``claims``, unless it has been started before."""
         if self._base.latest() is None:
-            self._write_base(self._revise(claims.selectExpr(*self.columns), self._changes()))
+            self._write_base(self._revise(claims, self._changes()))
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply a batch of revisions. Those without a claim id are set aside."""
@@ -102,9 +105,11 @@ class ClaimStore:
         """How many merges reading has to apply."""
         return len(self._change_log().finished())
 
-    def compact(self) -> None:
-        """Write the current table as the new base."""
-        self._write_base(self.read())
+    def compact(self, min_merges: int = 1) -> None:
+        """Write the current table as the new base, if at least that many merges are pending."""
+        if self.pending_merges() >= min_merges:
+            self._write_base(self.read())
+            self._base.drop_own_versions(keep=2)
 
     def _revise(self, original: DataFrame, revisions: DataFrame) -> DataFrame:
         untouched = without_keys(original.selectExpr(*self.columns), revisions, ["deduction_id"])
@@ -138,4 +143,5 @@ def upsert_deductions(
     store.create(claims)
     for batch in in_batches(revisions, batches):
         store.merge(batch)
+    store.compact(COMPACT_AFTER)
     return store

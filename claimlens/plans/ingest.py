@@ -7,15 +7,12 @@ from pyspark.sql.types import StructType
 from claimlens.operators.joins import without_keys
 from claimlens.operators.stacking import stack
 from claimlens.sources import schemas
-from claimlens.sources.lines import parse_lines, read_lines, wrong_headers
+from claimlens.sources.lines import check_headers, parse_lines, read_lines
 from claimlens.sources.storage import literal_pattern
 from claimlens.sources.versions import VersionedFolder
 
 _BOOKKEEPING = schemas.schema_of(problem=schemas.TEXT, status=schemas.TEXT)
 
-# An error message names no more files than this.
-_FILES_TO_NAME = 10
-
 
 class IngestedTable:
     """A table that grows by whole files.
@@ -63,10 +60,7 @@ class IngestedTable:
         return without_keys(df, self._stored().where("status = 'file'"), ["file_name"])
 
     def _store(self, lines: DataFrame) -> None:
-        wrong = wrong_headers(lines, self.schema).select("file_name").take(_FILES_TO_NAME)
-        if wrong:
-            names = ", ".join(row.file_name for row in wrong)
-            raise ValueError(f"Expected the header {','.join(self.schema.names)} in: {names}")
+        check_headers(lines, self.schema)
         parsed = parse_lines(lines, self.schema).withColumn(
             "raw_line", F.expr("if(status = 'good', NULL, raw_line)")
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.marts import executive
-from claimlens.plans.claim_store import ClaimStore, in_batches, period
+from claimlens.plans.claim_store import COMPACT_AFTER, ClaimStore, in_batches, period
 from claimlens.session import run_together
 from claimlens.sources.versions import VersionedFolder
 
@@ -56,6 +56,8 @@ class KpiStore:
             kept = self._totals.read(reworked.schema).where(~period().isin(*touched))
             self._totals.write(kept.unionByName(reworked))
             self._publish()
+        # Compaction forgets where claims used to be, so it has to wait for the totals.
+        self._claims.compact(COMPACT_AFTER)
         return touched
 
     def read(self) -> DataFrame:

@@ -10,28 +10,40 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 R = TypeVar("R")
 
-# Results do not depend on any of these.
-DEFAULTS = {
+# Results do not depend on any of these settings.
+AT_STARTUP = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Join by hashing, without the two sorts, when every partition of one side proves this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording Python call sites costs a dozen JVM calls for every Column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+UNLESS_SET = {
+    # Join by hashing, without the two sorts, when every partition of one side proves this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``, which names it."""
-    builder = SparkSession.builder.appName("claimlens").config(map={**DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName("claimlens").config(map=AT_STARTUP)
+    if settings:
+        builder = builder.config(map=dict(settings))
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    set_missing(spark, UNLESS_SET)
+    return spark
+
+
+def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session has not chosen itself, and return their names."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing
 
 
 def run_together(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

@@ -1,0 +1,76 @@
+"""Reading one very large CSV file in parallel although its values may hold line breaks.
+
+Spark hands such a file to a single task, because a task that starts in the middle cannot tell
+whether it is inside quotes. Here the file is read as plain lines, in blocks. A line with an odd
+number of quotes either opens or closes a record that spans lines, so pairing those lines off in
+order finds every such record. All other lines are records as they stand.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from claimlens.functions.csv_fields import split_fields
+from claimlens.operators.joins import attach, without_keys
+from claimlens.operators.ordering import running_totals
+from claimlens.sources import storage
+from claimlens.sources.csv_files import READ_OPTIONS
+from claimlens.sources.lines import check_headers, read_lines
+
+LARGE_FILE_SETTING = "spark.claimlens.largeCsvBytes"
+LARGE_FILE_BYTES = 1 << 30
+
+# A record with more lines than this is taken for a stray quote.
+MAX_RECORD_LINES = 100_000
+
+_LINE = ["file_name", "line_no"]
+
+
+def has_large_file(spark: SparkSession, path: str) -> bool:
+    """Whether the file at ``path``, or any file under it, is too large to leave to one task."""
+    limit = int(spark.conf.get(LARGE_FILE_SETTING, str(LARGE_FILE_BYTES)))
+    if storage.total_bytes(spark, path) <= limit:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
+
+
+def read_large_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of ``csv_files.read_csv``, for files in which only quoted values contain quotes."""
+    lines = read_lines(spark, path, line_end="\n")
+    parts = _lines_of_long_records(lines)
+    rejoined = (
+        attach(lines, parts, _LINE, "inner")
+        .groupBy("file_name", "first_line")
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "raw_line"))).alias("parts"))
+        .withColumn("text", F.array_join("parts.raw_line", "\n"))
+        .select("file_name", "first_line", _unless_stray(F.isnotnull(split_fields("text")), "text"))
+    )
+    records = (
+        without_keys(lines, parts, _LINE)
+        .union(rejoined)
+        .withColumn("raw_line", F.regexp_replace("raw_line", r"\r\z", ""))
+    )
+    check_headers(records, schema)
+    options = {name: str(value) for name, value in READ_OPTIONS.items()}
+    record = F.from_csv("raw_line", schema.simpleString(), options)
+    return records.where("line_no > 1 AND raw_line != ''").select(F.inline(F.array(record)))
+
+
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """Every line of a record that spans lines, with the ``first_line`` of that record."""
+    unbalanced = lines.where(F.regexp_count("raw_line", F.lit('"')) % 2 == 1).select(*_LINE)
+    spans = (
+        running_totals(unbalanced, ["file_name"], [F.asc("line_no")], {"place": F.lit(1)})
+        .groupBy("file_name", F.ceil(F.col("place") / 2))
+        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+    )
+    closed = (F.col("last_line") - F.col("first_line")).between(1, MAX_RECORD_LINES)
+    numbers = _unless_stray(closed, "sequence(first_line, last_line)")
+    return storage.materialize(
+        spans.select("file_name", "first_line", F.explode(numbers).alias("line_no"))
+    )
+
+
+def _unless_stray(sound: Column, value: str) -> Column:
+    complaint = F.format_string("Stray quote in line %d of %s", "first_line", "file_name")
+    return F.when(sound, F.expr(value)).otherwise(F.raise_error(complaint))

@@ -14,22 +14,28 @@ from claimlens.functions.csv_fields import is_written_as, parse_field, split_fie
 from claimlens.functions.exact import count_where
 from claimlens.functions.text import names_where
 from claimlens.operators.joins import attach
-from claimlens.sources.storage import checkpoint
+from claimlens.operators.sizing import reuse
+from claimlens.sources.storage import materialize
 
 # From the narrowest type to the widest, and the pairs in which the second also holds the first.
 INFERRED_TYPES = ("boolean", "bigint", "double", "date", "timestamp", "string")
 WIDENINGS = (("bigint", "double"), ("date", "timestamp"))
 
+# An error message names no more files than this.
+_FILES_TO_NAME = 10
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read text files or folders of them into a lines table.
+
+def read_lines(
+    spark: SparkSession, paths: str | Sequence[str], line_end: str | None = None
+) -> DataFrame:
+    """Read text files or folders of them into a lines table. By default any line end counts.
 
     Spark reads a large file in blocks. A line's number is its place in its block plus the length
     of the blocks before it.
     """
     block = ["file_name", "block_start"]
-    lines = checkpoint(
-        spark.read.text(paths).select(
+    lines = materialize(
+        spark.read.text(paths, lineSep=line_end).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("position"),
@@ -37,7 +43,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         )
     )
     through_block = Window.partitionBy("file_name").orderBy("block_start")
-    shifts = (
+    shifts = reuse(
         lines.groupBy(*block)
         .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
         .select(*block, (F.sum("lines").over(through_block) - F.col("last")).alias("shift"))
@@ -47,10 +53,13 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
 
 
-def wrong_headers(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The header lines that do not name the schema's columns in order."""
-    expected = F.split(F.lit(",".join(schema.names)), ",")
-    return lines.where("line_no = 1").where(~split_fields("raw_line").eqNullSafe(expected))
+def check_headers(lines: DataFrame, schema: StructType) -> None:
+    """Fail if any file's header does not name the schema's columns in order."""
+    matches = split_fields("raw_line").eqNullSafe(F.lit(schema.names))
+    wrong = lines.where("line_no = 1").where(~matches).select("file_name").take(_FILES_TO_NAME)
+    if wrong:
+        names = ", ".join(row.file_name for row in wrong)
+        raise ValueError(f"Expected the header {','.join(schema.names)} in: {names}")
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.session import run_together
-from claimlens.sources import csv_files, schemas, storage
+from claimlens.sources import csv_files, large_csv, schemas, storage
 
 FORMATS = ("parquet", "csv")
 
@@ -33,9 +33,13 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema."""
         schema = schemas.TABLES[name]
-        if self.require([name])[name] == "csv":
-            return csv_files.read_csv(self.spark, f"{self.folder}/{name}.csv", schema)
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        file_format = self.require([name])[name]
+        path = f"{self.folder}/{name}.{file_format}"
+        if file_format == "parquet":
+            return self.spark.read.schema(schema).parquet(path)
+        if large_csv.has_large_file(self.spark, path):
+            return large_csv.read_large_csv(self.spark, path, schema)
+        return csv_files.read_csv(self.spark, path, schema)
 
     def stream(self, name: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
         """A table as a stream: the files it has now, then every file added to it."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from claimlens.functions import rules
-from claimlens.plans.claim_store import ClaimStore
+from claimlens.plans.claim_store import COMPACT_AFTER, ClaimStore
 from claimlens.streaming.sinks import LiveTable, start
 
 STORED_COLUMNS = (
@@ -18,7 +18,10 @@ STORED_COLUMNS = (
 
 
 def claim_state(
-    revisions: DataFrame, folder: str, interval: str | None = None, compact_after: int = 100
+    revisions: DataFrame,
+    folder: str,
+    interval: str | None = None,
+    compact_after: int = COMPACT_AFTER,
 ) -> LiveTable:
     """Keep each revised claim's current amount and dispute outcome.
 
@@ -29,8 +32,7 @@ def claim_state(
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         store.merge(batch)
-        if store.pending_merges() >= compact_after:
-            store.compact()
+        store.compact(compact_after)
 
     def read() -> DataFrame:
         standing = store.read().where("deduction_amount > 0")

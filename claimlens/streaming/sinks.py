@@ -7,11 +7,13 @@ there and stops; with one, such as ``"5 minutes"``, it keeps running.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from claimlens.session import set_missing
 from claimlens.sources.schemas import empty_table
 from claimlens.sources.versions import VersionedFolder
 
@@ -27,6 +29,8 @@ STATE_ON_DISK = {
 # Readers that are still on an older snapshot get this many batches to finish.
 SNAPSHOTS_KEPT = 10
 
+_CHANGING_SETTINGS = Lock()
+
 
 class LiveTable(NamedTuple):
     """A running stream and a way to read what it has stored so far."""
@@ -84,11 +88,10 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
     A stream copies the settings when it starts. Those that the session has chosen itself stand.
     """
-    ours = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in ours:
-        spark.conf.set(name, STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in ours:
-            spark.conf.unset(name)
+    with _CHANGING_SETTINGS:
+        ours = set_missing(spark, STATE_ON_DISK)
+        try:
+            yield
+        finally:
+            for name in ours:
+                spark.conf.unset(name)

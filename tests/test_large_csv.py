@@ -1,0 +1,52 @@
+"""Reading a single CSV file in many blocks, with records that cross their borders."""
+
+import csv
+
+import pytest
+
+from claimlens.sources import large_csv, schemas
+from claimlens.sources.tables import Tables
+from tests.support import assert_same_rows, settings, table_rows
+
+HEADER = ",".join(schemas.WAREHOUSES.names)
+
+
+@pytest.fixture(autouse=True)
+def every_file_is_large(spark):
+    small_blocks = {large_csv.LARGE_FILE_SETTING: "1", "spark.sql.files.maxPartitionBytes": "20000"}
+    with settings(spark, small_blocks):
+        yield
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
+def test_every_value_comes_back(spark, odd_dir, tmp_path, line_end):
+    rows = table_rows(odd_dir, "fact_deductions")
+    for row in rows[::4]:
+        row["reason_description"] = 'first\n\n"quoted",\r\nlast'
+    rows[0]["reason_code"] = "also\nbroken"
+    rows[1]["reason_description"] = "longer than a block\n" * 2_000
+    with (tmp_path / "fact_deductions.csv").open("w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, schemas.DEDUCTIONS.names, lineterminator=line_end)
+        writer.writeheader()
+        writer.writerows(rows)
+    claims = Tables(spark, tmp_path).read("fact_deductions")
+    assert claims.schema == schemas.DEDUCTIONS
+    assert claims.rdd.getNumPartitions() > 5
+    assert_same_rows(claims, rows)
+
+
+# The damaged files are made up for the test.
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        (f'{HEADER}\nA,,,\nB,"open,,\nC,,,\n', "Stray quote in line 3"),
+        (f'{HEADER}\nA,5" bay,,\nB,6" bay,,\n', "Stray quote in line 2"),
+        (f"{HEADER}\nA,too short\n", "MALFORMED_RECORD"),
+        ("a,b,c,d\nA,,,\n", "Expected the header"),
+    ],
+    ids=["unclosed", "unquoted", "short", "header"],
+)
+def test_damage_is_an_error(spark, tmp_path, text, complaint):
+    (tmp_path / "dim_warehouses.csv").write_text(text)
+    with pytest.raises(Exception, match=complaint):
+        Tables(spark, tmp_path).read("dim_warehouses").collect()

@@ -8,10 +8,10 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.operators import joins, ordering
+from claimlens.operators import joins, ordering, sizing
 from claimlens.operators.spans import days_in_spans
 from claimlens.operators.stacking import side_by_side
-from tests.support import frame, values
+from tests.support import frame, settings, values
 
 
 def keyed(spark, counts, column):
@@ -65,6 +65,17 @@ def test_hot_keys_beyond_the_list_are_still_joined(spark, as_if_large, monkeypat
     assert joins.join_facts(left, right, ["key"]).count() == 50 + 800 + 90
 
 
+@pytest.mark.parametrize(("limit", "join"), [("1000000", "BroadcastHash"), ("1", "SortMerge")])
+def test_a_dimension_is_broadcast_only_within_its_limit(spark, as_if_large, capsys, limit, join):
+    facts, _ = keyed(spark, {"a": 5, "unknown": 2, None: 1}, "x")
+    dimension = frame(spark, "key string, name string", [{"key": "a", "name": "A"}])
+    with settings(spark, {sizing.DIMENSION_SETTING: limit}):
+        named = joins.lookup(facts, dimension, "key", "name AS label")
+    named.explain()
+    assert f"{join}Join" in capsys.readouterr().out
+    assert Counter(values(named, "label")) == {"A": 5, None: 3}
+
+
 def test_without_keys_keeps_nulls_and_repeats(spark, either_size):
     rows, _ = keyed(spark, {"gone": 40, "kept": 30, None: 20}, "x")
     other, _ = keyed(spark, {"gone": 25, None: 25}, "y")

@@ -46,6 +46,12 @@ def test_revenue_reads_two_columns(spark, odd_dir, plan_of):
     assert "ReadSchema: struct<invoice_amount:double,fiscal_quarter:string>" in plan
 
 
+def test_salting_does_not_stop_column_pruning(spark, odd_dir, plan_of, as_if_large):
+    plan = plan_of(QUERIES["claim_lag_triangle"](spark, odd_dir))
+    assert "_left_salt" in plan
+    assert "reason_description" not in plan
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [
