@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens import catalog
+from claimlens.functions.text import plain_numbers
 from claimlens.plans.claim_store import ClaimStore
 from claimlens.plans.ingest import IngestedTable
 from claimlens.plans.publish import load_marts
@@ -28,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise SystemExit(f"claimlens: {error}") from error
     for title, table in page.items():
         print(title)
-        table.show(args.rows, truncate=40)
+        plain_numbers(table).show(args.rows, truncate=40)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,8 +1,8 @@
-"""Text cleaning."""
+"""Cleaning text, and turning values into text."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Unicode's space separators (category Zs). Tabs and line breaks are not among them.
@@ -26,3 +26,15 @@ def names_where(conditions: Mapping[str, str]) -> Column:
     """The names whose condition holds, in the given order and joined by commas. Null if none."""
     names = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in conditions.items())
     return F.expr(f"nullif(concat_ws(',', {names}), '')")
+
+
+def plain_numbers(df: DataFrame) -> DataFrame:
+    """Turn doubles into text for people and spreadsheets: 25000000.0, and not 2.5E7."""
+
+    def written_out(name: str) -> Column:
+        exact = f"try_cast(`{name}` AS decimal(38, 18))"
+        digits = rf"regexp_replace(string({exact}), r'(\.[0-9]+?)0*\z', '$1')"
+        has_exponent = f"`{name}` != 0 AND (abs(`{name}`) >= 1e7 OR abs(`{name}`) < 1e-3)"
+        return F.expr(f"if({has_exponent} AND {exact} = `{name}`, {digits}, string(`{name}`))")
+
+    return df.withColumns({name: written_out(name) for name, kind in df.dtypes if kind == "double"})

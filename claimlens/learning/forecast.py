@@ -1,8 +1,9 @@
 """Next quarter's deductions per retailer.
 
 One retailer's quarters are too few and too noisy to show a season. The forecast is therefore made
-top-down: season and growth come from the total over all retailers, and each retailer gets its
-recent share of that total.
+top-down: season and growth come from the total over all retailers, and each retailer gets a share
+of that total. The share is its recent part of the claim count, times how large its claims have
+been. Counts follow a change in behaviour quickly, while sizes need the whole history to settle.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,8 +13,8 @@ from claimlens.functions.exact import money_sum
 from claimlens.functions.periods import quarter_label, quarter_number
 from claimlens.sources.storage import checkpoint
 
-# A quarter's weight in a retailer's share, relative to the quarter after it.
-SHARE_DECAY = 0.8
+# A quarter's weight in a retailer's part of the claim count, relative to the quarter after it.
+DECAY = 0.7
 
 
 def forecast_deductions(claims: DataFrame) -> DataFrame:
@@ -23,19 +24,23 @@ def forecast_deductions(claims: DataFrame) -> DataFrame:
     """
     amounts = checkpoint(
         claims.groupBy("retailer_id", "fiscal_quarter")
-        .agg(money_sum("deduction_amount").alias("amount"))
-        .select("retailer_id", quarter_number("fiscal_quarter").alias("quarter"), "amount")
+        .agg(F.count("*").alias("claims"), money_sum("deduction_amount").alias("amount"))
+        .withColumn("quarter", quarter_number("fiscal_quarter"))
+        .drop("fiscal_quarter")
         .dropna()
     )
     history = _history(amounts)
     past = history.where("age > 0")
-    per_target = Window.partitionBy("kind")
-    recency = F.when(F.col("age") > 0, F.pow(F.lit(SHARE_DECAY), "age"))
-    outlook = history.withColumn(
-        "weight", F.try_divide(recency, F.sum(recency).over(per_target))
-    ).join(_expected_totals(past), "kind", "left")
+    recency = F.when(F.col("age") > 0, F.pow(F.lit(DECAY), "age"))
+    weight = F.try_divide(recency, F.sum(recency).over(Window.partitionBy("kind")))
+    usual_size = past.groupBy("kind").agg(F.expr("sum(total) / sum(all_claims) AS usual_size"))
+    outlook = history.withColumn("weight", weight).join(
+        _expected_totals(past).join(usual_size, "kind"), "kind", "left"
+    )
 
-    share = F.sum(F.try_divide("amount", "total") * F.col("weight"))
+    frequency = F.expr("sum(claims / all_claims * weight)")
+    size = F.expr("sum(amount) FILTER (WHERE age > 0) / sum(claims) FILTER (WHERE age > 0)")
+    share = frequency * F.try_divide(size, F.max("usual_size"))
     return (
         amounts.join(outlook, "quarter")
         .groupBy("retailer_id", "kind", quarter_label("target").alias("fiscal_quarter"))
@@ -51,7 +56,7 @@ def _history(amounts: DataFrame) -> DataFrame:
     year_ago = Window.orderBy("quarter").rangeBetween(-4, -4)
     return (
         amounts.groupBy("quarter")
-        .agg(money_sum("amount").alias("total"))
+        .agg(F.sum("claims").alias("all_claims"), money_sum("amount").alias("total"))
         .withColumn("yearly_growth", F.try_divide("total", F.sum("total").over(year_ago)))
         .withColumn("latest", F.max("quarter").over(Window.partitionBy()))
         .selectExpr("*", "stack(2, 'backtest', latest, 'forecast', latest + 1) AS (kind, target)")

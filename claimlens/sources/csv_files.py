@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from claimlens.functions.text import plain_numbers
+
 DIALECT = {
     "header": True,
     "escape": '"',
@@ -29,7 +31,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """Read a CSV file or a folder of them, failing on a wrong header or a malformed value.
 
     Without a schema the types are inferred, at the price of one more pass. Values may hold line
-    breaks, so each file is read by one task: deliver a large table as many files.
+    breaks, so each file is read by one task. ``large_csv`` reads files too large for that.
     """
     reader = spark.read.options(**READ_OPTIONS)
     return reader.csv(path, schema=schema, inferSchema=schema is None)
@@ -38,4 +40,4 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 def csv_writer(df: DataFrame) -> DataFrameWriter:
     """A writer for the dialect of :func:`read_csv`. Null becomes an empty field."""
     exact_times = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-    return df.write.format("csv").options(**DIALECT, timestampNTZFormat=exact_times)
+    return plain_numbers(df).write.format("csv").options(**DIALECT, timestampNTZFormat=exact_times)

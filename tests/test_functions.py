@@ -73,6 +73,13 @@ def test_space_separators_are_those_of_unicode():
     assert list(text.SPACE_SEPARATORS) == [c for c in characters if unicodedata.category(c) == "Zs"]
 
 
+def test_numbers_are_written_without_exponents_where_that_is_exact(spark):
+    numbers = [25e6, -12345678.91, 0.0004, 0.0, 12.5, None, 1e300, 1e-30]
+    written = text.plain_numbers(frame(spark, "x double", [{"x": x} for x in numbers]))
+    expected = ["25000000.0", "-12345678.91", "0.0004", "0.0", "12.5", None, "1.0E300", "1.0E-30"]
+    assert values(written, "x") == expected
+
+
 def test_minutes_count_boundaries_on_the_wall_clock(evaluate):
     assert evaluate(
         periods.minutes_between("a", "b"),
