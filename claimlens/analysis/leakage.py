@@ -1,21 +1,15 @@
-"""Where the money goes: by root cause, product, shipment and any mix of dimensions."""
-
-from itertools import combinations
+"""Where the money goes: by root cause, by product and by shipment."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions import rules
 from claimlens.functions.exact import money_sum, percent, rounded
-from claimlens.models.enrichment import Dimensions, join_dimensions
 from claimlens.models.pairing import weighted_by_shipment, with_claim_totals
 from claimlens.operators.joins import lookup
 from claimlens.operators.stacking import stack
 from claimlens.sources.storage import checkpoint
 
-CUBE_AXES = ("retailer_channel", "warehouse_region", "carrier_tier", "root_cause_bucket")
-CUBE_AMOUNTS = ("gross_amount", "invalid_amount", "recovered_amount")
-
 
 def root_cause_breakdown(claims: DataFrame, shipments: DataFrame) -> DataFrame:
     """Each quarter's enriched claims by root cause and by the party that caused them."""
@@ -71,49 +65,6 @@ def product_leakage_rollup(
     return totals.select("level", *(name for name in totals.columns if name != "level"))
 
 
-def leakage_cube(claims: DataFrame, shipments: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The enriched claims totalled for every subset of :data:`CUBE_AXES`.
-
-    ``rolled_up`` has one bit for each axis that a row leaves out. An exact distinct count under a
-    cube would shuffle every shipment id sixteen times. Instead, shipments whose claims fall in
-    the same set of cells are counted together, and only those few footprints are expanded.
-    """
-    totals = [F.sum("claims").alias("claims"), *(money_sum(n).alias(n) for n in CUBE_AMOUNTS)]
-    shipment_cells = (
-        join_dimensions(claims, dimensions)
-        .withColumn("root_cause_bucket", rules.root_cause_bucket())
-        .groupBy("shipment_id", *CUBE_AXES)
-        .agg(
-            F.count("*").alias("claims"),
-            money_sum("deduction_amount").alias("gross_amount"),
-            money_sum("deduction_amount", where="NOT is_valid").alias("invalid_amount"),
-            money_sum("recovered_amount").alias("recovered_amount"),
-        )
-    )
-    # An id now has at most one row per cell, so neither the join nor the window can be skewed.
-    cells_of_shipment = F.collect_list(F.struct(*CUBE_AXES)).over(Window.partitionBy("shipment_id"))
-    repeated = shipments.groupBy("shipment_id").count().where("count > 1")
-    footprints = (
-        shipment_cells.join(repeated, "shipment_id", "left")
-        .fillna(1, ["count"])
-        .withColumn("footprint", F.sort_array(cells_of_shipment))
-        .groupBy("footprint", *CUBE_AXES)
-        .agg(
-            F.count("shipment_id").alias("shipments"),
-            F.expr("sum(claims * count) AS claims"),
-            *(money_sum(name, times="count").alias(name) for name in CUBE_AMOUNTS),
-        )
-    )
-    subsets = [axes for size in range(len(CUBE_AXES) + 1) for axes in combinations(CUBE_AXES, size)]
-    return (
-        footprints.groupingSets([("footprint", *axes) for axes in subsets], "footprint", *CUBE_AXES)
-        .agg(F.expr("int(grouping_id()) AS rolled_up"), F.max("shipments").alias("ids"), *totals)
-        .groupBy("rolled_up", *CUBE_AXES)
-        .agg(F.sum("ids").alias("shipments"), *totals)
-        .select("rolled_up", *CUBE_AXES, "claims", "shipments", *CUBE_AMOUNTS)
-    )
-
-
 def shipment_net_revenue(shipments: DataFrame, claims: DataFrame) -> DataFrame:
     """What each shipment earned once its deductions and recoveries are counted."""
     return (

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.analysis import accruals, disputes, estimates, leakage, logistics, retailers, trends
+from claimlens.analysis import (
+    accruals,
+    cube,
+    disputes,
+    estimates,
+    leakage,
+    logistics,
+    retailers,
+    trends,
+)
 from claimlens.models.dataset import Dataset
 from claimlens.sources.storage import session_folder
 from claimlens.sources.versions import VersionedFolder
@@ -96,7 +105,7 @@ def product_leakage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def leakage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deductions for every mix of channel, region, carrier tier and root cause."""
     data = Dataset(spark, data_dir)
-    return leakage.leakage_cube(data.claims, data.shipments, data.dimensions)
+    return cube.leakage_cube(data.claims, data.shipments, data.dimensions)
 
 
 def shipment_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
