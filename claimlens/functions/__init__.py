@@ -1,5 +1,6 @@
 """Column expressions: exact arithmetic, calendar periods, text cleaning and business rules.
 
-Arguments typed ``str`` are column names or Spark SQL expressions. Everything here is made of Spark
-built-ins, so no row passes through Python.
+Everything here is made of Spark built-ins, so no row passes through Python. Arguments typed ``str``
+are column names or Spark SQL expressions: a formula written as SQL reaches the JVM in one call,
+where the same chain of Column operators takes hundreds.
 """

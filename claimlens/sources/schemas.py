@@ -116,11 +116,13 @@ TABLES = {
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast columns that arrived as text, or with guessed types, to the types of ``schema``."""
+    """Exactly the columns of ``schema``, cast where they arrived as text or with other types."""
     present = {field.name: field.dataType for field in df.schema}
     missing = [name for name in schema.names if name not in present]
     if missing:
         raise ValueError(f"Missing columns: {', '.join(missing)}")
+    if list(present) != schema.names:
+        df = df.select(*schema.names)
     casts = {field.name: _cast(field) for field in schema if present[field.name] != field.dataType}
     return df.withColumns(casts) if casts else df
 

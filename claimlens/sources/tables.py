@@ -31,12 +31,13 @@ class Tables:
         return formats
 
     def read(self, name: str) -> DataFrame:
-        """A table with its declared schema."""
+        """A table with its declared columns and types."""
         schema = schemas.TABLES[name]
         file_format = self.require([name])[name]
         path = f"{self.folder}/{name}.{file_format}"
         if file_format == "parquet":
-            return self.spark.read.schema(schema).parquet(path)
+            # Imposing the schema on the reader would fill a missing column with nulls, silently.
+            return schemas.conform(self.spark.read.parquet(path), schema)
         if large_csv.has_large_file(self.spark, path):
             return large_csv.read_large_csv(self.spark, path, schema)
         return csv_files.read_csv(self.spark, path, schema)
