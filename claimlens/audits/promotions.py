@@ -27,7 +27,7 @@ def link_promotions(claims: DataFrame, promotions: DataFrame) -> DataFrame:
     # All other claims bypass the join.
     others = shown.where(f"({IS_PROMOTIONAL}) IS NOT TRUE")
     return (
-        attach(shown.where(IS_PROMOTIONAL), deals, LISTING)
+        attach(shown.where(IS_PROMOTIONAL), reuse(deals), LISTING)
         .unionByName(others, allowMissingColumns=True)
         .select(*shown.columns, "linked_promo_id", F.zeroifnull("candidates").alias("candidates"))
     )
@@ -43,7 +43,7 @@ def promo_claim_audit(claims: DataFrame, shipments: DataFrame, promotions: DataF
     allowed = "cast(invoice_amount AS decimal(19, 2)) * cast(allowance_pct AS decimal(18, 12))"
     excess = "if(allowed_amount > deduction_amount, 0, deduction_amount - allowed_amount)"
     return (
-        attach(delivered, cover, [*LISTING, "day"])
+        attach(delivered, reuse(cover), [*LISTING, "day"])
         .fillna(0, ["covering_promos", "allowance_pct"])
         .select(
             *promotional.columns,

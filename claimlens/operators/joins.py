@@ -56,7 +56,7 @@ def join_facts(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join two tables in either of which keys may be hot. ``how`` is ``left`` or ``inner``."""
-    if is_small(left.select(*keys)) and is_small(right.select(*keys)):
+    if will_be_broadcast(right) or all(is_small(side.select(*keys)) for side in (left, right)):
         return left.join(right, list(keys), how)
     return _join(left, right, keys, how, hot_keys(keys, left, right))
 

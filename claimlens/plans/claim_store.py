@@ -16,7 +16,7 @@ from claimlens.functions.periods import QUARTER_LABEL
 from claimlens.operators.joins import attach, without_keys
 from claimlens.operators.stacking import stack
 from claimlens.sources import schemas
-from claimlens.sources.versions import VersionedFolder
+from claimlens.sources.versions import VersionedFolder, version_number
 
 # The jobs compact a store once this many merges are pending.
 COMPACT_AFTER = 100
@@ -66,7 +66,8 @@ class ClaimStore:
     def create(self, claims: DataFrame) -> None:
         """Start the table as a copy of ``claims``, unless it has been started before."""
         if self._base.latest() is None:
-            self._write_base(self._revise(claims, self._changes()))
+            _, merged_early = self._stored()
+            self._write_base(self._revise(claims, merged_early))
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply a batch of revisions. Those without a claim id are set aside."""
@@ -74,16 +75,16 @@ class ClaimStore:
         if not anonymous.isEmpty():
             self._rejected.write(anonymous)
         named = revisions.where("isnotnull(deduction_id)").selectExpr(*self.schema.names)
-        self._change_log().write(winning_revisions(named))
+        self._change_log(self._base.latest()).write(winning_revisions(named))
 
     def read(self, periods: Sequence[str] | None = None) -> DataFrame:
         """The current claims with their revision stamps, which are null where never revised.
 
         With ``periods``, only the claims now in those partitions, read from those partitions.
         """
-        base = self._base_rows()
+        base, changes = self._stored()
         compacted = base.where("state = 'revised'").selectExpr(*self.schema.names)
-        revised = stack([compacted, self._changes()])
+        revised = stack([compacted, changes])
         original = base.where("state = 'booked'")
         if periods is None:
             return self._revise(original, revised)
@@ -92,7 +93,8 @@ class ClaimStore:
 
     def periods_of(self, revisions: DataFrame) -> list[str]:
         """The partitions that hold any stored version of the claims that ``revisions`` name."""
-        versions = stack([self._base_rows(), self._changes().withColumn("period", period())])
+        base, changes = self._stored()
+        versions = stack([base, changes.withColumn("period", period())])
         ids = revisions.select("deduction_id").distinct()
         named = attach(versions.select("deduction_id", "period"), ids, ["deduction_id"], "inner")
         return sorted(row.period for row in named.select("period").distinct().collect())
@@ -103,7 +105,7 @@ class ClaimStore:
 
     def pending_merges(self) -> int:
         """How many merges reading has to apply."""
-        return len(self._change_log().finished())
+        return len(self._change_log(self._base.latest()).finished())
 
     def compact(self, min_merges: int = 1) -> None:
         """Write the current table as the new base, if at least that many merges are pending."""
@@ -119,20 +121,20 @@ class ClaimStore:
         partitions = {"period": period(), "state": F.expr("nvl2(revision_id, 'revised', 'booked')")}
         self._base.write(rows.withColumns(partitions), partition_by=list(partitions))
 
-    def _base_rows(self) -> DataFrame:
+    def _stored(self) -> tuple[DataFrame, DataFrame]:
+        """The base and its changes. They belong together even if a compaction ends meanwhile."""
+        base = self._base.latest()
+        changes = self._change_log(base).read_all(self.schema)
         partitions = [StructField(name, schemas.TEXT) for name in ("period", "state")]
         schema = StructType(self.schema.fields + partitions)
-        if self._base.latest() is None:
-            return schemas.empty_table(self.spark, schema)
-        return self._base.read(schema)
+        if base is None:
+            return schemas.empty_table(self.spark, schema), changes
+        return self.spark.read.schema(schema).parquet(base), changes
 
-    def _change_log(self) -> VersionedFolder:
+    def _change_log(self, base: str | None) -> VersionedFolder:
         # Each base has a log of its own, so finishing a new base retires the old log with it.
-        base = (self._base.latest() or "none").rpartition("=")[2]
-        return VersionedFolder(self.spark, f"{self.path}/changes/base-{base}")
-
-    def _changes(self) -> DataFrame:
-        return self._change_log().read_all(self.schema)
+        number = version_number(base) if base else 0
+        return VersionedFolder(self.spark, f"{self.path}/changes/base-{number}")
 
 
 def upsert_deductions(

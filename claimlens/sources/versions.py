@@ -16,6 +16,11 @@ from claimlens.sources import schemas, storage
 _VERSION = re.compile(r"version=[0-9]{8}")
 
 
+def version_number(path: str) -> int:
+    """The number in the path of a version."""
+    return int(path.rpartition("=")[2])
+
+
 class VersionedFolder:
     """A folder of ``version=00000001``, ``version=00000002``, ... with one writer at a time."""
 
@@ -35,7 +40,7 @@ class VersionedFolder:
     def save(self, writer: DataFrameWriter) -> str:
         """Run a configured writer into the next version and return its path."""
         started = self._started()
-        number = int(started[-1].rpartition("=")[2]) + 1 if started else 1
+        number = version_number(started[-1]) + 1 if started else 1
         path = f"{self.path}/version={number:08d}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("errorifexists").save(path)

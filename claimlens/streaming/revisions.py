@@ -1,6 +1,6 @@
 """Following the revision log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.functions import rules
 from claimlens.plans.claim_store import COMPACT_AFTER, ClaimStore
@@ -28,22 +28,30 @@ def claim_state(
     Every batch is merged into a stored table, which makes a repeated batch harmless. A withdrawn
     claim leaves the result but not the store, so that an older revision cannot bring it back.
     """
-    store = ClaimStore(revisions.sparkSession, f"{folder}/table", STORED_COLUMNS)
+    spark = revisions.sparkSession
+    store = _store(spark, folder)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         store.merge(batch)
         store.compact(compact_after)
 
-    def read() -> DataFrame:
-        standing = store.read().where("deduction_amount > 0")
-        return standing.select(
-            "deduction_id",
-            "revision_id",
-            "revised_at",
-            "retailer_id",
-            "deduction_amount",
-            "recovered_amount",
-            rules.dispute_outcome().alias("dispute_outcome"),
-        )
-
-    return LiveTable(start(revisions.writeStream.foreachBatch(merge), folder, interval), read)
+    query = start(revisions.writeStream.foreachBatch(merge), folder, interval)
+    return LiveTable(query, lambda: read_claim_state(spark, folder))
+
+
+def read_claim_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The claims that stand, from the folder of a running or stopped :func:`claim_state` job."""
+    standing = _store(spark, folder).read().where("deduction_amount > 0")
+    return standing.select(
+        "deduction_id",
+        "revision_id",
+        "revised_at",
+        "retailer_id",
+        "deduction_amount",
+        "recovered_amount",
+        rules.dispute_outcome().alias("dispute_outcome"),
+    )
+
+
+def _store(spark: SparkSession, folder: str) -> ClaimStore:
+    return ClaimStore(spark, f"{folder}/table", STORED_COLUMNS)
