@@ -11,7 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.operators.sizing import is_small, is_small_dimension, will_be_broadcast
+from claimlens.operators.sizing import (
+    is_small,
+    is_small_dimension,
+    reads_files_in_order,
+    will_be_broadcast,
+)
 from claimlens.sources.storage import checkpoint
 
 HOT_KEY_SETTING = "spark.claimlens.hotKeyRows"
@@ -23,6 +28,10 @@ MAX_HOT_KEYS = 1_000
 # Expected number of sampled rows of a key that is only just hot.
 _SAMPLED_ROWS = 50
 
+# A column of whole numbers that tell the rows of a hot key apart. A row must get the same number
+# when lost work is redone, or it could be joined twice or not at all.
+SPREAD = "_spread"
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
     """Add attributes (names or ``name AS alias``) from a dimension. Unknown keys get nulls.
@@ -97,8 +106,8 @@ def salted_join(
 ) -> DataFrame:
     """Join tables or streams, laying each key from :func:`hot_keys` out on a grid of tasks.
 
-    A left row goes to one row of the grid and a right row to one column, so every pair meets in
-    exactly one cell. All other keys have a grid of one cell.
+    By its :data:`SPREAD`, a left row goes to one row of the grid and a right row to one column, so
+    every pair meets in exactly one cell. All other keys have a grid of one cell.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Only inner and left joins can be salted, not {how!r}")
@@ -120,16 +129,22 @@ def _join(
     hot = checkpoint(hot)
     if hot.isEmpty():
         return left.join(right, list(keys), how)
-    return salted_join(left, right, keys, how, hot)
+    return salted_join(_with_spread(left), _with_spread(right), keys, how, hot)
+
+
+def _with_spread(df: DataFrame) -> DataFrame:
+    # A hash of the row would not separate exact copies, but their position does. After a shuffle,
+    # a task that runs again may see its rows in another order, and only its number can be used.
+    if reads_files_in_order(df):
+        return df.withColumn(SPREAD, F.xxhash64(F.monotonically_increasing_id()))
+    return df.withColumn(SPREAD, F.spark_partition_id())
 
 
 def _salt(df: DataFrame, keys: Sequence[str], hot: DataFrame, own: str, other: str) -> DataFrame:
-    # The input partition separates exact copies, which a hash of the row would not. Unlike a
-    # random number, it is the same when a lost task runs again.
     return (
         df.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
-        .drop("_hot_key")
         .fillna(1, ["_left_ways", "_right_ways"])
-        .withColumn(f"_{own}_salt", F.expr(f"spark_partition_id() % _{own}_ways"))
+        .withColumn(f"_{own}_salt", F.expr(f"int(pmod({SPREAD}, _{own}_ways))"))
         .withColumn(f"_{other}_salt", F.expr(f"explode(sequence(0, _{other}_ways - 1))"))
+        .drop("_hot_key", SPREAD)
     )

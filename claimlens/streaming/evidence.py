@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions import rules
 from claimlens.models.staging import stage_deductions, stage_shipments
-from claimlens.operators.joins import hot_keys, salted_join
+from claimlens.operators.joins import SPREAD, hot_keys, salted_join
 from claimlens.sources.tables import Tables
 from claimlens.sources.versions import VersionedFolder
 from claimlens.streaming.sinks import LiveTable, append_rows, state_on_disk
@@ -28,8 +28,8 @@ def claim_evidence(tables: Tables, folder: str, interval: str | None = None) ->
         claims_so_far = _otif_claims(tables.read("fact_deductions"))
         layout.write(hot_keys(KEY, claims_so_far, _deliveries(tables.read("fact_shipments"))))
 
-    claims = _otif_claims(tables.stream("fact_deductions"))
-    deliveries = _deliveries(tables.stream("fact_shipments"))
+    claims = _with_spread(_otif_claims(tables.stream("fact_deductions")))
+    deliveries = _with_spread(_deliveries(tables.stream("fact_shipments")))
     matches = (
         salted_join(claims, deliveries, KEY, "inner", layout.read())
         .select(
@@ -67,3 +67,10 @@ def _deliveries(raw: DataFrame) -> DataFrame:
         .withColumn("appointment_day", F.expr("date(appointment_dt)"))
         .select(*KEY, "appointment_day", "on_time", "minutes_late", "dock_delay_hours")
     )
+
+
+def _with_spread(rows: DataFrame) -> DataFrame:
+    # Where a row stands in its file separates copies, and is the same in a replayed batch.
+    known = rows.select("_metadata.*").columns
+    origin = [f"_metadata.{name}" for name in ("file_name", "row_index") if name in known]
+    return rows.withColumn(SPREAD, F.xxhash64(*rows.columns, *origin))
