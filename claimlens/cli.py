@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +77,8 @@ def _add_query_arguments(parser: argparse.ArgumentParser, query: Callable) -> No
             parser.add_argument(flag, default=default, action=argparse.BooleanOptionalAction)
         elif isinstance(default, tuple):
             parser.add_argument(flag, default=default, nargs="+")
+        elif isinstance(default, date):
+            parser.add_argument(flag, default=default, type=date.fromisoformat)
         elif default is None:
             parser.add_argument(flag)
         else:

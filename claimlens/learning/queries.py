@@ -1,27 +1,34 @@
 """The models, fitted to a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.learning import effects, forecast, outliers, predictions, segments
+from claimlens.learning.predictions import CUTOFF
 from claimlens.models.dataset import Dataset
 
 
-def predict_claim_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_claim_validity(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """How likely each new or unjudged claim is to be valid."""
     data = Dataset(spark, data_dir)
-    return predictions.predict_claim_validity(data.claims, data.shipments, data.retailers)
+    return predictions.predict_claim_validity(data.claims, data.shipments, data.retailers, cutoff)
 
 
-def predict_dispute_win(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_dispute_win(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """How likely a dispute of each recent claim is to bring money back."""
     data = Dataset(spark, data_dir)
-    return predictions.predict_dispute_win(data.claims, data.shipments, data.retailers)
+    return predictions.predict_dispute_win(data.claims, data.shipments, data.retailers, cutoff)
 
 
-def predict_shipment_deductions(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_shipment_deductions(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
+) -> DataFrame:
     """How likely each recent shipment is to draw a claim."""
     data = Dataset(spark, data_dir)
-    return predictions.predict_shipment_deductions(data.shipments, data.claims, data.retailers)
+    return predictions.predict_shipment_deductions(
+        data.shipments, data.claims, data.retailers, cutoff
+    )
 
 
 def leakage_driver_effects(spark: SparkSession, data_dir: str) -> DataFrame:

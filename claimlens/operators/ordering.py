@@ -61,7 +61,7 @@ def running_totals(
     )
     so_far = _up_to(_within_slice(), Window.currentRow)
     totals = {name: F.sum(name).over(so_far) + F.zeroifnull(f"_before_{name}") for name in amounts}
-    return _with_carried(rows, carried).withColumns(totals).select(*df.columns)
+    return _with_carried(_task_per_slice(rows), carried).withColumns(totals).select(*df.columns)
 
 
 def with_previous(
@@ -80,7 +80,7 @@ def with_previous(
     )
     opens_slice = F.row_number().over(_within_slice()) == 1
     previous = F.when(opens_slice, F.col("_before")).otherwise(F.lag(column).over(_within_slice()))
-    return _with_carried(rows, carried).select(*df.columns, previous.alias(name))
+    return _with_carried(_task_per_slice(rows), carried).select(*df.columns, previous.alias(name))
 
 
 def _slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -98,6 +98,12 @@ def _slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Data
     )
 
 
+def _task_per_slice(rows: DataFrame) -> DataFrame:
+    # The window's own shuffle would hash the slices, and so put several in one task.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(partitions, "_slice")
+
+
 def _with_carried(rows: DataFrame, carried: DataFrame) -> DataFrame:
     # Only one group can cross each border, so there is at most one carried row per partition.
     return rows.join(F.broadcast(carried), _SLICE, "left")

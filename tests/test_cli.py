@@ -1,11 +1,12 @@
 """The command line."""
 
 import inspect
+from datetime import date
 
 import pytest
 
 from claimlens import catalog
-from claimlens.cli import main
+from claimlens.cli import build_parser, main
 from claimlens.sources import schemas
 from claimlens.sources.csv_files import read_csv
 from tests.support import values
@@ -22,6 +23,13 @@ def test_help_describes_every_query(capsys):
         assert list(inspect.signature(query).parameters)[:2] == ["spark", "data_dir"]
 
 
+def test_options_have_the_types_of_their_defaults():
+    parse = build_parser().parse_args
+    assert parse(["predict_dispute_win", "in", "--cutoff", "2024-01-05"]).cutoff == date(2024, 1, 5)
+    assert parse(["metric_trend", "in", "--metrics", "a", "b"]).metrics == ["a", "b"]
+    assert parse(["materialize_marts", "in", "--staged"]).staged is True
+
+
 def test_a_query_takes_its_options_and_saves_its_result(spark, odd_dir, tmp_path):
     saved = str(tmp_path / "top")
     main(["top_retailers", odd_dir, "--k", "5", "--save", saved, "--format", "csv"])

@@ -146,7 +146,7 @@ def test_previous_values_carry_across_slices(series, groups, either_size):
 def test_one_large_group_is_numbered_by_several_tasks(series, as_if_large):
     hot = series.where("key = 'hot'")
     result = ordering.running_totals(hot, ["key"], [F.desc("step")], {"place": F.lit(1)})
-    assert largest_share(result) < 0.6
+    assert largest_share(result) < 0.2
 
 
 def test_numbering_gives_tied_rows_different_places(series, either_size):
