@@ -1,7 +1,8 @@
 """Starting a Spark session, and keeping it busy."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,16 +35,25 @@ def start_session(
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    set_missing(spark, UNLESS_SET)
+    for name, value in UNLESS_SET.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
-def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply the settings that the session has not chosen itself, and return their names."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    return missing
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

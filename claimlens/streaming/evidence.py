@@ -8,7 +8,7 @@ from claimlens.models.staging import stage_deductions, stage_shipments
 from claimlens.operators.joins import SPREAD, hot_keys, salted_join
 from claimlens.sources.tables import Tables
 from claimlens.sources.versions import VersionedFolder
-from claimlens.streaming.sinks import LiveTable, append_rows, state_on_disk
+from claimlens.streaming.sinks import LiveTable, append_rows
 
 # A claim belongs to a delivery if it is dated at most this many days after the appointment.
 CLAIM_WINDOW_DAYS = 45
@@ -45,8 +45,7 @@ def claim_evidence(tables: Tables, folder: str, interval: str | None = None) ->
         )
         .where(F.col("days_after").between(0, CLAIM_WINDOW_DAYS))
     )
-    with state_on_disk(tables.spark):
-        return append_rows(matches, folder, interval)
+    return append_rows(matches, folder, interval, growing_state=True)
 
 
 def _otif_claims(raw: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from claimlens.functions import rules
 from claimlens.models.staging import stage_deductions
 from claimlens.operators.joins import lookup
 from claimlens.sources.schemas import DOUBLE
-from claimlens.streaming.sinks import LiveTable, append_rows, state_on_disk
+from claimlens.streaming.sinks import LiveTable, append_rows
 
 
 def dispute_intake(
@@ -42,8 +42,7 @@ def distinct_claims(raw_claims: DataFrame, folder: str, interval: str | None = N
     digest = F.expr(f"unhex(sha2(to_json(struct({', '.join(values)})), 256))")
     digested = raw_claims.where("isnotnull(deduction_id)").withColumn("digest", digest)
     first_seen = _drop_nearby_copies(digested).dropDuplicates(["digest"]).drop("digest")
-    with state_on_disk(raw_claims.sparkSession):
-        return append_rows(first_seen, folder, interval)
+    return append_rows(first_seen, folder, interval, growing_state=True)
 
 
 def _drop_nearby_copies(rows: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def claim_state(
         store.merge(batch)
         store.compact(compact_after)
 
-    query = start(revisions.writeStream.foreachBatch(merge), folder, interval)
+    query = start(spark, revisions.writeStream.foreachBatch(merge), folder, interval)
     return LiveTable(query, lambda: read_claim_state(spark, folder))
 
 

@@ -5,15 +5,14 @@ job on the same folder resumes it. With no ``interval`` a job catches up with th
 there and stops; with one, such as ``"5 minutes"``, it keeps running.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from claimlens.session import set_missing
+from claimlens.session import changed_settings
 from claimlens.sources.schemas import empty_table
 from claimlens.sources.versions import VersionedFolder
 
@@ -29,7 +28,11 @@ STATE_ON_DISK = {
 # Readers that are still on an older snapshot get this many batches to finish.
 SNAPSHOTS_KEPT = 10
 
-_CHANGING_SETTINGS = Lock()
+# Every state partition is committed in every batch, and a table of totals needs only a few.
+MAX_TOTALS_PARTITIONS = 16
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
 
 
 class LiveTable(NamedTuple):
@@ -44,17 +47,32 @@ class LiveTable(NamedTuple):
         return self.read()
 
 
-def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
-    """Start or resume a configured writer."""
+def start(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    folder: str,
+    interval: str | None,
+    settings: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """Start or resume a configured writer, with ``settings`` that hold for this stream alone."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
+    # A stream copies the session's settings when it starts.
+    with _STARTING, changed_settings(spark, settings or {}):
+        return writer.start()
 
 
-def append_rows(rows: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
-    """Append a stream to Parquet. The sink's own log hides the files of unfinished batches."""
-    table = f"{folder}/table"
-    query = start(rows.writeStream.format("parquet").option("path", table), folder, interval)
-    return LiveTable(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(table))
+def append_rows(
+    rows: DataFrame, folder: str, interval: str | None = None, growing_state: bool = False
+) -> LiveTable:
+    """Append a stream to Parquet. The sink's own log hides the files of unfinished batches.
+
+    State that grows with the data is kept in RocksDB, and so off the heap.
+    """
+    spark, table = rows.sparkSession, f"{folder}/table"
+    writer = rows.writeStream.format("parquet").option("path", table)
+    query = start(spark, writer, folder, interval, STATE_ON_DISK if growing_state else None)
+    return LiveTable(query, lambda: spark.read.schema(rows.schema).parquet(table))
 
 
 def keep_current(
@@ -79,19 +97,5 @@ def keep_current(
         return snapshots.read() if snapshots.latest() else derive(empty_table(spark, totals.schema))
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(store)
-    return LiveTable(start(writer, folder, interval), read)
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams started in this block keep their state in RocksDB and off the heap.
-
-    A stream copies the settings when it starts. Those that the session has chosen itself stand.
-    """
-    with _CHANGING_SETTINGS:
-        ours = set_missing(spark, STATE_ON_DISK)
-        try:
-            yield
-        finally:
-            for name in ours:
-                spark.conf.unset(name)
+    partitions = min(int(spark.conf.get(_PARTITIONS)), MAX_TOTALS_PARTITIONS)
+    return LiveTable(start(spark, writer, folder, interval, {_PARTITIONS: str(partitions)}), read)

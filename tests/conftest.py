@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from claimlens.session import start_session
+from claimlens.session import changed_settings, start_session
 from claimlens.sources import schemas
 from tests import odd_data
-from tests.support import AS_IF_LARGE, add_file, settings
+from tests.support import AS_IF_LARGE, add_file
 
 
 @pytest.fixture(scope="session")
@@ -60,11 +60,11 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture(params=["small", "large"])
 def either_size(request, spark):
-    with settings(spark, AS_IF_LARGE if request.param == "large" else {}):
+    with changed_settings(spark, AS_IF_LARGE if request.param == "large" else {}):
         yield

@@ -1,8 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
 from pathlib import Path
 
@@ -25,22 +24,6 @@ AS_IF_LARGE = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def arrow_table(schema: StructType, rows: Iterable[Mapping]) -> pa.Table:
     """Rows given as dictionaries, with nulls for the columns that they leave out."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))

@@ -9,8 +9,9 @@ import pytest
 
 from claimlens.plans import queries
 from claimlens.plans.ingest import IngestedTable
+from claimlens.session import changed_settings
 from claimlens.sources import lines, schemas
-from tests.support import assert_same_rows, frame, settings, table_rows, values
+from tests.support import assert_same_rows, frame, table_rows, values
 
 SCHEMA = schemas.schema_of(
     note=schemas.TEXT,
@@ -206,7 +207,7 @@ def test_a_landing_folder_is_loaded_file_by_file(spark, table, tmp_path):
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path, either_size):
     for name, count in (("large.csv", 3_000), ("small.csv", 2)):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, count + 1)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         found = values(lines.read_lines(spark, str(tmp_path)), "line_no", "raw_line")
     assert len(found) == 3_002
     assert all(str(number) == text for number, text in found)

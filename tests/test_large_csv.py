@@ -4,9 +4,10 @@ import csv
 
 import pytest
 
+from claimlens.session import changed_settings
 from claimlens.sources import large_csv, schemas
 from claimlens.sources.tables import Tables
-from tests.support import assert_same_rows, settings, table_rows
+from tests.support import assert_same_rows, table_rows
 
 HEADER = ",".join(schemas.WAREHOUSES.names)
 
@@ -14,7 +15,7 @@ HEADER = ",".join(schemas.WAREHOUSES.names)
 @pytest.fixture(autouse=True)
 def every_file_is_large(spark):
     small_blocks = {large_csv.LARGE_FILE_SETTING: "1", "spark.sql.files.maxPartitionBytes": "20000"}
-    with settings(spark, small_blocks):
+    with changed_settings(spark, small_blocks):
         yield
 
 

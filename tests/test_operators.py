@@ -12,7 +12,8 @@ from claimlens.models.dataset import Dataset
 from claimlens.operators import joins, ordering, sizing
 from claimlens.operators.spans import days_in_spans
 from claimlens.operators.stacking import side_by_side
-from tests.support import frame, settings, values
+from claimlens.session import changed_settings
+from tests.support import frame, values
 
 
 def keyed(spark, counts, column):
@@ -98,7 +99,7 @@ def test_hot_keys_beyond_the_list_are_still_joined(spark, as_if_large, monkeypat
 def test_a_dimension_is_broadcast_only_within_its_limit(spark, as_if_large, capsys, limit, join):
     facts, _ = keyed(spark, {"a": 5, "unknown": 2, None: 1}, "x")
     dimension = frame(spark, "key string, name string", [{"key": "a", "name": "A"}])
-    with settings(spark, {sizing.DIMENSION_SETTING: limit}):
+    with changed_settings(spark, {sizing.DIMENSION_SETTING: limit}):
         named = joins.lookup(facts, dimension, "key", "name AS label")
     named.explain()
     assert f"{join}Join" in capsys.readouterr().out

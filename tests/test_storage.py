@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from claimlens.session import changed_settings
 from claimlens.sources import storage
 from claimlens.sources.versions import VersionedFolder
-from tests.support import settings, values
+from tests.support import values
 
 
 def test_a_failed_write_leaves_the_last_version_in_force(spark, tmp_path):
@@ -37,7 +38,8 @@ def test_only_versions_of_the_same_run_are_dropped(spark, tmp_path):
 
 def test_working_data_goes_to_the_folder_the_session_names(spark, tmp_path):
     allow = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with settings(spark, allow), settings(spark, {storage.SHARED_FOLDER_SETTING: str(tmp_path)}):
+    named = {storage.SHARED_FOLDER_SETTING: str(tmp_path)}
+    with changed_settings(spark, allow), changed_settings(spark, named):
         (tmp_path / "not-ours").mkdir()
         with storage.scratch_folder(spark, "work") as folder:
             assert Path(folder).parent == tmp_path and Path(folder).is_dir()

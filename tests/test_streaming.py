@@ -5,9 +5,10 @@ from datetime import date, timedelta
 import pytest
 
 from claimlens import catalog
+from claimlens.session import changed_settings
 from claimlens.sources.tables import Tables
-from claimlens.streaming import monitors, queries, revisions, sinks
-from tests.support import add_file, assert_same_rows, settings, stated_rows, table_rows, values
+from claimlens.streaming import intake, monitors, queries, revisions, sinks
+from tests.support import add_file, assert_same_rows, stated_rows, table_rows, values
 
 STREAMS = {name: query for name, query in catalog.queries().items() if name.startswith("stream_")}
 STREAMED_TABLES = ("fact_deductions", "fact_shipments", "deduction_revisions")
@@ -15,7 +16,8 @@ STREAMED_TABLES = ("fact_deductions", "fact_shipments", "deduction_revisions")
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.claimlens.hotKeyRows": "5"}):
+    small = {"spark.sql.shuffle.partitions": "3", "spark.claimlens.hotKeyRows": "5"}
+    with changed_settings(spark, small):
         yield
 
 
@@ -106,7 +108,21 @@ def test_csv_files_can_be_streamed(spark, odd_dir, inbox):
     assert_same_rows(totals, stated_rows(odd_dir, "stream_quarterly_deductions"))
 
 
-def test_state_settings_do_not_leak_into_the_session(spark):
-    with sinks.state_on_disk(spark):
-        assert all(spark.conf.get(name) == value for name, value in sinks.STATE_ON_DISK.items())
+def test_growing_state_is_on_disk_without_changing_the_session(spark, inbox, job_dir):
+    add_file(inbox, "fact_deductions", [{"deduction_id": "D"}])
+    live = intake.distinct_claims(Tables(spark, inbox).stream("fact_deductions"), str(job_dir))
     assert all(spark.conf.get(name, None) is None for name in sinks.STATE_ON_DISK)
+    live.finish()
+    (state,) = live.query.lastProgress.stateOperators
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+
+
+def test_totals_use_few_state_partitions(spark, inbox, job_dir):
+    add_file(inbox, "fact_deductions", [{"deduction_id": "D"}])
+    claims = Tables(spark, inbox).stream("fact_deductions")
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        live = monitors.quarterly_deductions(claims, str(job_dir))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20000"
+    live.finish()
+    (state,) = live.query.lastProgress.stateOperators
+    assert state.numShufflePartitions == sinks.MAX_TOTALS_PARTITIONS
