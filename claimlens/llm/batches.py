@@ -24,16 +24,26 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], text: Column, return_type: str) -> Column:
-    """Apply a function of an array of texts to a column, about ``SLICE_BYTES`` at a time."""
+def byte_lengths(texts: pa.Array) -> np.ndarray:
+    """The size of each text, with 0 for null."""
+    return pc.binary_length(texts).fill_null(0).to_numpy()
+
+
+def map_slices(
+    function: Callable[[pa.Array], pa.Array],
+    column: Column,
+    return_type: str,
+    sizes: Callable[[pa.Array], np.ndarray] = byte_lengths,
+) -> Column:
+    """Apply a function of an array to a column, about ``SLICE_BYTES`` of its ``sizes`` at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in slices(byte_lengths(texts), SLICE_BYTES):
-                yield function(texts[rows])
+        for values in batches:
+            for rows in slices(sizes(values), SLICE_BYTES):
+                yield function(values[rows])
 
     bound_batches(SparkSession.active())
-    return F.arrow_udf(apply, return_type)(text)
+    return F.arrow_udf(apply, return_type)(column)
 
 
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
@@ -59,11 +69,6 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
 
-def byte_lengths(texts: pa.Array) -> np.ndarray:
-    """The size of each text, with 0 for null."""
-    return pc.binary_length(texts).fill_null(0).to_numpy()
-
-
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, and their offsets. Null is empty."""
     _, offsets, data = (texts := texts.cast(pa.large_binary()).fill_null(b"")).buffers()
@@ -77,9 +82,16 @@ def byte_strings(data: np.ndarray | pa.Buffer, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
+def lists(
+    values: np.ndarray | pa.Array, offsets: np.ndarray, is_null: pa.Array | None = None
+) -> pa.Array:
     """Values cut into one list per row."""
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=is_null)
+
+
+def list_lengths(rows: pa.ListArray) -> np.ndarray:
+    """The number of values in each list, with 0 for null."""
+    return pc.list_value_length(rows).fill_null(0).to_numpy()
 
 
 def codes(values: np.ndarray | pa.Array) -> np.ndarray:

@@ -8,17 +8,19 @@ from claimlens.llm.columns import digest, document_key, document_order, free_nam
 from claimlens.llm.steps import store
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, max_edits: int = 2, min_chars: int = 20, output: str = "removed_lines"
+) -> DataFrame:
     """Remove from ``text`` every line that is within ``max_edits`` of an earlier line anywhere.
 
     Lines end at ``\\n`` and are in the order of ``doc_id``, null last, then of their place in the
     text. Different texts under one id are in the order of a hash. A line shorter than ``min_chars``
     matches only equal lines, as a few edits would turn it into another, and blank lines all stay.
 
-    Every row is returned, with ``removed_lines`` added or replaced: for each, its ``line_no`` from
-    0, the ``source_doc_id`` and ``source_line_no`` of the earliest line like it, and the ``edits``
-    between them. A text that loses all lines becomes empty. A null text stays null. Rows with the
-    same id and text get the same result. Lines of any length are compared whole.
+    Every row is returned, with the column ``output`` added or replaced. It lists each removed line's
+    ``line_no`` from 0, the ``source_doc_id`` and ``source_line_no`` of the earliest line like it,
+    and the ``edits`` between them. A text that loses all lines becomes empty, and a null text stays
+    null. Rows with the same id and text get the same result. Lines of any length are compared whole.
     """
     keyed = docs.select(document_key().alias("doc_key"), "doc_id", "text")
     occurrences = store(_occurrences(keyed, max_edits, min_chars))
@@ -38,7 +40,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> Dat
     return joined.withColumns(
         {
             "text": F.when(F.isnull(found), F.col("text")).otherwise(cleaned),
-            "removed_lines": F.coalesce(found, F.array()),
+            output: F.coalesce(found, F.array()),
         }
     ).drop(key, found)
 

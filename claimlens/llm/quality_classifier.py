@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.columns import free_name
+from claimlens.llm.columns import let
 from claimlens.llm.sampling import bounded_sample
 from claimlens.llm.statistics import MEASURES, measures, text_counts
 from claimlens.llm.steps import store
@@ -38,10 +38,15 @@ class RuleEnsemble:
         lines = [f"{weight:+.2f} if {' and '.join(map(str, rule))}" for rule, weight in ranked]
         return "\n".join([f"{self.intercept:+.2f}", *lines])
 
-    def score(self, measured: Mapping[str, Column]) -> Column:
-        """The chance that a text with these measures is good."""
-        terms = [_holds(rule, measured) * weight for rule, weight in self.weights.items()]
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+    def score(self, text: Column) -> Column:
+        """The chance that a text is good."""
+
+        def log_odds(counts: Column) -> Column:
+            measured = measures(counts)
+            terms = [_holds(rule, measured) * weight for rule, weight in self.weights.items()]
+            return sum(terms, F.lit(self.intercept))
+
+        return 1 / (1 + F.exp(-let(text_counts(text), log_odds)))
 
 
 def fit_rule_ensemble(
@@ -92,13 +97,13 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = THRES
     A score depends on the whole text and on nothing else, so equal texts tie whatever their ids.
     A null text scores as the empty one, in which every measure is 0. Every row is returned.
     """
-    counts = free_name(docs, "counts")
-    return (
-        docs.withColumn(counts, text_counts(F.col("text")))
-        .withColumn("score", model.score(measures(F.col(counts))))
-        .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
-        .drop(counts)
-    )
+    scored = docs.withColumn("score", model.score(F.col("text")))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def drop_rejected(docs: DataFrame, model: RuleEnsemble, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows for which :func:`score_quality` predicts 1, with just their own columns."""
+    return docs.where(model.score(F.col("text")) >= threshold)
 
 
 def _holds(rule: Rule, measured: Mapping[str, Column]) -> Column:

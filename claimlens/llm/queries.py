@@ -3,8 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import decontamination, line_dedup, quality_classifier, quality_rules, simhash
+from claimlens.llm import (
+    decontamination,
+    html_text,
+    line_dedup,
+    pieces,
+    pii,
+    quality_classifier,
+    quality_rules,
+    simhash,
+)
+from claimlens.llm.pii_kinds import CERTAIN_KINDS
 from claimlens.llm.steps import store
+from claimlens.llm.vocabulary import load_vocabulary
 
 FOLDS = 5
 
@@ -24,6 +35,26 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out())
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain kinds."""
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter("spans", lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    docs = read_table(spark, data_dir, "documents")
+    return pii.find_personal_data(docs, pii.fit_span_classifier(docs)).select(
+        "doc_id",
+        *(count(kind.name) for kind in CERTAIN_KINDS),
+        F.sha2(listed(F.filter("spans", pii.is_certain)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, by a rule ensemble learned from the labels."""
     docs = read_table(spark, data_dir, "documents")
@@ -40,6 +71,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def sampled_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """A sampled segmentation of each document, and whether decoding it gives the text back."""
+    vocabulary = load_vocabulary(model_file)
+    encoded = pieces.encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
+    return encoded.select(
+        "doc_id",
+        "piece_ids",
+        F.array_size("piece_ids").cast("long").alias("n_pieces"),
+        pieces.decode(F.col("piece_ids"), vocabulary).eqNullSafe(F.col("text")).alias("lossless"),
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat earlier ones, and where those came from."""
     cleaned = line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
@@ -85,3 +128,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "quality_probability",
         F.array_join("objections", ",").alias("objections"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = html_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")

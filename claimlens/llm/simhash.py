@@ -27,7 +27,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     Words lie between ASCII white space, with A to Z in lower case. Shingles are joined by spaces,
     and repeats count. A text of fewer words is one shingle. Without words, or for null, it is 0.
     """
-    return batches.map_texts(partial(_fingerprints, shingle_words), text, "long")
+    return batches.map_slices(partial(_fingerprints, shingle_words), text, "long")
 
 
 def near_duplicate_groups(

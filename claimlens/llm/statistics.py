@@ -76,7 +76,7 @@ def text_counts(text: Column) -> Column:
     more than once. Only lines with a word count: closed ones end like a sentence, and
     ``n_dup_lines`` equal an earlier line.
     """
-    return batches.map_texts(_counts, text, ", ".join(f"{name} long" for name in COUNTS))
+    return batches.map_slices(_counts, text, ", ".join(f"{name} long" for name in COUNTS))
 
 
 def measures(counts: Column) -> dict[str, Column]:
