@@ -1,9 +1,13 @@
-"""A page as a tree of its elements over its blocks of text, with the furniture marked."""
+"""A page as a tree of its elements over its blocks of text, with the furniture marked.
+
+Tags are found by one pattern, because ``html.parser`` takes quadratic time on broken markup and
+turns a tag that is cut off into text.
+"""
 
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are part of running text, and those that group it.
@@ -33,6 +37,17 @@ FURNITURE_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article content entry main post story text body".split())
 
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(?:[!?]|/(?![A-Za-z]))[^>]*+>?"""
+    r"""|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<rest>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Inside these elements nothing is markup but their own end tag.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}(?![^\s/>])|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "title", "textarea")
+}
 # Which open elements a start tag ends, when the page leaves out their end tags.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -72,23 +87,31 @@ class Block:
     link_chars: int
 
 
-class Page(HTMLParser):
+class Page:
     """The ``elements`` of some HTML, each after its parent, and its ``blocks`` in page order."""
 
     def __init__(self, html: str):
-        super().__init__()
         root = Element("body")
         root.block = root
         self.elements, self.blocks = [root], []
         self._open, self._open_tags = [root], Counter()
         self._pieces, self._link_chars, self._after_break = [], 0, False
-        # Browsers take a marked section for a comment. Python's parser may take it for an error.
-        self.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
-        self.close()
+
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            self._add_text(html[at : markup.start()])
+            at, tag = markup.end(), (markup["tag"] or "").lower()
+            if tag and not markup["end"]:
+                self._start(tag, markup["rest"])
+            if markup["end"] or tag in SILENT_TAGS and markup["rest"].endswith("/"):
+                self._end(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+        self._add_text(html[at:])
         self._open = [element for element in self._open if not element.is_silent]
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         if tag == "hr" or tag == "br" and self._after_break:
             self._end_block()
         elif tag == "br":
@@ -100,15 +123,16 @@ class Page(HTMLParser):
             self._end_block()
             ended = _IMPLIED_ENDS.get(tag, ())
             while (inner := self._open[-1].block.tag) == "p" or inner in ended:
-                self.handle_endtag(inner)
+                self._end(inner)
         elif tag == "a" and self._open[-1].tag == "a":
-            self.handle_endtag(tag)
-        element = _describe(tag, dict(attrs), self._open[-1])
+            self._end(tag)
+        named = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+        element = _describe(tag, named, self._open[-1])
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
         while self._open_tags[tag]:
@@ -119,12 +143,13 @@ class Page(HTMLParser):
             if closed == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_silent:
-            self._pieces.append(data)
-            self._after_break &= data.isspace()
+    def _add_text(self, text: str) -> None:
+        if text and not self._open[-1].is_silent:
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+            self._pieces.append(text)
+            self._after_break &= text.isspace()
             if self._open_tags["a"]:
-                self._link_chars += len(data.strip())
+                self._link_chars += len(text.strip())
 
     def _end_block(self) -> None:
         if self._pieces and not self._open[-1].is_silent:
@@ -134,15 +159,15 @@ class Page(HTMLParser):
             self._pieces, self._link_chars, self._after_break = [], 0, False
 
 
-def _describe(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
-    element = Element(tag, parent, parent.block, attributes.get("class") or "")
+def _describe(tag: str, attributes: dict[str, str], parent: Element) -> Element:
+    element = Element(tag, parent, parent.block, attributes.get("class", ""))
     element.is_silent = parent.is_silent or tag in SILENT_TAGS
     element.is_furniture = tag in FURNITURE_TAGS
     element.is_content = tag in ("article", "main")
     if attributes:
         # A heading's id is made from its words, and says nothing of its purpose.
         named = ("class", "role") if tag in HEADINGS else ("class", "id", "role", "itemprop")
-        names = _DESCRIPTIVE_CLASS.sub("", " ".join(attributes.get(key) or "" for key in named))
+        names = _DESCRIPTIVE_CLASS.sub("", " ".join(attributes.get(key, "") for key in named))
         words = {word.lower() for word in _NAME_WORD.findall(names)}
         # In highlighted code, a class such as comment marks part of the text.
         in_code = parent.block.tag == "pre" or parent.tag == "code"
@@ -151,7 +176,7 @@ def _describe(tag: str, attributes: dict[str, str | None], parent: Element) -> E
         element.is_silent |= (
             "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
-            or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+            or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         )
     if tag in BLOCK_TAGS:
         element.block = element

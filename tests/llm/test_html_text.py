@@ -68,6 +68,8 @@ def test_points_choose_between_containers_without_names():
         ("<nav>Home</nav><footer>All rights reserved.</footer>", ""),
         ("</div></p>no markup", "no markup"),
         ("<p>cut off<script>never closed", "cut off"),
+        ('<p>cut off<a href="x', "cut off"),
+        ("<P CLASS=Ad>x</P><p>a <textarea><p>x</textarea><svg/>b", "a b"),
     ],
 )
 def test_markup(markup, text):
@@ -82,6 +84,7 @@ def test_odd_rows(spark):
         ("<p>twice", "twice"),
         ("<div class=a><p>tie 1</div><div class=b><p>tie 2</div>", "tie 1"),
         ("<div>" * 50_000 + "deep", "deep"),
+        ("<a " * 200_000 + "<!--" * 200_000, ""),
         ("<p>long" * 50_000, "\n\n".join(["long"] * 50_000)),
         (f"&#{'9' * 5000};&#{'0' * 5000}65;<![x", "�A"),
     ]
