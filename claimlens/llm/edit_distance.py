@@ -20,13 +20,13 @@ def character_sketch(text: Column) -> Column:
     It counts 32 classes of characters modulo 4 in a Gray code, one bit in each half of the long.
     """
 
-    def count(sketch: Column, character: Column) -> Column:
-        low = F.ascii(character).bitwiseAND(31)
+    def count(sketch: Column, low: Column) -> Column:
         odd = F.getbit(sketch, low) != F.getbit(sketch, low + 32)
         bit = F.when(odd, low + 32).otherwise(low)
         return sketch.bitwiseXOR(F.call_function("shiftleft", _long(1), bit))
 
-    return F.aggregate(F.split(text, ""), _long(0), count)
+    classes = F.transform(_characters(text), lambda character: F.ascii(character).bitwiseAND(31))
+    return F.aggregate(classes, _long(0), count)
 
 
 def banded_distance(left: Column, right: Column, limit: int) -> Column:
@@ -34,10 +34,7 @@ def banded_distance(left: Column, right: Column, limit: int) -> Column:
     if not 0 <= limit <= LARGEST_LIMIT:
         raise ValueError(f"The limit must be from 0 to {LARGEST_LIMIT}, not {limit}")
     texts = F.when(F.length(left) >= F.length(right), F.array(left, right))
-    # The space keeps an empty text from splitting into one empty character. It is trimmed again.
-    characters = F.transform(
-        texts.otherwise(F.array(right, left)), lambda text: F.split(F.concat(F.lit(" "), text), "")
-    )
+    characters = F.transform(texts.otherwise(F.array(right, left)), _characters)
     middles = let(let(characters, _reversed_rests), _reversed_rests)
     return F.when(
         F.abs(F.length(left) - F.length(right)) <= limit,
@@ -45,6 +42,11 @@ def banded_distance(left: Column, right: Column, limit: int) -> Column:
     )
 
 
+def _characters(text: Column) -> Column:
+    """A space and then a text's characters. Alone, the empty text would split into one empty one."""
+    return F.split(F.concat(F.lit(" "), text), "")
+
+
 def _reversed_rests(pair: Column) -> Column:
     """Two arrays backwards and without their common start, which changes no distance."""
     same = F.zip_with(pair[0], pair[1], lambda a, b: a.eqNullSafe(b))
