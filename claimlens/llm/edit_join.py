@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.edit_distance import banded_distance, character_sketch
-from claimlens.llm.steps import TILE, store, tiled
+from claimlens.llm.steps import TILE, beside, store, tiled
 
 # Widths are rounded down to so many binary digits, so segments cover 8/9 of a long line or more.
 _WIDTH_DIGITS = 4
@@ -45,7 +45,7 @@ def possible_members(probed: DataFrame, max_edits: int) -> DataFrame:
         .where("is_shared")
         .select("key")
     )
-    return entries.join(shared, "key", "left_semi").select("line_id").distinct()
+    return entries.join(beside(shared), "key", "left_semi").select("line_id").distinct()
 
 
 def similar_lines(lines: DataFrame, max_edits: int = 2, tile_rows: int = 4096) -> DataFrame:

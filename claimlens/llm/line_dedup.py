@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimlens.llm import edit_join
 from claimlens.llm.columns import digest, document_key, document_order, free_name, let
-from claimlens.llm.steps import store
+from claimlens.llm.steps import beside, store
 
 
 def dedup_lines(
@@ -32,7 +32,7 @@ def dedup_lines(
         .where("copies > 1 OR may_pair")
     )
     links = store(edit_join.similar_lines(_lines_at(keyed, firsts.where("may_pair")), max_edits))
-    removals = store(_removals(occurrences, store(_sources(firsts, links))))
+    removals = beside(store(_removals(occurrences, store(_sources(firsts, links)))))
 
     key, found = free_name(docs, "doc_key"), free_name(docs, "removals")
     joined = docs.withColumn(key, document_key()).join(removals.toDF(key, found), key, "left")
@@ -62,7 +62,7 @@ def _lines_at(keyed: DataFrame, firsts: DataFrame) -> DataFrame:
     wanted = store(firsts.groupBy("first.doc_key").agg(F.collect_list("first.line_no").alias("at")))
     picked = let(F.split("text", "\n"), lambda lines: F.transform("at", lambda n: lines[n]))
     return (
-        keyed.join(wanted, "doc_key")
+        keyed.join(beside(wanted), "doc_key")
         .select(F.explode(picked).alias("line"))
         .withColumn("line_id", digest(F.col("line")))
     )
@@ -91,7 +91,7 @@ def _removals(occurrences: DataFrame, sources: DataFrame) -> DataFrame:
         "edits",
     )
     return (
-        occurrences.join(sources, "line_id")
+        occurrences.join(beside(sources), "line_id")
         .where("place > first")
         .groupBy("place.doc_key")
         .agg(F.sort_array(F.collect_set(removal)).alias("removals"))

@@ -22,6 +22,15 @@ def store(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+def beside(narrow: DataFrame) -> DataFrame:
+    """Mark a table of one small row per key that is joined to far more data, such as the texts.
+
+    It grows with the corpus, so it is not broadcast. Each of its partitions is hashed instead,
+    which spares the large side a sort.
+    """
+    return narrow.hint("shuffle_hash")
+
+
 def tiled(
     left: DataFrame, right: DataFrame, key: str, identity: str, tile_rows: int
 ) -> tuple[DataFrame, DataFrame]:
