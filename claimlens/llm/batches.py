@@ -35,7 +35,7 @@ def map_slices(
     return_type: str,
     sizes: Callable[[pa.Array], np.ndarray] = byte_lengths,
 ) -> Column:
-    """Apply a function of an array to a column, about ``SLICE_BYTES`` of its ``sizes`` at a time."""
+    """Apply a function of an array to a column, about ``SLICE_BYTES`` by ``sizes`` at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:

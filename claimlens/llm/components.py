@@ -7,7 +7,7 @@ from claimlens.llm.steps import store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` that two columns of ``links`` join to another, and the least ``root`` it reaches.
+    """Each ``node`` that a row of ``links`` pairs with another, and the least ``root`` it reaches.
 
     The number of steps grows with the logarithm of the largest component, and the number of edges
     never grows. Neighbours are only ever reduced to their minimum, so any node may have any number.

@@ -21,7 +21,7 @@ def temporary_index(docs: DataFrame) -> DataFrame:
 def contamination(
     index: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 2
 ) -> DataFrame:
-    """How much of each indexed row is in windows of ``items``, as :func:`postings.search` finds them.
+    """How much of each indexed row is in the windows of ``items`` (see :func:`postings.search`).
 
     Besides ``doc_id`` and ``n_words``, a row has ``n_hit``, the words inside exact occurrences, the
     sorted ``item_ids`` that occur exactly, ``n_near_hit``, the words inside occurrences with up to

@@ -43,7 +43,7 @@ def banded_distance(left: Column, right: Column, limit: int) -> Column:
 
 
 def _characters(text: Column) -> Column:
-    """A space and then a text's characters. Alone, the empty text would split into one empty one."""
+    """A space, then a text's characters. Alone, the empty text would split into an empty one."""
     return F.split(F.concat(F.lit(" "), text), "")
 
 

@@ -21,7 +21,8 @@ BLOCK_TAGS = PROSE_TAGS | set(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is not text for the reader.
 SILENT_TAGS = frozenset(
-    "script style title template noscript iframe svg canvas audio video select textarea button".split()
+    """script style title template noscript iframe svg canvas audio video
+    select textarea button""".split()
 )
 
 # Tags, roles, and words of a class or id, that mark what surrounds an article.
@@ -39,7 +40,8 @@ CONTENT_WORDS = frozenset("article content entry main post story text body".spli
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?:[!?]|/(?![A-Za-z]))[^>]*+>?"""
-    r"""|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<rest>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?""",
+    r"""|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)"""
+    r"""(?P<rest>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?""",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")

@@ -17,10 +17,11 @@ def dedup_lines(
     text. Different texts under one id are in the order of a hash. A line shorter than ``min_chars``
     matches only equal lines, as a few edits would turn it into another, and blank lines all stay.
 
-    Every row is returned, with the column ``output`` added or replaced. It lists each removed line's
-    ``line_no`` from 0, the ``source_doc_id`` and ``source_line_no`` of the earliest line like it,
-    and the ``edits`` between them. A text that loses all lines becomes empty, and a null text stays
-    null. Rows with the same id and text get the same result. Lines of any length are compared whole.
+    Every row is returned, with the column ``output`` added or replaced. It lists each removed
+    line's ``line_no`` from 0, the ``source_doc_id`` and ``source_line_no`` of the earliest line
+    like it, and the ``edits`` between them. A text that loses all lines becomes empty, and a null
+    text stays null. Rows with the same id and text get the same result, and no rows give none.
+    Lines of any length are compared whole.
     """
     keyed = docs.select(document_key().alias("doc_key"), "doc_id", "text")
     occurrences = store(_occurrences(keyed, max_edits, min_chars))

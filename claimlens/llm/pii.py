@@ -85,9 +85,10 @@ def find_personal_data(
 ) -> DataFrame:
     """Add or replace ``spans``: the ``kind``, ``start``, ``end`` and ``probability`` of each find.
 
-    They are in the order of ``KINDS``, then of the text. Spans of the ``CERTAIN_KINDS`` always stay,
-    and others if their probability exceeds ``threshold``. Only spans of different kinds can overlap.
-    Null and empty texts have none. Every row is searched whole and on its own, whatever its id.
+    They are in the order of ``KINDS``, then of the text. Spans of the ``CERTAIN_KINDS`` always
+    stay, and others if their probability exceeds ``threshold``. Only spans of different kinds can
+    overlap. Null and empty texts have none. Every row is searched whole and on its own, whatever
+    its id.
     """
 
     def describe(kind: Kind, match: Column) -> Column:

@@ -42,8 +42,9 @@ COUNTER_CUES = "version release build order invoice ticket serial part isbn sku
 class Kind:
     """A ``pattern`` that proposes spans, and what speaks for one of them.
 
-    ``check`` tests its digits, ``shape`` is a pattern of its most telling form, and ``listed`` finds
-    a gazetteer's entry in it. ``cues`` are words that announce it, which an ``ambiguous`` kind needs.
+    ``check`` tests its digits, ``shape`` is a pattern of its most telling form, and ``listed``
+    finds a gazetteer's entry in it. ``cues`` are words that announce it, which an ``ambiguous``
+    kind needs.
     """
 
     name: str

@@ -1,8 +1,8 @@
 """A positional inverted index of documents, and phrase and proximity search in it.
 
 The index is partitioned by document. One row is a *segment*: the postings of a few megabytes of
-text, whose words are numbered straight through. No list is longer than a segment, however common its
-term, and neither building nor searching shuffles a posting.
+text, whose words are numbered straight through. No list is longer than a segment, however common
+its term, and neither building nor searching shuffles a posting.
 
 Words are the runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case.
 """
@@ -230,7 +230,7 @@ def _segment(docs: pa.RecordBatch) -> pa.RecordBatch:
         ),
     }
     return pa.record_batch(
-        {name: batches.lists(values, np.array([0, len(values)])) for name, values in columns.items()}
+        {name: batches.lists(array, np.array([0, len(array)])) for name, array in columns.items()}
     )
 
 

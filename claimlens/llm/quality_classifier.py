@@ -111,5 +111,5 @@ def _holds(rule: Rule, measured: Mapping[str, Column]) -> Column:
 
 
 def _simplified(path: Iterable[Condition]) -> Rule:
-    """A path in a fixed order. Of two bounds on the same side of a measure, the later is tighter."""
+    """A path in a fixed order. Of two bounds on one side of a measure, the later is tighter."""
     return tuple(sorted({(step.feature, step.above): step for step in path}.values()))

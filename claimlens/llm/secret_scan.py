@@ -1,8 +1,8 @@
 """Finding keys, tokens and passwords, with Spark's own functions only.
 
-A broad pattern proposes candidates, most of which are digests, identifiers or placeholders. A random
-forest, trained on findings that someone has labelled and compiled into a column expression, tells
-the secrets from those.
+A broad pattern proposes candidates, most of which are digests, identifiers or placeholders. A
+random forest, trained on findings that someone has labelled and compiled into a column expression,
+tells the secrets from those.
 """
 
 from collections.abc import Sequence
@@ -81,10 +81,10 @@ def fit_secret_forest(
     nothing is known to be harmless, and every candidate gets probability 1.
     """
     labelled = findings.select("value", "before", "after", "path", "is_secret")
-    chosen = bounded_sample(store(labelled.dropna(subset=["value", "is_secret"]).distinct()), max_rows)
+    usable = store(labelled.dropna(subset=["value", "is_secret"]).distinct())
     features = _features(dictionary)
     examples = store(
-        chosen.select(
+        bounded_sample(usable, max_rows).select(
             F.col("is_secret").cast("double").alias("label"),
             *(value.alias(name) for name, value in features.items()),
         )
@@ -119,7 +119,8 @@ def scan_secrets(
         # A filter on a plain projection would be pushed below it and walk the trees again.
         .select("doc_id", "start", "end", "value", F.explode(F.array("probability")).alias("p"))
         .where(F.col("p") >= threshold)
-        .selectExpr("doc_id", "start", "end", "sha2(value, 256) AS value_sha256", "p AS probability")
+        .withColumn("value", F.sha2("value", 256))
+        .withColumnsRenamed({"value": "value_sha256", "p": "probability"})
     )
 
 

@@ -7,8 +7,8 @@ boundary. Trees are used twice: to deal fingerprints to overlapping shards, and
 Distances over all 64 bits crowd around 32, so two thirds of all fingerprints lie within 4 of any
 median, and one tree's overlap would multiply at every level. The shards therefore come from several
 trees, each over its own range of the bits, so many that a close pair differs by at most one bit in
-some tree. As each level measures other bits, the levels' triangle bounds add up: such a pair crosses
-at most one boundary, and the copies of a fingerprint grow only with the depth.
+some tree. As each level measures other bits, the levels' triangle bounds add up: such a pair
+crosses at most one boundary, and the copies of a fingerprint grow only with the depth.
 """
 
 import math
@@ -137,7 +137,7 @@ def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _halving_ball(sample: np.ndarray, mask: np.int64) -> Ball:
-    """Of a few vantage points, each with every radius, the one that parts the sample most evenly."""
+    """Of a few vantage points with every radius, the ball that parts the sample most evenly."""
     trials = []
     for vantage in sample[:_VANTAGE_TRIALS]:
         within = np.cumsum(np.bincount(_distance(sample & mask, vantage & mask)))

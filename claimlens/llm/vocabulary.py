@@ -24,7 +24,7 @@ class Vocabulary:
     def __init__(
         self, pieces: Sequence[bytes], scores: Mapping[int, float], byte_ids: Sequence[int]
     ):
-        self.pieces = pa.array([*pieces, "�".encode()], pa.large_binary())
+        self.pieces = pa.array([*pieces, "\ufffd".encode()], pa.large_binary())
         self.lengths = np.array([*map(len, pieces), 1])
         self.scores = np.full(len(pieces) + 1, -np.inf)
         self.scores[list(byte_ids)] = min(scores.values())

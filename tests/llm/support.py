@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 DOCUMENT = "doc_id long, text string"
+SYLLABLES = "ba re to mi lu sa ne ko di ér".split()
 
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING = "doc_key counts line line_id key fingerprint root removals copies a.b".split()
@@ -33,7 +34,7 @@ def prose(rng: random.Random, n_words: int) -> str:
     """Sentences of invented words among a few real function words."""
     words = []
     for place in range(1, n_words + 1):
-        invented = "".join(rng.choices("ba re to mi lu sa ne ko di ér".split(), k=rng.randint(2, 4)))
+        invented = "".join(rng.choices(SYLLABLES, k=rng.randint(2, 4)))
         word = rng.choice("the of and to in that with".split()) if rng.random() < 0.3 else invented
         words.append(word + ("." if place == n_words or rng.random() < 0.15 else ""))
     return " ".join(words)

@@ -39,8 +39,8 @@ def items_of(spark, rows):
 def test_phrases_and_near_phrases(spark, tmp_path, slop, block_bytes):
     rng = random.Random(slop)
 
-    def text(n_words: int) -> str:
-        return "".join(rng.choice("aaAbcdé7") + rng.choice([" ", ", ", "_"]) for _ in range(n_words))
+    def text(size: int) -> str:
+        return "".join(rng.choice("aaAbcdé7") + rng.choice([" ", ", ", "_"]) for _ in range(size))
 
     docs = [(doc_id, text(rng.randint(0, 60))) for doc_id in range(80)]
     items = [(item_id, text(rng.randint(2, 9))) for item_id in range(14)] + [(14, "unheard of")]
@@ -100,7 +100,8 @@ def test_odd_rows(spark):
     index = decontamination.temporary_index(with_clashes(documents(spark, ODD_DOCS)).coalesce(1))
     items = with_clashes(items_of(spark, [*ODD_ITEMS, (4, "la " * 5000), (4, "la " * 5000)]))
     found = decontamination.contamination(index, items)
-    assert sorted(values(found, "doc_id", "n_words", "n_hit", "n_near_hit", "item_ids"), key=str) == [
+    rows = values(found, "doc_id", "n_words", "n_hit", "n_near_hit", "item_ids")
+    assert sorted(rows, key=str) == [
         (1, 3, 3, 3, [1]),
         (1, 3, 3, 3, [1]),
         (1, 5, 0, 3, []),

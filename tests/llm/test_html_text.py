@@ -20,7 +20,7 @@ LAYOUTS = [
     "<main><article><header>{}<div>By someone</div></header>{}{}</article></main>",
     "<article>{}<section>{}</section><section>{}</section><footer>Filed under x</footer></article>",
     '<div class="x1"><div class="x2">{}{}{}</div></div>',
-    '<div>{}<div class="part">{}</div><div class="ad">Buy, now</div><div class="part">{}</div></div>',
+    '<div>{}<div class="part">{}</div><div class="ad">Buy</div><div class="part">{}</div></div>',
     '<div class="post tag-social">{}<div class="entry-content">{}{}</div></div>',
     "<table><tr><td><a href=/>Home</a><td>{}{}{}</table>",
     "<article>{}{}<aside>Aside</aside><form><p>Sign up</form><ul>" + LINKS + "</ul>{}</article>",
@@ -42,7 +42,8 @@ def test_the_article_and_nothing_else(layout, surrounding):
     blocks = [prose(rng, size) for size in (5, 60, 2, 90, 40, 1)]
     paragraphs = [f"<p>{block}</p>\n" for block in blocks[1:]]
     halves = "".join(paragraphs[:3]), "".join(paragraphs[3:])
-    page = SURROUNDINGS[surrounding].format(LAYOUTS[layout].format(f"<h1>{blocks[0]}</h1>", *halves))
+    article = LAYOUTS[layout].format(f"<h1>{blocks[0]}</h1>", *halves)
+    page = SURROUNDINGS[surrounding].format(article)
     assert main_text(page) == "\n\n".join(blocks)
 
 
@@ -64,7 +65,7 @@ def test_points_choose_between_containers_without_names():
         ("<p>a<span class=ad>buy</span><button>go</button> b", "a b"),
         ("<p>intro<ul><li>one<li>two</ul><blockquote>q</blockquote>", "intro\n\none\n\ntwo\n\nq"),
         ("<pre>x <span class=comment># why</span></pre>", "x # why"),
-        ("<form><h1>Title</h1><p>The whole page is a form.</form>", "Title\n\nThe whole page is a form."),
+        ("<form><h1>Title</h1><p>All is in a form.</form>", "Title\n\nAll is in a form."),
         ("<nav>Home</nav><footer>All rights reserved.</footer>", ""),
         ("</div></p>no markup", "no markup"),
         ("<p>cut off<script>never closed", "cut off"),
@@ -86,7 +87,7 @@ def test_odd_rows(spark):
         ("<div>" * 50_000 + "deep", "deep"),
         ("<a " * 200_000 + "<!--" * 200_000, ""),
         ("<p>long" * 50_000, "\n\n".join(["long"] * 50_000)),
-        (f"&#{'9' * 5000};&#{'0' * 5000}65;<![x", "�A"),
+        (f"&#{'9' * 5000};&#{'0' * 5000}65;<![x", "\ufffdA"),
     ]
     pages = frame(spark, "page_id long, html string", [{"html": markup} for markup, _ in given])
     rows = rows_of(extract_main_text(with_clashes(pages, "text")))

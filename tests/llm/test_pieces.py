@@ -85,7 +85,7 @@ def test_decoding_ids_that_encoding_never_gives(spark, vocabulary, model):
     given = [[model.bos_id(), word, model.eos_id()], [word, None, -5, 10**6, lone_byte]]
     rows = frame(spark, "ids array<int>", [{"ids": ids} for ids in given])
     decoded = rows.select(pieces.decode(F.col("ids"), vocabulary).alias("text"))
-    assert values(decoded, "text") == ["word", "word" + "�" * 4]
+    assert values(decoded, "text") == ["word", "word" + "\ufffd" * 4]
 
 
 def test_query_on_generated_documents(spark, sample_dir):

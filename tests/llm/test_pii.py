@@ -120,5 +120,6 @@ def test_query_on_generated_documents(spark, sample_dir):
         spans = plain_spans(doc["text"])
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_KINDS]
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        expected.append((doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected.append((doc["doc_id"], *counts, digest, listed))
     assert sorted(map(tuple, queries.personal_data(spark, sample_dir).collect())) == expected

@@ -13,7 +13,8 @@ from claimlens.llm.label_model import LabelModel, fit_label_model
 from tests.llm.support import clashes_survive, documents, junk, prose, with_clashes
 from tests.support import frame, rows_of, table_rows, values
 
-ODD_TEXTS = [None, "", "\n \n", "a", "a b", "a a a a", "é x <b>\n\n\nx\nx\nx \n", "b c d " * 400_000]
+ODD_TEXTS = [None, "", "\n \n", "a", "a b", "a a a a", "é x <b>\n\n\nx\nx\nx \n"]
+ODD_TEXTS += ["b c d " * 400_000]
 
 
 def plain_counts(text: str | None) -> dict[str, int]:
@@ -52,7 +53,8 @@ def verdicts(docs):
 
 def test_counts(spark):
     rng = random.Random(0)
-    texts = ["".join(rng.choices("aé#  \n\r", k=rng.randint(0, 60))) for _ in range(300)] + ODD_TEXTS
+    texts = ["".join(rng.choices("aé#  \n\r", k=rng.randint(0, 60))) for _ in range(300)]
+    texts += ODD_TEXTS
     for row in rows_of(quality_rules.with_counts(documents(spark, enumerate(texts)))):
         assert plain_counts(row["text"]).items() <= row["counts"].items(), row["doc_id"]
 
@@ -83,7 +85,8 @@ def test_rules_keep_a_corpus_that_has_no_junk(spark):
 
 def test_rules_on_odd_rows(spark):
     good = prose(random.Random(3), 50)
-    rows = [(None, good), (1, good), (1, good), (2, good.split(" ", 1)[1]), *enumerate(ODD_TEXTS, 3)]
+    rows = [(None, good), (1, good), (1, good), (2, good.split(" ", 1)[1])]
+    rows += enumerate(ODD_TEXTS, 3)
     result = verdicts(with_clashes(documents(spark, rows), "kept", "votes"))
     assert values(result, "kept") == [True] * 3 + [False] * (len(rows) - 3)
     assert set(values(result, "votes", "`a.b`")) == {("votes", "a.b")}

@@ -55,7 +55,8 @@ def test_forms_of_candidates(spark):
         f"Bearer {KEY}==.": f"{KEY}==",
         "-----BEGIN PRIVATE KEY-----\nabcd\nefgh\n-----END PRIVATE KEY-----": "abcd\nefgh",
     }
-    docs = documents(spark, enumerate([*lines, "note: incomprehensibilities, counter-revolutionaries"]))
+    long_words = "note: incomprehensibilities, counter-revolutionaries"
+    docs = documents(spark, enumerate([*lines, long_words]))
     assert values(secret_scan.find_candidates(docs), "value") == list(lines.values())
 
 
