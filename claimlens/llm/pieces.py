@@ -8,6 +8,7 @@ The lattice falls apart wherever no piece holds two neighbouring bytes. Equal pa
 once, and all parts of a batch advance together.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -21,6 +22,9 @@ from claimlens.llm.vocabulary import Vocabulary
 
 SMOOTHING = 0.5
 
+# The parts of a longer text are filtered in several lots, which bounds the memory that it takes.
+_LATTICE_BYTES = 2 << 20
+
 
 def encode_documents(
     docs: DataFrame, vocabulary: Vocabulary, smoothing: float = SMOOTHING, seed: int = 0
@@ -95,7 +99,20 @@ class Lattice:
         """The log weight of all paths that enter nodes by these pieces."""
         return self.log_sums[nodes - self.vocabulary.lengths[edges]] + self.weights[edges]
 
-    def draw_edges(self, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    def walk(
+        self, parts: np.ndarray, places: np.ndarray, streams: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Sample backwards through parts that end at ``places``, giving each piece and its end."""
+        nodes = self.lasts[parts]
+        while len(nodes):
+            edges = self._draw_edges(nodes, _scrambled(streams + places) * 2.0**-64)
+            yield places, edges
+            lengths = self.vocabulary.lengths[edges]
+            nodes, places = nodes - lengths, places - lengths
+            on = np.flatnonzero(self.longest[nodes] >= 0)
+            nodes, places, streams = nodes[on], places[on], streams[on]
+
+    def _draw_edges(self, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
         """For each node, the piece on whose share of the node's weight its uniform draw falls."""
         chosen = self.longest[nodes]
         undecided, edges = np.arange(len(nodes)), chosen
@@ -117,21 +134,16 @@ def _encode(vocabulary: Vocabulary, smoothing: float, rows: pa.StructArray) -> p
     is_cut[1:-1] = ~vocabulary.joins[data[:-1].astype(np.uint16) << 8 | data[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    parts = pc.dictionary_encode(batches.byte_strings(data, cuts))
-    lattice = Lattice(parts.dictionary, vocabulary, smoothing)
 
     # A draw depends on the row's key and the place in the row, and not on the rest of the batch.
     keys = _scrambled(rows.field("key").fill_null(0).to_numpy()).view(np.int64)
     streams = np.repeat(keys - offsets[:-1], np.diff(np.searchsorted(cuts, offsets)))
-    nodes, places = lattice.lasts[parts.indices.to_numpy()], cuts[1:]
     ending_at = np.full(len(data) + 1, -1, np.int32)
-    while len(nodes):
-        edges = lattice.draw_edges(nodes, _scrambled(streams + places) * 2.0**-64)
-        ending_at[places] = edges
-        lengths = vocabulary.lengths[edges]
-        nodes, places = nodes - lengths, places - lengths
-        on = np.flatnonzero(lattice.longest[nodes] >= 0)
-        nodes, places, streams = nodes[on], places[on], streams[on]
+    for some in batches.slices(np.diff(cuts), _LATTICE_BYTES):
+        parts = pc.dictionary_encode(batches.byte_strings(data, cuts)[some])
+        lattice = Lattice(parts.dictionary, vocabulary, smoothing)
+        for places, edges in lattice.walk(parts.indices.to_numpy(), cuts[1:][some], streams[some]):
+            ending_at[places] = edges
 
     ends = np.flatnonzero(ending_at >= 0)
     return batches.lists(ending_at[ends], np.searchsorted(ends, offsets, "right"), texts.is_null())

@@ -84,7 +84,8 @@ def search(
 
     def search_block(number: int) -> DataFrame:
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        windows = spark.sparkContext.broadcast(Windows.of(block.toArrow(), window_words).__dict__)
+        # Only the fields are sent, as a broadcast cannot carry a class's code with it.
+        windows = spark.sparkContext.broadcast(vars(Windows.of(block.toArrow(), window_words)))
 
         def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in parts:

@@ -68,7 +68,7 @@ def test_pieces_depend_on_key_and_seed_but_not_on_partitions(spark, vocabulary):
 def test_odd_rows_come_back_exactly(spark, vocabulary, model):
     rng = random.Random(1)
     texts = [None, "", " ", "  a\t\r\n b  ", "▁ <s> <0x41> ﬁ \0", "😀𝔘梦é", " " * 5000]
-    texts += ["a" * 20_000, prose(rng, 300_000)]
+    texts += ["a" * 20_000, prose(rng, 400_000)]
     texts += ["".join(chr(rng.randrange(0xD800)) for _ in range(200)) for _ in range(20)]
     docs = documents(spark, [(None, "no id"), (0, "twice"), (0, "twice"), *enumerate(texts, 1)])
     encoded = pieces.encode_documents(with_clashes(docs, "piece_ids"), vocabulary)
