@@ -73,7 +73,10 @@ def main_text(html: str) -> str:
 
 
 def _without_furniture(page: Page) -> list[Block]:
-    """The blocks outside furniture. What wraps the headline and most of the text is a layout."""
+    """The blocks outside furniture, and the headings in an article's own header.
+
+    What wraps the headline and most of the text is the page's layout, whatever it is called.
+    """
     prose = _subtree_sums(page, page.blocks, lambda block: len(block.text) - block.link_chars)
     wrappers = set()
     for element in reversed(page.elements):
@@ -84,15 +87,17 @@ def _without_furniture(page: Page) -> list[Block]:
     for element in page.elements:
         if element.tag == "article" or element.parent in in_article:
             in_article.add(element)
+        is_header = element.tag == "header" or "header" in element.classes
         is_layout = element in wrappers and 2 * prose[element] > prose[page.elements[0]]
         if element.parent in title_boxes and element.tag in HEADINGS:
             continue
         if element.parent in dropped:
             dropped.add(element)
+        elif element.is_furniture and element in in_article and is_header:
+            dropped.add(element)
+            title_boxes.add(element)
         elif element.tag == "header" or element.is_furniture and not is_layout:
             dropped.add(element)
-            if element.tag == "header" and element in in_article:
-                title_boxes.add(element)
     return [block for block in page.blocks if block.owner not in dropped]
 
 

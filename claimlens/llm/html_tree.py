@@ -171,6 +171,8 @@ def _describe(tag: str, attributes: dict[str, str], parent: Element) -> Element:
         named = ("class", "role") if tag in HEADINGS else ("class", "id", "role", "itemprop")
         names = _DESCRIPTIVE_CLASS.sub("", " ".join(attributes.get(key, "") for key in named))
         words = {word.lower() for word in _NAME_WORD.findall(names)}
+        if tag in HEADINGS:
+            words.discard("header")
         # In highlighted code, a class such as comment marks part of the text.
         in_code = parent.block.tag == "pre" or parent.tag == "code"
         element.is_furniture |= not (in_code or words.isdisjoint(FURNITURE_WORDS))

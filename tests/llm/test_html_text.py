@@ -66,6 +66,7 @@ def test_points_choose_between_containers_without_names():
         ("<p>intro<ul><li>one<li>two</ul><blockquote>q</blockquote>", "intro\n\none\n\ntwo\n\nq"),
         ("<pre>x <span class=comment># why</span></pre>", "x # why"),
         ("<form><h1>Title</h1><p>All is in a form.</form>", "Title\n\nAll is in a form."),
+        ("<article><div class=entry-header><h1>T</h1>By x</div><h2 class=header>U", "T\n\nU"),
         ("<nav>Home</nav><footer>All rights reserved.</footer>", ""),
         ("</div></p>no markup", "no markup"),
         ("<p>cut off<script>never closed", "cut off"),
