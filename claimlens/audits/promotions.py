@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions import rules
-from claimlens.functions.exact import money_sum, rounded
+from claimlens.functions.exact import money_sum, rounded, rounded_share
 from claimlens.operators.joins import attach, join_facts
 from claimlens.operators.sizing import reuse
 from claimlens.operators.spans import days_in_spans
@@ -40,7 +40,6 @@ def promo_claim_audit(claims: DataFrame, shipments: DataFrame, promotions: DataF
     )
     delivered = reuse(join_facts(promotional, _deliveries(shipments), ["shipment_id"], "inner"))
     cover = _cover_by_day(delivered.select(*LISTING, "day").distinct(), promotions)
-    allowed = "cast(invoice_amount AS decimal(19, 2)) * cast(allowance_pct AS decimal(18, 12))"
     excess = "if(allowed_amount > deduction_amount, 0, deduction_amount - allowed_amount)"
     return (
         attach(delivered, reuse(cover), [*LISTING, "day"])
@@ -50,7 +49,7 @@ def promo_claim_audit(claims: DataFrame, shipments: DataFrame, promotions: DataF
             "covering_promos",
             "best_promo_id",
             "allowance_pct",
-            rounded(allowed, 2).alias("allowed_amount"),
+            rounded_share("invoice_amount", "allowance_pct").alias("allowed_amount"),
         )
         .withColumn("excess_amount", rounded(excess, 2))
     )

@@ -2,15 +2,16 @@
 
 A double stands for the decimal number it prints as. Adding doubles gives a slightly different
 total for every partitioning, which is enough to flip a rounded figure between two runs. Casting
-each row to a decimal avoids that but is several times slower, so the sums here add whole numbers
-and convert once per group.
+each row to a decimal avoids that but is several times slower, so the sums here add ordinary values
+as whole numbers, and cast only the unusually long or large ones.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-EXACT = "decimal(26, 6)"
+# Every digit of any double from 0.1 up. A total beyond 1e20 is an error, never a wrong figure.
+EXACT = "decimal(37, 17)"
 
 
 def _only(value: str, where: str | None) -> str:
@@ -23,11 +24,17 @@ def count_where(condition: str) -> Column:
 
 
 def exact_sum(value: str, where: str | None = None) -> Column:
-    """Decimal sum of raw values, exact to six places. Null if no row contributes."""
+    """Decimal sum of raw values, unrounded. Null if no row contributes."""
     value = _only(value, where)
-    whole = f"bigint({value})"
-    millionths = f"bigint(rint(({value} - {whole}) * 1e6))"
-    return F.expr(f"cast(sum({whole}) + sum({millionths}) * 0.000001 AS {EXACT})")
+    ordinary = f"abs({value}) < 1e7 AND rint({value} * 1e6) / 1e6 = {value}"
+    plain = f"if({ordinary}, {value}, {value} * 0)"
+    whole = f"bigint({plain})"
+    millionths = f"bigint(rint(({plain} - {whole}) * 1e6))"
+    others = f"sum(cast(if({ordinary}, NULL, {value}) AS {EXACT}))"
+    return F.expr(
+        f"cast(cast(sum({whole}) + sum({millionths}) * 0.000001 AS {EXACT})"
+        f" + cast(zeroifnull({others}) AS {EXACT}) AS {EXACT})"
+    )
 
 
 def cents(value: str) -> Column:
@@ -61,12 +68,26 @@ def tidied(value: str, places: int) -> Column:
 def ratio(numerator: str, denominator: str, places: int, scale: int = 1) -> Column:
     """``scale * numerator / denominator`` rounded half away from zero. Null for a zero divisor.
 
-    Integer division to one digit more than is kept decides the rounding without error.
+    Integer division to one digit more than is kept decides the rounding without error. A result too
+    large for that has no places left to round as a double.
     """
     unit = 10 ** (places + 1)
-    dividend = f"cast({numerator} AS {EXACT}) * {scale * unit}"
     divisor = f"nullif(cast({denominator} AS {EXACT}), 0)"
-    return F.expr(f"round(({dividend}) div {divisor}, -1) / {unit}")
+    # Scaling takes up to seven of a decimal's 38 digits. A numerator from 1e14 gives up its last.
+    small, large = (
+        f"try_cast({numerator} AS decimal(31, {kept})) * {scale * unit} div {divisor}"
+        for kept in (17, 10)
+    )
+    estimate = f"try_divide({scale} * double({numerator}), double({denominator}))"
+    exact = f"round(coalesce({small}, {large}), -1) / {unit}"
+    return F.expr(f"if(abs({estimate}) < {1e18 / unit:e}, {exact}, {estimate})")
+
+
+def rounded_share(amount: str, fraction: str) -> Column:
+    """A two-place amount times a fraction, rounded to cents on the exact product."""
+    exact = f"try_cast({amount} AS decimal(17, 2)) * try_cast({fraction} AS decimal(20, 19))"
+    wide = f"try_cast({amount} AS decimal(17, 2)) * try_cast({fraction} AS decimal(20, 15))"
+    return F.coalesce(*(rounded(product, 2) for product in (exact, wide, f"{amount} * {fraction}")))
 
 
 def percent(part: str, whole: str, places: int | None = None) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimlens.functions.exact import EXACT, rounded
+from claimlens.functions.exact import rounded
 
 # Reason codes by root cause. Every other code falls under "Other".
 ROOT_CAUSES = {
@@ -128,7 +128,7 @@ def aggressiveness_multiplier() -> Column:
 def leakage_score(weights: Sequence[float] = LEAKAGE_WEIGHTS) -> Column:
     """One figure for how costly a retailer is, from its three rates. A missing rate counts as 0."""
     deducted, recovered, invalid = (
-        f"cast(zeroifnull({rate}) AS {EXACT})"
+        f"cast(zeroifnull({rate}) AS decimal(30, 2))"
         for rate in ("deduction_rate_pct", "recovery_rate_pct", "invalid_rate_pct")
     )
     terms = zip(weights, (deducted, f"(100 - {recovered})", invalid), strict=True)

@@ -4,7 +4,7 @@ import random
 import sys
 import unicodedata
 from datetime import date, datetime
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +38,27 @@ def test_sums_are_exact_in_any_partitioning(spark, partitions):
     assert tuple(totals) == (sum(raw), float(3 * sum(money)))
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_sums_keep_every_digit_of_long_and_large_values(spark, partitions):
+    chance = random.Random(2)
+    raw = [chance.choice([-1, 1]) * 10 ** chance.uniform(-1, 15) for _ in range(3_000)]
+    raw += [0.4999996, 0.49999999999999994, 1e-17, 1e19, 12.5]
+    df = frame(spark, "raw double", [{"raw": value} for value in raw]).repartition(partitions)
+    with localcontext(prec=50):
+        assert df.agg(exact.exact_sum("raw")).first()[0] == sum(Decimal(repr(x)) for x in raw)
+
+
+def test_ratios_of_long_and_large_values(evaluate):
+    pairs = [(0.4999996, 1), (0.49999999999999994, 1), (1e19, 1), (2.5e18, 1e18), (1, 1e-17)]
+    assert evaluate(exact.ratio("a", "b", 0), "a double, b double", *pairs) == [0, 0, 1e19, 3, 1e17]
+
+
+def test_shares_round_on_the_exact_product(evaluate):
+    pairs = [(1.0, 0.004999999999999999), (10.1, 0.05), (0.01, 12.5), (1e19, 0.5), (None, 0.5)]
+    shares = evaluate(exact.rounded_share("a", "b"), "a double, b double", *pairs)
+    assert shares == [0, 0.51, 0.13, 5e18, None]
+
+
 def test_sums_over_nothing(spark):
     df = frame(spark, "x double, keep boolean", [{"x": 1.0}, {"keep": True}])
     totals = df.agg(
