@@ -13,18 +13,25 @@ from claimlens.operators.stacking import stack
 from claimlens.sources.storage import checkpoint
 
 HASH_SLOTS = 1 << 15
-MAX_ITERATIONS = 40
 
 # The precision of the normal prior on each coefficient. It holds back rarely seen values.
 PRIOR_PRECISION = 5.0
 
 
-def fit(examples: DataFrame, features: Sequence[str], label: str, identity: str) -> PipelineModel:
+def fit(
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    identity: str,
+    tolerance: float = 1e-5,
+    max_iterations: int = 1_000,
+) -> PipelineModel:
     """Learn the chance that the flag ``label`` is true.
 
     Text and flag features are categories, and a null or unseen one has no effect. Examples with
     equal features become one weighted row, so the iterations do not grow with the data. They are
-    counted by ``identity``, because a resent row is no new evidence.
+    counted by ``identity``, because a resent row is no new evidence. The fit runs until the loss
+    settles within ``tolerance``, and fails if it does not get there.
     """
     cells = examples.groupBy(*features, F.col(label).cast("double").alias("label")).agg(
         F.count_distinct(identity).alias("weight")
@@ -37,10 +44,14 @@ def fit(examples: DataFrame, features: Sequence[str], label: str, identity: str)
         weightCol="weight",
         regParam=PRIOR_PRECISION / training.agg(F.sum("weight")).first()[0],
         standardization=False,
-        maxIter=MAX_ITERATIONS,
+        tol=tolerance,
+        maxIter=max_iterations,
     )
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASH_SLOTS)
-    return Pipeline(stages=[hasher, regression]).fit(training)
+    model = Pipeline(stages=[hasher, regression]).fit(training)
+    if model.stages[-1].summary.totalIterations >= max_iterations:
+        raise RuntimeError(f"The model of {label} did not converge in {max_iterations} iterations")
+    return model
 
 
 def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:

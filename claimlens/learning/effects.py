@@ -3,142 +3,135 @@
 A warehouse can look bad only because it serves an aggressive retailer. A ridge regression of each
 shipment's loss on all four factors at once takes that mix out.
 
-It is solved exactly, in one pass over the facts. Given all other effects, a product's effect is a
-shrunken mean of its own residuals, so the products drop out of the normal equations (a Schur
-complement) and may be any number. That leaves one equation per retailer, warehouse and carrier.
-Spark sums their matrix, and only that small matrix is collected.
+One pass over the facts counts how often any two members occur together. Those counts are the sparse
+matrix of the normal equations, which conjugate gradients solve. Matrix and vectors are tables, so
+there may be any number of members, and a step brings only a few sums per factor out of Spark.
 """
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import Column, DataFrame
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimlens.functions.exact import money_sum
 from claimlens.models.pairing import with_claim_totals
-from claimlens.operators.ordering import ascending, numbered
-from claimlens.sources.storage import checkpoint
-
-# The three factors that make up a shipment's route.
-ROUTE = ("retailer", "warehouse", "carrier")
+from claimlens.operators.joins import lookup
+from claimlens.operators.stacking import side_by_side
+from claimlens.sources.storage import materialize
 
-# Keeps the collected matrix under 128 MiB.
-MAX_ROUTE_MEMBERS = 4_000
+FACTORS = ("retailer", "warehouse", "carrier", "sku")
 
 
 def leakage_driver_effects(
-    shipments: DataFrame, claims: DataFrame, penalty: float = 10.0
+    shipments: DataFrame,
+    claims: DataFrame,
+    penalty: float = 10.0,
+    tolerance: float = 1e-11,
+    max_iterations: int = 1_000,
 ) -> DataFrame:
     """Mean loss per shipment for each member of each factor, raw and adjusted for the others.
 
     ``penalty`` weighs the squared effects against the squared errors. Null is a member of its own.
+    The fit runs until its residual has shrunk by ``tolerance``, and fails if it does not get there.
     """
     if penalty <= 0:
         raise ValueError("Without a positive penalty the effects are not unique")
-    margins = checkpoint(_margins(shipments, claims))
-    members = checkpoint(_route_members(margins))
-    size = members.count()
-    if size > MAX_ROUTE_MEMBERS:
-        raise ValueError(
-            f"Found {size} retailer, warehouse and carrier ids, more than {MAX_ROUTE_MEMBERS}"
+    pairs = materialize(_pairs(shipments, claims))
+    # Each shipment of a member is in one of its pairs with every other factor.
+    others = len(FACTORS) - 1
+    members = materialize(
+        pairs.groupBy("member").agg(
+            F.expr(f"sum(shipments) div {others} AS shipments"),
+            (money_sum("loss") / others).alias("loss"),
         )
-
-    groups = checkpoint(_count_vectors(margins, members, size))
-    solution = F.lit(_solve(groups, size, penalty))
-    residual = F.col("loss") - _dot(F.col("counts"), solution)
-    of_routes = members.select("member.*", "shipments", "loss", F.get(solution, "place"))
-    of_products = groups.where("of_product").select(
-        F.lit("sku"), "group.sku", "shipments", "loss", residual / (F.col("shipments") + penalty)
     )
-    return (
-        of_routes.union(of_products)
-        .toDF("factor", "member_id", "shipments", "loss", "effect")
-        .withColumn("raw_amount", F.col("loss") / F.col("shipments"))
-        .withColumn("adjusted_amount", solution[0] + F.col("effect"))
-        .drop("loss", "effect")
+    count, loss = members.where(_of(FACTORS[0])).selectExpr("sum(shipments)", "sum(loss)").first()
+    count, loss = count or 1, loss or 0.0
+    solved = _solve(pairs, members, count, loss / count, penalty, tolerance, max_iterations)
+    explained = solved.selectExpr("zeroifnull(sum(shipments * effect))").first()[0]
+    return solved.select(
+        "member.*",
+        "shipments",
+        F.expr("loss / shipments AS raw_amount"),
+        (F.col("effect") + (loss - explained) / count).alias("adjusted_amount"),
     )
 
 
-def _margins(shipments: DataFrame, claims: DataFrame) -> DataFrame:
-    """Shipments and loss per group and route member, where a group is a route or a product."""
-    factors = (*ROUTE, "sku")
+def _pairs(shipments: DataFrame, claims: DataFrame) -> DataFrame:
+    """Shipments and loss of each ``member`` with each ``other`` one that it occurs with."""
     losses = with_claim_totals(
         shipments, claims, money_sum("deduction_amount").alias("loss")
-    ).withColumnsRenamed({f"{factor}_id": factor for factor in factors})
+    ).withColumnsRenamed({f"{factor}_id": factor for factor in FACTORS})
 
     def member(factor: str) -> Column:
         named = F.struct(F.lit(factor).alias("factor"), F.col(factor).alias("member_id"))
         return F.when(F.grouping(factor) == 0, named)
 
-    route = F.when(~F.col("of_product"), F.struct(*ROUTE))
     return (
-        losses.groupingSets([ROUTE, *((factor, "sku") for factor in ROUTE)], *factors)
+        losses.groupingSets(list(combinations(FACTORS, 2)), *FACTORS)
         .agg(
-            (F.grouping("sku") == 0).alias("of_product"),
-            F.array_compact(F.array(*map(member, ROUTE))).alias("members"),
+            F.array_compact(F.array(*map(member, FACTORS))).alias("two"),
             F.count("*").alias("shipments"),
             money_sum("loss").alias("loss"),
         )
-        .withColumn("group", F.struct(route.alias("route"), "sku"))
-        .select("of_product", "group", F.explode("members").alias("member"), "shipments", "loss")
-    )
-
-
-def _route_members(margins: DataFrame) -> DataFrame:
-    """The retailers, warehouses and carriers, each with the ``place`` of its unknown."""
-    totals = (
-        margins.where("NOT of_product")
-        .groupBy("member")
-        .agg(F.sum("shipments").alias("shipments"), money_sum("loss").alias("loss"))
-    )
-    return numbered(totals, ascending("member"))
-
-
-def _count_vectors(margins: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    """Per group, ``counts``: all its shipments at place 0, then its shipments with each member."""
-    # The members of any one factor cover each of a group's shipments once.
-    one_factor = f"member.factor = '{ROUTE[0]}'"
-    groups = (
-        margins.join(members.select("member", "place"), "member")
-        .groupBy("of_product", "group")
-        .agg(
-            F.expr(f"sum(shipments) FILTER (WHERE {one_factor})").alias("shipments"),
-            money_sum("loss", where=one_factor).alias("loss"),
-            F.sort_array(F.collect_list(F.struct("place", "shipments"))).alias("entries"),
-        )
-    )
-
-    def with_zeros_before(entry: Column, index: Column) -> Column:
-        gap = entry["place"] - F.zeroifnull(F.get("entries.place", index - 1)) - 1
-        return F.concat(F.array_repeat(F.lit(0), gap), F.array(entry["shipments"]))
-
-    counts = F.concat(
-        F.array("shipments"),
-        F.flatten(F.transform("entries", with_zeros_before)),
-        F.array_repeat(F.lit(0), size - F.array_max("entries.place")),
+        .selectExpr("posexplode(two) AS (place, member)", "*")
+        .selectExpr("member", "two[1 - place] AS other", "shipments", "loss")
     )
-    return groups.withColumn("counts", counts).drop("entries")
 
 
-def _solve(groups: DataFrame, size: int, penalty: float) -> np.ndarray:
-    """The base, followed by the effect of each route member."""
-    if size == 0:
-        return np.zeros(1)
-    routes, products = groups.where("NOT of_product"), groups.where("of_product")
-    system = _gramian(routes, shrinkage=0) - _gramian(products, shrinkage=penalty)
-    ridge = np.diag([0] + [penalty] * size)
-    return np.linalg.solve(system[:-1, :-1] + ridge, system[:-1, -1])
-
-
-def _gramian(groups: DataFrame, shrinkage: float) -> np.ndarray:
-    """The sum over groups of v v' / (shipments + shrinkage), where v is the counts and the loss."""
-    scale = F.sqrt(F.col("shipments") + shrinkage)
-    vector = F.transform(F.concat("counts", F.array("loss")), lambda value: value / scale)
-    rows = MLUtils.convertVectorColumnsFromML(groups.select(array_to_vector(vector).alias("row")))
-    return RowMatrix(rows).computeGramianMatrix().toArray()
-
+def _solve(
+    pairs: DataFrame,
+    members: DataFrame,
+    count: int,
+    mean: float,
+    penalty: float,
+    tolerance: float,
+    max_iterations: int,
+) -> DataFrame:
+    """The members with their ``effect``, by conjugate gradients scaled by the matrix's diagonal.
 
-def _dot(left: Column, right: Column) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    The base is eliminated by centring. Each factor's effects are known to add up to 0, so only
+    directions that keep them so are searched, which spares the slowest part of the convergence.
+    """
+    shipments, residual, direction = map(F.col, ("shipments", "residual", "direction"))
+    diagonal = shipments + penalty
+    start = {"effect": F.lit(0.0), "direction": F.lit(0.0)}
+    state = members.withColumns({**start, "residual": F.col("loss") - shipments * mean})
+    offset = F.sum(residual / diagonal) / F.sum(1 / diagonal)
+    size = F.sum(residual * residual / diagonal) - offset * F.sum(residual / diagonal)
+    product = diagonal * direction + F.col("neighbours")
+    sizes = []
+    for _ in range(max_iterations):
+        factors = state.groupBy("member.factor").agg(offset, size).collect()
+        sizes.append(sum(row[2] for row in factors))
+        if sizes[-1] <= tolerance**2 * max(sizes[0], mean**2):
+            return state
+
+        offsets = F.coalesce(*(F.when(_of(factor), value) for factor, value, _ in factors))
+        kept = sizes[-1] / sizes[-2] if len(sizes) > 1 else 0.0
+        state = state.withColumn("residual", residual - offsets)
+        state = state.withColumn("direction", residual / diagonal + direction * kept)
+        sums = Observation()
+        wanted = {"along": direction * product, "shift": direction * shipments}
+        observed = (F.sum(value).alias(name) for name, value in wanted.items())
+        state = materialize(_with_neighbours(state, pairs).observe(sums, *observed))
+        along, shift = sums.get["along"], sums.get["shift"]
+        step = sizes[-1] / (along - shift**2 / count)
+        state = state.withColumns(
+            {
+                "effect": F.col("effect") + direction * step,
+                "residual": residual - (product - shipments * (shift / count)) * step,
+            }
+        ).drop("neighbours")
+    raise RuntimeError(f"The effects did not converge in {max_iterations} iterations")
+
+
+def _with_neighbours(state: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add each member's sum of the other members' directions, weighted by shared shipments."""
+    directed = lookup(pairs, state.withColumnRenamed("member", "other"), "other", "direction")
+    shares = directed.selectExpr("member", "shipments * direction AS neighbours")
+    return side_by_side([state, shares], ["member"])
+
+
+def _of(factor: str) -> Column:
+    return F.col("member.factor") == factor

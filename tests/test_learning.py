@@ -8,7 +8,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.learning import effects, forecast, outliers, predictions, queries, segments
+from claimlens.learning import (
+    classifier,
+    effects,
+    forecast,
+    outliers,
+    predictions,
+    queries,
+    segments,
+)
 from claimlens.models.dataset import Dataset
 from claimlens.sources import schemas
 from tests.support import frame, rows_of, stated_rows, values
@@ -109,7 +117,7 @@ def test_effects_equal_a_direct_ridge_solution(spark, odd_dir, either_size):
     for claim in stated_rows(odd_dir, "staged_claims"):
         losses[claim["shipment_id"]] += float(claim["deduction_amount"])
     shipments = stated_rows(odd_dir, "staged_shipments")
-    factors = (*effects.ROUTE, "sku")
+    factors = effects.FACTORS
     members = list({(factor, row[f"{factor}_id"]) for row in shipments for factor in factors})
     design = np.array(
         [[1] + [row[f"{factor}_id"] == value for factor, value in members] for row in shipments],
@@ -127,10 +135,34 @@ def test_effects_equal_a_direct_ridge_solution(spark, odd_dir, either_size):
         assert found[member] == pytest.approx(expected, rel=1e-8, abs=1e-6)
 
 
-def test_effects_refuse_a_system_too_large_to_collect(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(effects, "MAX_ROUTE_MEMBERS", 20)
-    with pytest.raises(ValueError, match="more than 20"):
-        queries.leakage_driver_effects(spark, odd_dir)
+def test_effects_of_thousands_of_ids_satisfy_the_ridge_equations(spark):
+    sizes = {"retailer": 4_000, "warehouse": 1_500, "carrier": 3, "sku": 700}
+    ids = [f"string(pmod(xxhash64(id, {n}), {n})) AS {factor}_id" for factor, n in sizes.items()]
+    shipments = spark.range(20_000).selectExpr("string(id) AS shipment_id", *ids)
+    amount = "double(int(retailer_id) % 90 + 20 * int(carrier_id) + int(shipment_id) % 7)"
+    claims = shipments.withColumn("deduction_amount", F.expr(amount))
+    solved = effects.leakage_driver_effects(shipments, claims)
+    adjusted = {row[:2]: row[-1] for row in solved.collect()}
+    assert len(adjusted) > 6_000
+
+    base, *others = (fmean(v for (f, _), v in adjusted.items() if f == name) for name in sizes)
+    assert others == pytest.approx([base] * 3, abs=1e-9)
+    residuals = defaultdict(float)
+    for row in rows_of(claims):
+        members = [(factor, row[f"{factor}_id"]) for factor in sizes]
+        fitted = base + sum(adjusted[member] - base for member in members)
+        for member in members:
+            residuals[member] += row["deduction_amount"] - fitted
+    assert residuals == pytest.approx({m: 10 * (v - base) for m, v in adjusted.items()}, abs=1e-5)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, odd_dir):
+    data = Dataset(spark, odd_dir)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        effects.leakage_driver_effects(data.shipments, data.claims, max_iterations=1)
+    judged = data.claims.dropna(subset="is_valid")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        classifier.fit(judged, ["reason_code"], "is_valid", "deduction_id", max_iterations=2)
 
 
 def quarterly(spark, **series):
