@@ -1,9 +1,17 @@
 """Headered CSV that keeps padding, commas, quotes, backslashes and line breaks as they are."""
 
+import csv
+from collections import defaultdict
+from functools import partial
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from claimlens.functions.text import plain_numbers
+from claimlens.operators.stacking import stack
+from claimlens.session import run_together
+from claimlens.sources import schemas, storage
 
 DIALECT = {
     "header": True,
@@ -20,24 +28,70 @@ READ_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": TIME_FORMAT,
     "timestampNTZFormat": TIME_FORMAT,
-    "multiLine": True,
     "mode": "FAILFAST",
-    # Compare each file's header with the schema.
-    "enforceSchema": False,
 }
 
+# Spark reads an empty field as this text, and this text as null. A quoted "" then stays empty.
+_NULL_STAND_IN = "\uffff\0null\0\uffff"
+
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV file or a folder of them, failing on a wrong header or a malformed value.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    multiline: bool = True,
+    keep_empty_text: bool = False,
+) -> DataFrame:
+    """Read a CSV file or all under a folder, failing on a missing column or a malformed value.
 
-    Without a schema the types are inferred, at the price of one more pass. Values may hold line
-    breaks, so each file is read by one task. ``large_csv`` reads files too large for that.
+    Each file's own header binds its columns to the schema: by name, in any order and case, and
+    without the extra ones. Without a schema the files must share a header, and the types are
+    inferred at the price of one more pass.
+
+    A file whose values may hold line breaks is read by one task, and its own kind of line end is
+    read as a line feed in them. Declare ``multiline=False`` if none do, and files are split between
+    tasks. An empty field is null. So is a quoted one, as some tools quote every field, unless
+    ``keep_empty_text`` says that it means the empty text.
     """
-    reader = spark.read.options(**READ_OPTIONS)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    options = {**READ_OPTIONS, "multiLine": multiline, "recursiveFileLookup": True}
+    if keep_empty_text:
+        options["nullValue"] = _NULL_STAND_IN
+    if schema is None:
+        return spark.read.options(**options).csv(path, inferSchema=True, enforceSchema=False)
+
+    layouts = _files_by_header(spark, path)
+    parts = [
+        spark.read.options(**options)
+        .schema(_bound(schema, header, files[0]))
+        .csv(path if len(layouts) == 1 else [storage.literal_pattern(file) for file in files])
+        for header, files in layouts.items()
+    ]
+    conformed = [schemas.conform(part, schema) for part in parts]
+    return stack(conformed) if conformed else schemas.empty_table(spark, schema)
 
 
 def csv_writer(df: DataFrame) -> DataFrameWriter:
-    """A writer for the dialect of :func:`read_csv`. Null becomes an empty field."""
+    """A writer for the dialect of :func:`read_csv`. Null is an empty field, empty text ``""``."""
     exact_times = "yyyy-MM-dd HH:mm:ss.SSSSSS"
     return plain_numbers(df).write.format("csv").options(**DIALECT, timestampNTZFormat=exact_times)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files that Spark lists, by their header in lower case. Only that line is read of each."""
+    files = sorted(map(unquote, spark.read.text(path, recursiveFileLookup=True).inputFiles()))
+    layouts = defaultdict(list)
+    for file, line in zip(files, run_together(spark, partial(storage.first_line, spark), files)):
+        if line is not None:
+            layouts[tuple(name.strip().lower() for name in next(csv.reader([line])))].append(file)
+    return layouts
+
+
+def _bound(schema: StructType, header: tuple[str, ...], file: str) -> StructType:
+    """The schema's fields in the order of a header, with text for the columns that it lacks."""
+    fields = {field.name.lower(): field for field in schema}
+    unbound = [field.name for name, field in fields.items() if header.count(name) != 1]
+    if unbound:
+        raise ValueError(f"The header of {file} lacks or repeats: {', '.join(unbound)}")
+    return StructType(
+        [fields.get(name, StructField(f"_extra{n}", schemas.TEXT)) for n, name in enumerate(header)]
+    )

@@ -25,17 +25,15 @@ WIDENINGS = (("bigint", "double"), ("date", "timestamp"))
 _FILES_TO_NAME = 10
 
 
-def read_lines(
-    spark: SparkSession, paths: str | Sequence[str], line_end: str | None = None
-) -> DataFrame:
-    """Read text files or folders of them into a lines table. By default any line end counts.
+def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Read text files or folders of them into a lines table. Any line end counts.
 
     Spark reads a large file in blocks. A line's number is its place in its block plus the length
     of the blocks before it.
     """
     block = ["file_name", "block_start"]
     lines = materialize(
-        spark.read.text(paths, lineSep=line_end).select(
+        spark.read.text(paths).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("position"),

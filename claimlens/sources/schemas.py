@@ -99,6 +99,7 @@ PRODUCTS = schema_of(
 )
 CARRIERS = schema_of(carrier_id=TEXT, carrier_name=TEXT, on_time_rate=DOUBLE, tier=TEXT)
 REASON_CODES = schema_of(code=TEXT, description=TEXT, typically_valid=DOUBLE)
+DISPUTE_TERMS = schema_of(retailer_id=TEXT, dispute_window_days=INT)
 
 TABLES = {
     "fact_shipments": SHIPMENTS,
@@ -112,6 +113,7 @@ TABLES = {
     "dim_products": PRODUCTS,
     "dim_carriers": CARRIERS,
     "dim_reason_codes": REASON_CODES,
+    "dim_dispute_terms": DISPUTE_TERMS,
 }
 
 

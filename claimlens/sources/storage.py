@@ -16,7 +16,7 @@ ROWS_PER_WORK_FILE = 500_000
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,10 +26,37 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a plain or compressed UTF-8 file that is not blank, if there is one."""
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    location = getattr(jvm, "org.apache.hadoop.fs.Path")(path)
+    streams = getattr(jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+    stream = streams.createInputStream(settings, location)
+    lines = getattr(jvm, "java.util.Scanner")(stream, "UTF-8")
+    try:
+        while lines.hasNextLine():
+            if (line := lines.nextLine().removeprefix("\ufeff")).strip():
+                return line
+        if lines.ioException():
+            raise OSError(f"Cannot read {path}: {lines.ioException().getMessage()}")
+        return None
+    finally:
+        lines.close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which there must be nothing yet."""
+    file_system, location = hadoop_path(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(target)
+    if not file_system.rename(hadoop_path(spark, source)[1], location):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it is there."""
     file_system, location = hadoop_path(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    file_system.createNewFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -40,6 +67,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    file_system, location = hadoop_path(spark, pattern)
+    return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or [])
+
+
 def literal_pattern(path: str) -> str:
     """Spark's readers take paths as glob patterns. This is the one that matches only ``path``."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

@@ -3,19 +3,26 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.session import run_together
-from claimlens.sources import csv_files, large_csv, schemas, storage
+from claimlens.sources import csv_files, schemas, storage
+from claimlens.sources.versions import replace_folder
 
 FORMATS = ("parquet", "csv")
 
 
 class Tables:
-    """A folder with one ``<table>.parquet`` or ``<table>.csv`` per table, as a file or a folder."""
+    """A folder with one ``<table>.parquet`` or ``<table>.csv`` per table, as a file or a folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``multiline=False`` no CSV value may hold a line break, and large files are read in
+    parallel.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, multiline: bool = True):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.multiline = multiline
 
     def format_of(self, name: str) -> str | None:
         """``parquet`` or ``csv``, or None if the table is absent."""
@@ -38,25 +45,35 @@ class Tables:
         if file_format == "parquet":
             # Imposing the schema on the reader would fill a missing column with nulls, silently.
             return schemas.conform(self.spark.read.parquet(path), schema)
-        if large_csv.has_large_file(self.spark, path):
-            return large_csv.read_large_csv(self.spark, path, schema)
-        return csv_files.read_csv(self.spark, path, schema)
+        return csv_files.read_csv(self.spark, path, schema, self.multiline)
+
+    def fingerprint(self, names: Iterable[str]) -> str:
+        """A digest of the path, size and time of these tables' files, none of which is opened."""
+        paths = [f"{self.folder}/{name}.{found}" for name, found in self.require(names).items()]
+        files = self.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return files.agg(F.hex(F.zeroifnull(digest))).first()[0]
 
     def stream(self, name: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
-        """A table as a stream: the files it has now, then every file added to it."""
+        """A table as a stream: the files it has now, then every file added to it.
+
+        Streamed CSV files must have the declared columns in order, and fail if they do not.
+        """
         file_format = self.require([name])[name]
         reader = self.spark.readStream.format(file_format).schema(schemas.TABLES[name])
         if file_format == "csv":
-            reader = reader.options(**csv_files.READ_OPTIONS)
+            reader = reader.options(
+                **csv_files.READ_OPTIONS, multiLine=self.multiline, enforceSchema=False
+            )
         # Spark streams only folders and patterns. This pattern also matches a single file.
         pattern = f"{storage.literal_pattern(self.folder)}/{{{name}.{file_format}}}"
         return reader.option("maxBytesPerTrigger", max_batch_bytes).load(pattern)
 
     def export_csv(self, names: Iterable[str], folder: str) -> "Tables":
-        """Copy tables into another data folder as CSV. Fails if one is there already."""
+        """Copy tables into another data folder as CSV, in place of any earlier copy."""
 
         def export(name: str) -> None:
-            csv_files.csv_writer(self.read(name)).save(f"{folder}/{name}.csv")
+            replace_folder(self.spark, csv_files.csv_writer(self.read(name)), folder, f"{name}.csv")
 
         run_together(self.spark, export, names)
         return Tables(self.spark, folder)

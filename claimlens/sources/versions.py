@@ -21,6 +21,21 @@ def version_number(path: str) -> int:
     return int(path.rpartition("=")[2])
 
 
+def replace_folder(spark: SparkSession, writer: DataFrameWriter, parent: str, name: str) -> str:
+    """Make ``<parent>/<name>`` hold just what a writer writes, for readers of that fixed path.
+
+    The files are written under ``<parent>/_history/<name>`` and moved into place once complete.
+    Those that they replace are kept there, and are never removed.
+    """
+    path = f"{parent.rstrip('/')}/{name}"
+    version = VersionedFolder(spark, f"{parent.rstrip('/')}/_history/{name}").next_path()
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(f"{version}/new")
+    if storage.exists(spark, path):
+        storage.move(spark, path, f"{version}/replaced")
+    storage.move(spark, f"{version}/new", path)
+    return path
+
+
 class VersionedFolder:
     """A folder of ``version=00000001``, ``version=00000002``, ... with one writer at a time."""
 
@@ -37,11 +52,15 @@ class VersionedFolder:
         """The path of the newest completely written version, if there is one."""
         return next(filter(self._is_finished, reversed(self._started())), None)
 
-    def save(self, writer: DataFrameWriter) -> str:
-        """Run a configured writer into the next version and return its path."""
+    def next_path(self) -> str:
+        """The path of the first version that nothing has been written to."""
         started = self._started()
         number = version_number(started[-1]) + 1 if started else 1
-        path = f"{self.path}/version={number:08d}"
+        return f"{self.path}/version={number:08d}"
+
+    def save(self, writer: DataFrameWriter) -> str:
+        """Run a configured writer into the next version and return its path."""
+        path = self.next_path()
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("errorifexists").save(path)
         self._written.append(path)
@@ -59,9 +78,9 @@ class VersionedFolder:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(path)
 
-    def read_all(self, schema: StructType) -> DataFrame:
-        """The Parquet rows of all finished versions, for a folder that is used as a log."""
-        paths = self.finished()
+    def read_all(self, schema: StructType, paths: Sequence[str] | None = None) -> DataFrame:
+        """The Parquet rows of all finished versions, or of these, for a folder used as a log."""
+        paths = self.finished() if paths is None else paths
         if not paths:
             return schemas.empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
