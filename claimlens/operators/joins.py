@@ -3,12 +3,13 @@
 Placeholder ids, null ids and resent rows can put a large part of a fact table under one key.
 Adaptive execution splits such a partition only in some plans: not on the right of a left join, and
 not when the other side comes straight from an aggregation. The joins here look for hot keys in a
-sample and salt those keys alone. The sample decides where rows go, never which rows come out.
+sample and salt those keys alone. A key is hot if either side has many rows of it, or if its rows on
+the two sides multiply to many pairs. The sample decides where rows go, never which rows come out.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.operators.sizing import (
@@ -17,20 +18,21 @@ from claimlens.operators.sizing import (
     reads_files_in_order,
     will_be_broadcast,
 )
-from claimlens.sources.storage import checkpoint
+from claimlens.sources.storage import checkpoint, materialize
 
 HOT_KEY_SETTING = "spark.claimlens.hotKeyRows"
 HOT_KEY_ROWS = 100_000
 
-# A key outside the largest 1,000 has under a thousandth of the rows and is joined unsalted.
-MAX_HOT_KEYS = 1_000
+# A joined row is only passed on, so a task can make more of them than it should sort.
+_PAIRS_PER_ROW = 10
 
-# Expected number of sampled rows of a key that is only just hot.
-_SAMPLED_ROWS = 50
+# Expected number of sampled rows of a key that is only just hot, on its larger side.
+_SAMPLED_ROWS = 20
 
 # A column of whole numbers that tell the rows of a hot key apart. A row must get the same number
 # when lost work is redone, or it could be joined twice or not at all.
-SPREAD = "_spread"
+_SPREAD = "_spread"
+_SALTS = ("_left_salt", "_right_salt")
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
@@ -65,86 +67,95 @@ def join_facts(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join two tables in either of which keys may be hot. ``how`` is ``left`` or ``inner``."""
-    if will_be_broadcast(right) or all(is_small(side.select(*keys)) for side in (left, right)):
-        return left.join(right, list(keys), how)
+    # Even small tables are probed, since a few thousand rows a side can make millions of pairs.
     return _join(left, right, keys, how, hot_keys(keys, left, right))
 
 
 def hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> DataFrame:
-    """The keys that are too large for one task, and in how many ways to split each side."""
+    """All keys that are too large for one task, and in how many ways to split each side."""
     settings = left.sparkSession.conf
     task_rows = int(settings.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    max_ways = 4 * int(settings.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, _SAMPLED_ROWS / task_rows)
+    task_pairs = _PAIRS_PER_ROW * task_rows
+    max_tasks = 4 * _shuffle_partitions(left)
+    least_hot = task_rows if right is None else min(task_rows, task_pairs**0.5)
+    fraction = min(1.0, _SAMPLED_ROWS / least_hot)
 
-    sides = left.select(*keys, F.lit("left").alias("_side"))
+    sides = left.select(*keys, F.lit(True).alias("_is_left"))
     if right is not None:
-        sides = sides.union(right.select(*keys, F.lit("right")).dropna())
-    tasks = {
-        side: f"ceil(count_if(_side = '{side}') / {fraction * task_rows})"
-        for side in ("left", "right")
-    }
+        sides = sides.union(right.select(*keys, F.lit(False)).dropna())
+    # A side that the sample misses may still have the rows that lie between two sampled ones.
+    left_rows, right_rows = (
+        f"(count_if({side}) + {1 - fraction}d) / {fraction}d"
+        for side in ("_is_left", "NOT _is_left")
+    )
+    if right is None:
+        right_rows = "1"
+    # Of all grids with enough cells for the pairs, that with square cells copies the fewest rows.
+    cells = f"least(_left * _right / {task_pairs}, {max_tasks})"
+    columns = f"least({cells}, sqrt(try_divide({cells} * _right, _left)))"
+
+    def ways(rows: str, for_pairs: str) -> Column:
+        for_rows = f"least({rows} / {task_rows}, {max_tasks})"
+        return F.expr(f"int(ceil(greatest(1, {for_rows}, {for_pairs})))")
+
     return (
         sides.sample(fraction, seed=0)
         .groupBy(*keys)
-        .agg(
-            F.count("*").alias("_sampled"),
-            *(
-                F.expr(f"int(greatest(1, least({needed}, {max_ways}))) AS _{side}_ways")
-                for side, needed in tasks.items()
-            ),
-        )
+        .agg(F.expr(left_rows).alias("_left"), F.expr(right_rows).alias("_right"))
+        .withColumn("_right_ways", ways("_right", columns))
+        .withColumn("_left_ways", ways("_left", f"{cells} / _right_ways"))
         .where("_left_ways > 1 OR _right_ways > 1")
-        .orderBy(F.desc("_sampled"))
-        .limit(MAX_HOT_KEYS)
         .select(F.struct(*keys).alias("_hot_key"), "_left_ways", "_right_ways")
     )
 
 
-def salted_join(
+def _join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: DataFrame
 ) -> DataFrame:
-    """Join tables or streams, laying each key from :func:`hot_keys` out on a grid of tasks.
+    """Join, laying each key from :func:`hot_keys` out on a grid of tasks.
 
-    By its :data:`SPREAD`, a left row goes to one row of the grid and a right row to one column, so
-    every pair meets in exactly one cell. All other keys have a grid of one cell.
+    By its spread, a left row goes to one row of the grid and a right row to one column, so every
+    pair meets in exactly one cell. All other keys have a grid of one cell.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Only inner and left joins can be salted, not {how!r}")
+    hot = checkpoint(hot)
+    if hot.isEmpty():
+        return left.join(right, list(keys), how)
+    hot = materialize(hot)
+    hot = F.broadcast(hot) if is_small_dimension(hot) else hot
+
     right = right.dropna(subset=list(keys)).withColumn("_matched", F.lit(True))
-    joined = _salt(left, keys, hot, own="left", other="right").join(
-        _salt(right, keys, hot, own="right", other="left").drop("_left_ways", "_right_ways"),
-        [*keys, "_left_salt", "_right_salt"],
-        how,
-    )
+    left = _salt(left, keys, hot, own="left", other="right")
+    right = _salt(right, keys, hot, own="right", other="left").drop("_left_ways", "_right_ways")
     # A key that is hot on the right has a match somewhere, so its empty cells are not misses.
-    return joined.where("_matched OR _right_ways = 1").drop(
-        "_matched", "_left_ways", "_right_ways", "_left_salt", "_right_salt"
+    return (
+        left.join(right, [*keys, *_SALTS], how)
+        .where("_matched OR _right_ways = 1")
+        .drop("_matched", "_left_ways", "_right_ways", *_SALTS)
     )
 
 
-def _join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: DataFrame
-) -> DataFrame:
-    hot = checkpoint(hot)
-    if hot.isEmpty():
-        return left.join(right, list(keys), how)
-    return salted_join(_with_spread(left), _with_spread(right), keys, how, hot)
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _with_spread(df: DataFrame) -> DataFrame:
     # A hash of the row would not separate exact copies, but their position does. After a shuffle,
     # a task that runs again may see its rows in another order, and only its number can be used.
     if reads_files_in_order(df):
-        return df.withColumn(SPREAD, F.xxhash64(F.monotonically_increasing_id()))
-    return df.withColumn(SPREAD, F.spark_partition_id())
+        return df.withColumn(_SPREAD, F.xxhash64(F.monotonically_increasing_id()))
+    return df.withColumn(_SPREAD, F.spark_partition_id())
 
 
 def _salt(df: DataFrame, keys: Sequence[str], hot: DataFrame, own: str, other: str) -> DataFrame:
     return (
-        df.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
+        _with_spread(df)
+        .join(hot, F.struct(*keys) == F.col("_hot_key"), "left")
         .fillna(1, ["_left_ways", "_right_ways"])
-        .withColumn(f"_{own}_salt", F.expr(f"int(pmod({SPREAD}, _{own}_ways))"))
+        .withColumn(f"_{own}_salt", F.expr(f"int(pmod({_SPREAD}, _{own}_ways))"))
         .withColumn(f"_{other}_salt", F.expr(f"explode(sequence(0, _{other}_ways - 1))"))
-        .drop("_hot_key", SPREAD)
+        .drop("_hot_key", _SPREAD)
+        # Left to itself, Spark joins a side of few rows in one task, whatever they multiply to.
+        .repartition(_shuffle_partitions(df), *keys, *_SALTS)
     )

@@ -5,57 +5,79 @@ from pyspark.sql import functions as F
 
 from claimlens.functions import rules
 from claimlens.models.staging import stage_deductions, stage_shipments
-from claimlens.operators.joins import SPREAD, hot_keys, salted_join
+from claimlens.operators.joins import join_facts
+from claimlens.operators.lookups import indexed_writer, narrowed
+from claimlens.operators.stacking import stack
+from claimlens.sources.schemas import empty_table
 from claimlens.sources.tables import Tables
-from claimlens.sources.versions import VersionedFolder
-from claimlens.streaming.sinks import LiveTable, append_rows
+from claimlens.streaming.sinks import BatchLog, LiveTable, start
 
 # A claim belongs to a delivery if it is dated at most this many days after the appointment.
 CLAIM_WINDOW_DAYS = 45
 
-KEY = ["shipment_id"]
+KEY = "shipment_id"
+CLAIM = (KEY, "deduction_id", "deduction_date", "reason_code", "deduction_amount", "is_valid")
+DELIVERY = (KEY, "appointment_day", "on_time", "minutes_late", "dock_delay_hours")
 
 
 def claim_evidence(tables: Tables, folder: str, interval: str | None = None) -> LiveTable:
     """Append each OTIF claim with its delivery record, and whether the retailer's dock caused it.
 
-    Either side may arrive first and any time later, so both stay in the state, cut down to the
-    columns shown. Shipment ids that are hot when the job first starts are spread over several
-    state partitions. That choice is stored, as the state's layout must not change on a restart.
+    Either side may arrive first and any time later, so both are kept, cut down to the columns
+    shown. They are kept as a table and not as the stream's state, which would pin each id to one
+    task for good. Every batch joins its new rows to that table, and spreads the ids that are hot by
+    then.
     """
-    layout = VersionedFolder(tables.spark, f"{folder}/hot_keys")
-    if layout.latest() is None:
-        claims_so_far = _otif_claims(tables.read("fact_deductions"))
-        layout.write(hot_keys(KEY, claims_so_far, _deliveries(tables.read("fact_shipments"))))
-
-    claims = _with_spread(_otif_claims(tables.stream("fact_deductions")))
-    deliveries = _with_spread(_deliveries(tables.stream("fact_shipments")))
-    matches = (
-        salted_join(claims, deliveries, KEY, "inner", layout.read())
-        .select(
-            "deduction_id",
-            "shipment_id",
-            "reason_code",
-            "deduction_amount",
-            F.datediff("deduction_date", "appointment_day").alias("days_after"),
-            "on_time",
-            "minutes_late",
-            "dock_delay_hours",
-            rules.retailer_caused().alias("retailer_caused"),
-        )
-        .where(F.col("days_after").between(0, CLAIM_WINDOW_DAYS))
+    claims = _otif_claims(tables.stream("fact_deductions"))
+    arriving = stack([claims, _deliveries(tables.stream("fact_shipments"))])
+    nothing = empty_table(tables.spark, arriving.schema)
+    shown = _evidence(_side(nothing, "claim").join(_side(nothing, "delivery"), KEY)).schema
+
+    def match(batch: DataFrame, number: int) -> None:
+        arrivals = BatchLog(tables.spark, f"{folder}/arrivals", arriving.schema)
+        arrivals.save(number, lambda: indexed_writer(batch, KEY, "side"))
+        new, earlier = arrivals.read(range(number, number + 1)), arrivals.read(range(number))
+        matches.save(number, lambda: _evidence(_new_pairs(new, earlier)).write.format("parquet"))
+
+    matches = BatchLog(tables.spark, f"{folder}/table", shown)
+    query = start(tables.spark, arriving.writeStream.foreachBatch(match), folder, interval)
+    return LiveTable(query, matches.read)
+
+
+def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each pair of a claim and a delivery of which at least one is new, once."""
+    earlier = narrowed(earlier, new, KEY)
+    sides = [(new, stack([new, earlier])), (earlier, new)]
+    return stack(
+        join_facts(_side(claims, "claim"), _side(deliveries, "delivery"), [KEY], "inner")
+        for claims, deliveries in sides
     )
-    return append_rows(matches, folder, interval, growing_state=True)
+
+
+def _side(arrivals: DataFrame, side: str) -> DataFrame:
+    return arrivals.where(F.col("side") == side).select(*(CLAIM if side == "claim" else DELIVERY))
+
+
+def _evidence(pairs: DataFrame) -> DataFrame:
+    return pairs.select(
+        "deduction_id",
+        "shipment_id",
+        "reason_code",
+        "deduction_amount",
+        F.datediff("deduction_date", "appointment_day").alias("days_after"),
+        "on_time",
+        "minutes_late",
+        "dock_delay_hours",
+        rules.retailer_caused().alias("retailer_caused"),
+    ).where(F.col("days_after").between(0, CLAIM_WINDOW_DAYS))
 
 
 def _otif_claims(raw: DataFrame) -> DataFrame:
     return (
         stage_deductions(raw)
         .where(rules.has_reason(rules.OTIF_REASONS))
-        .dropna(subset=[*KEY, "deduction_date"])
-        .select(
-            *KEY, "deduction_id", "deduction_date", "reason_code", "deduction_amount", "is_valid"
-        )
+        .dropna(subset=[KEY, "deduction_date"])
+        .select(*CLAIM, F.lit("claim").alias("side"))
     )
 
 
@@ -64,12 +86,5 @@ def _deliveries(raw: DataFrame) -> DataFrame:
         stage_shipments(raw)
         .dropna(subset="appointment_dt")
         .withColumn("appointment_day", F.expr("date(appointment_dt)"))
-        .select(*KEY, "appointment_day", "on_time", "minutes_late", "dock_delay_hours")
+        .select(*DELIVERY, F.lit("delivery").alias("side"))
     )
-
-
-def _with_spread(rows: DataFrame) -> DataFrame:
-    # Where a row stands in its file separates copies, and is the same in a replayed batch.
-    known = rows.select("_metadata.*").columns
-    origin = [f"_metadata.{name}" for name in ("file_name", "row_index") if name in known]
-    return rows.withColumn(SPREAD, F.xxhash64(*rows.columns, *origin))

@@ -9,10 +9,12 @@ from collections.abc import Callable, Mapping
 from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from claimlens.session import changed_settings
+from claimlens.sources import storage
 from claimlens.sources.schemas import empty_table
 from claimlens.sources.versions import VersionedFolder
 
@@ -47,6 +49,32 @@ class LiveTable(NamedTuple):
         return self.read()
 
 
+class BatchLog:
+    """A Parquet table to which each batch of a stream adds its rows once, however often it runs."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+
+    def save(self, number: int, writer: Callable[[], DataFrameWriter]) -> None:
+        """Make and run a batch's writer, unless an earlier attempt at the batch has finished."""
+        attempts = VersionedFolder(self.spark, f"{self.path}/batch={number}")
+        if attempts.latest() is None:
+            attempts.save(writer())
+
+    def read(self, numbers: range | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those with these numbers."""
+        pattern = f"{storage.literal_pattern(self.path)}/batch=*/version=*/_SUCCESS"
+        paths = [marker.rpartition("/")[0] for marker in storage.matching(self.spark, pattern)]
+        if numbers is not None:
+            paths = [path for path in paths if int(path.split("/")[-2].split("=")[1]) in numbers]
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*paths).selectExpr(*self.schema.names)
+
+
 def start(
     spark: SparkSession,
     writer: DataStreamWriter,

@@ -87,12 +87,28 @@ def test_attach_spreads_null_keys(spark, as_if_large):
     assert largest_share(joins.attach(rows, summary, ["key"])) < 0.4
 
 
-def test_hot_keys_beyond_the_list_are_still_joined(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
-    left, _ = keyed(spark, {"a": 50, "b": 40, "c": 30}, "x")
-    right, _ = keyed(spark, {"a": 1, "b": 20, "c": 3}, "y")
-    assert joins.hot_keys(["key"], left, right).count() == 1
-    assert joins.join_facts(left, right, ["key"]).count() == 50 + 800 + 90
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "1"])
+def test_any_number_of_hot_keys_is_split(spark, as_if_large, broadcast_bytes):
+    left = spark.range(1_500 * 12).selectExpr("id % 1500 AS key")
+    right = spark.range(1_500 * 2).selectExpr("id % 1500 AS key")
+    assert joins.hot_keys(["key"], left, right).count() == 1_500
+    with changed_settings(spark, {sizing.DIMENSION_SETTING: broadcast_bytes}):
+        assert joins.join_facts(left, right, ["key"]).count() == 1_500 * 24
+
+
+@pytest.mark.parametrize(
+    ("left_rows", "right_rows"), [(5_000, 5_000), (200, 90_000), (90_000, 200)]
+)
+def test_modest_sides_with_many_pairs_are_spread_by_default(spark, tmp_path, left_rows, right_rows):
+    def side(name, count):
+        copies = spark.range(count, numPartitions=1).selectExpr("'S' AS key")
+        copies.write.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    joined = joins.join_facts(side("left", left_rows), side("right", right_rows), ["key"])
+    sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == left_rows * right_rows
+    assert max(sizes) < 0.4 * sum(sizes)
 
 
 @pytest.mark.parametrize(("limit", "join"), [("1000000", "BroadcastHash"), ("1", "SortMerge")])

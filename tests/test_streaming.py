@@ -1,7 +1,8 @@
 """Streams that get their rows in several deliveries and are restarted in between."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimlens import catalog
@@ -48,6 +49,23 @@ def test_restarts_and_a_replayed_batch_change_nothing(spark, odd_dir, inbox, job
     assert_same_rows(result, stated_rows(odd_dir, name))
 
 
+def test_an_id_that_turns_hot_later_is_spread_and_still_matches_late_rows(spark, inbox, job_dir):
+    claim = {"deduction_id": "D", "shipment_id": "S", "reason_code": "OTIF-LATE"}
+    claim |= {"deduction_date": date(2024, 1, 9), "deduction_amount": 1.0}
+    shipment = {"shipment_id": "S", "appointment_dt": datetime(2024, 1, 1)}
+
+    def deliver(claims: int, shipments: int) -> int:
+        add_file(inbox, "fact_deductions", [claim] * claims)
+        add_file(inbox, "fact_shipments", [shipment] * shipments)
+        return queries.stream_claim_evidence(spark, str(inbox), str(job_dir)).count()
+
+    assert deliver(0, 0) == 0
+    assert deliver(3_000, 1) == 3_000
+    files = [pq.read_metadata(path).num_rows for path in job_dir.glob("table/batch=1/*/*.parquet")]
+    assert len(files) > 1 and max(files) < 2_000
+    assert deliver(1, 1) == 3_001 * 2
+
+
 def test_late_claims_withdraw_an_alert(spark, inbox, job_dir):
     def claims(week, count):
         day = date(2024, 1, 3) + timedelta(weeks=week)
