@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions import rules
-from claimlens.functions.exact import count_where, exact_sum, percent, ratio, rounded
-from claimlens.marts.totals import claim_totals
+from claimlens.functions.exact import count_where, percent, ratio, rounded
+from claimlens.marts.totals import claim_totals, shipment_totals
 from claimlens.operators.ordering import ascending
 from claimlens.sources.schemas import DOUBLE, LONG, TEXT, schema_of
 
@@ -49,9 +49,8 @@ def quarterly_deductions(claims: DataFrame) -> DataFrame:
 
 def quarterly_revenue(shipments: DataFrame) -> DataFrame:
     """Shipments and money invoiced per quarter."""
-    return shipments.groupBy("fiscal_quarter").agg(
-        F.count("*").alias("total_shipments"), exact_sum("invoice_amount").alias("invoiced_sum")
-    )
+    totals = shipment_totals(shipments, ["fiscal_quarter"])
+    return totals.select("fiscal_quarter", "total_shipments", "invoiced_sum")
 
 
 def join_quarter_revenue(deductions: DataFrame, revenue: DataFrame) -> DataFrame:

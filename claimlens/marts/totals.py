@@ -1,36 +1,83 @@
-"""The claim measures behind all five marts.
+"""The measures behind all five marts.
 
 Every measure is a count or an exact sum, so totals can be added up again: from ids to names, from
 stored quarters to a mart, or from one streaming batch to the next. Means and rates are derived
 last. Spark prunes the measures that a mart does not use, and their columns with them.
+
+Wherever a mart takes claims or shipments, it also takes their totals at a finer grain. That lets
+several marts share one pass over the facts.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.exact import count_where, exact_sum
 
+# The finest grains that any mart needs.
+CLAIM_GRAIN = ("fiscal_quarter", "retailer_id", "warehouse_id", "reason_code", "reason_description")
+SHIPMENT_GRAIN = ("fiscal_quarter", "warehouse_id")
+
+# Counts by their condition, and sums by their column and condition.
+CLAIM_COUNTS = {
+    "claims": "true",
+    "invalid_claims": "NOT is_valid",
+    "disputed_claims": "is_disputed",
+    "priced_claims": "isnotnull(deduction_amount)",
+    "settled_disputes": "is_disputed AND isnotnull(resolution_days)",
+}
+CLAIM_SUMS = {
+    "gross_sum": ("deduction_amount", "true"),
+    "invalid_sum": ("deduction_amount", "NOT is_valid"),
+    "recovered_sum": ("recovered_amount", "true"),
+    "net_loss_sum": ("net_loss", "true"),
+    "cited_invoice_sum": ("invoice_amount", "true"),
+    "dispute_days_sum": ("resolution_days", "is_disputed"),
+}
+SHIPMENT_COUNTS = {
+    "total_shipments": "true",
+    "late_shipments": "NOT on_time",
+    "short_shipments": "NOT delivered_in_full",
+    "missing_asn": "NOT asn_submitted",
+    "label_violations": "NOT label_compliant",
+    "known_fill_rates": "isnotnull(fill_rate)",
+    "known_dock_delays": "isnotnull(dock_delay_hours)",
+}
+SHIPMENT_SUMS = {
+    "invoiced_sum": ("invoice_amount", "true"),
+    "fill_rate_sum": ("fill_rate", "true"),
+    "dock_delay_sum": ("dock_delay_hours", "true"),
+}
+
 
 def claim_totals(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count and sum the claims by ``keys``. A sum over no value is null."""
-    return claims.groupBy(*keys).agg(
-        F.count("*").alias("claims"),
-        count_where("NOT is_valid").alias("invalid_claims"),
-        count_where("is_disputed").alias("disputed_claims"),
-        F.count("deduction_amount").alias("priced_claims"),
-        count_where("is_disputed AND isnotnull(resolution_days)").alias("settled_disputes"),
-        exact_sum("deduction_amount").alias("gross_sum"),
-        exact_sum("deduction_amount", where="NOT is_valid").alias("invalid_sum"),
-        exact_sum("recovered_amount").alias("recovered_sum"),
-        exact_sum("net_loss").alias("net_loss_sum"),
-        exact_sum("invoice_amount").alias("cited_invoice_sum"),
-        exact_sum("resolution_days", where="is_disputed").alias("dispute_days_sum"),
-    )
+    """Count and sum claims, or finer totals of them, by ``keys``. A sum over no value is null."""
+    return _totals(claims, keys, claim_measures())
+
+
+def shipment_totals(shipments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same for shipments. An unreported flag is no failure."""
+    return _totals(shipments, keys, _measures(SHIPMENT_COUNTS, SHIPMENT_SUMS))
+
+
+def claim_measures() -> dict[str, Column]:
+    """The aggregates of :func:`claim_totals` by name."""
+    return _measures(CLAIM_COUNTS, CLAIM_SUMS)
 
 
 def roll_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add totals up to ``keys``. Every other column must be a measure."""
     measures = [name for name in totals.columns if name not in keys]
     return totals.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
+
+
+def _measures(counts: dict[str, str], sums: dict[str, tuple[str, str]]) -> dict[str, Column]:
+    counted = {name: count_where(condition) for name, condition in counts.items()}
+    return counted | {name: exact_sum(*summed) for name, summed in sums.items()}
+
+
+def _totals(rows: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
+    if measures.keys() <= set(rows.columns):
+        return roll_up(rows.selectExpr(*keys, *measures), keys)
+    return rows.groupBy(*keys).agg(*(value.alias(name) for name, value in measures.items()))

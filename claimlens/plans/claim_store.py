@@ -7,20 +7,34 @@ stamps, so batches may be cut anywhere, come in any order and be merged twice.
 """
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from claimlens.functions.periods import QUARTER_LABEL
-from claimlens.operators.joins import attach, without_keys
+from claimlens.operators.joins import without_keys
+from claimlens.operators.lookups import indexed_writer, narrowed
 from claimlens.operators.stacking import stack
 from claimlens.sources import schemas
+from claimlens.sources.storage import materialize
 from claimlens.sources.versions import VersionedFolder, version_number
 
 # The jobs compact a store once this many merges are pending.
 COMPACT_AFTER = 100
 
+# Version numbers have eight digits.
+_MERGES_PER_BASE = 10**8
+
+
+class Change(NamedTuple):
+    """The current rows of some claims ``before`` and ``after`` all merges up to ``last_merge``."""
+
+    before: DataFrame
+    after: DataFrame
+    last_merge: int
+
 
 def period() -> Column:
     """The partition that a claim is stored in: its quarter, or ``other`` for any odd label."""
@@ -91,13 +105,27 @@ class ClaimStore:
         current = self._revise(original.where(F.col("period").isin(*periods)), revised)
         return current.where(period().isin(*periods))
 
-    def periods_of(self, revisions: DataFrame) -> list[str]:
-        """The partitions that hold any stored version of the claims that ``revisions`` name."""
-        base, changes = self._stored()
-        versions = stack([base, changes.withColumn("period", period())])
-        ids = revisions.select("deduction_id").distinct()
-        named = attach(versions.select("deduction_id", "period"), ids, ["deduction_id"], "inner")
-        return sorted(row.period for row in named.select("period").distinct().collect())
+    def changes_after(self, merge: int) -> Change | None:
+        """What the pending merges after this one have changed. None if there are none.
+
+        Only the claims that they name are fetched. Merges are numbered from above 0, and the
+        numbers keep rising through compactions.
+        """
+        base = self._base.latest()
+        log = self._change_log(base)
+        offset = _MERGES_PER_BASE * (version_number(base) if base else 0)
+        numbers = {path: offset + version_number(path) for path in log.finished()}
+        if max(numbers.values(), default=0) <= merge:
+            return None
+        earlier = log.read_all(self.schema, [path for path, n in numbers.items() if n <= merge])
+        later = log.read_all(self.schema, [path for path, n in numbers.items() if n > merge])
+
+        stored = stack([self._read_base(base).selectExpr(*self.schema.names), earlier])
+        named = narrowed(stored, later, "deduction_id").join(later, "deduction_id", "left_semi")
+        known = materialize(named)
+        revised = known.where("isnotnull(revision_id)")
+        before = self._revise(known.where("isnull(revision_id)"), revised)
+        return Change(before, winning_revisions(stack([revised, later])), max(numbers.values()))
 
     def rejected(self) -> DataFrame:
         """The revisions that were set aside, each once."""
@@ -119,17 +147,19 @@ class ClaimStore:
 
     def _write_base(self, rows: DataFrame) -> None:
         partitions = {"period": period(), "state": F.expr("nvl2(revision_id, 'revised', 'booked')")}
-        self._base.write(rows.withColumns(partitions), partition_by=list(partitions))
+        self._base.save(indexed_writer(rows.withColumns(partitions), "deduction_id", *partitions))
 
     def _stored(self) -> tuple[DataFrame, DataFrame]:
         """The base and its changes. They belong together even if a compaction ends meanwhile."""
         base = self._base.latest()
-        changes = self._change_log(base).read_all(self.schema)
+        return self._read_base(base), self._change_log(base).read_all(self.schema)
+
+    def _read_base(self, base: str | None) -> DataFrame:
         partitions = [StructField(name, schemas.TEXT) for name in ("period", "state")]
         schema = StructType(self.schema.fields + partitions)
         if base is None:
-            return schemas.empty_table(self.spark, schema), changes
-        return self.spark.read.schema(schema).parquet(base), changes
+            return schemas.empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(base)
 
     def _change_log(self, base: str | None) -> VersionedFolder:
         # Each base has a log of its own, so finishing a new base retires the old log with it.

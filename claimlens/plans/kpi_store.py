@@ -1,10 +1,15 @@
 """A stored executive KPI mart that follows claim revisions without a full rebuild."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimlens.functions.exact import count_where
 from claimlens.marts import executive
-from claimlens.plans.claim_store import COMPACT_AFTER, ClaimStore, in_batches, period
+from claimlens.marts.totals import CLAIM_SUMS, claim_measures, roll_up
+from claimlens.operators.stacking import stack
+from claimlens.plans.claim_store import COMPACT_AFTER, ClaimStore, in_batches
 from claimlens.session import run_together
+from claimlens.sources.storage import checkpoint
 from claimlens.sources.versions import VersionedFolder
 
 # What the quarterly totals need to know about a claim.
@@ -37,28 +42,29 @@ class KpiStore:
             return
         parts = [
             lambda: self._claims.create(claims),
-            lambda: self._totals.write(executive.quarterly_deductions(claims)),
+            lambda: self._totals.write(_totals(claims).withColumn("last_merge", F.lit(0))),
             lambda: self._revenue.write(executive.quarterly_revenue(shipments)),
         ]
         run_together(self.spark, lambda store: store(), parts)
         self._publish()
 
     def apply(self, revisions: DataFrame) -> list[str]:
-        """Merge a batch, total the quarters it touches again, and return those quarters.
+        """Merge a batch, correct the totals of the quarters it touches, and return those quarters.
 
-        A claim touches the quarter it moves to and the one it leaves. Totals are recomputed and
-        never adjusted, so a batch that was interrupted can simply be applied again.
+        A claim's old version is taken out of its quarter's totals and its new one added to its own,
+        so the work follows the batch and not the table. The totals record the last merge that they
+        include, so a batch that was interrupted anywhere can simply be applied again.
         """
         self._claims.merge(revisions)
-        touched = self._claims.periods_of(revisions)
-        if touched:
-            reworked = executive.quarterly_deductions(self._claims.read(touched))
-            kept = self._totals.read(reworked.schema).where(~period().isin(*touched))
-            self._totals.write(kept.unionByName(reworked))
-            self._publish()
-        # Compaction forgets where claims used to be, so it has to wait for the totals.
+        stored = self._totals.read()
+        change = self._claims.changes_after(stored.agg(F.max("last_merge")).first()[0] or 0)
+        corrections = checkpoint(stack([_totals(change.after), _totals(change.before, "-")]))
+        totals = roll_up(stack([stored.drop("last_merge"), corrections]), ["fiscal_quarter"])
+        self._totals.write(totals.withColumn("last_merge", F.lit(change.last_merge)))
+        self._publish()
+        # Compaction forgets what claims used to be, so it has to wait for the totals.
         self._claims.compact(COMPACT_AFTER)
-        return touched
+        return sorted({row.fiscal_quarter for row in corrections.collect()}, key=str)
 
     def read(self) -> DataFrame:
         """The stored mart."""
@@ -66,10 +72,22 @@ class KpiStore:
 
     def _publish(self) -> None:
         # Rates and trends come from the few stored totals, so a changed quarter reaches the next.
-        quarters = executive.join_quarter_revenue(self._totals.read(), self._revenue.read())
+        sums = {name: F.expr(f"if({name}_terms > 0, {name}, NULL)") for name in CLAIM_SUMS}
+        totals = self._totals.read().where("claims > 0").withColumns(sums)
+        quarters = executive.join_quarter_revenue(totals, self._revenue.read())
         self._mart.write(executive.kpis_from_totals(quarters))
 
 
+def _totals(claims: DataFrame, sign: str = "+") -> DataFrame:
+    """Quarterly totals, and each sum's number of terms, which tells a sum of nothing from 0."""
+    measures = claim_measures() | {
+        f"{name}_terms": count_where(f"isnotnull({column}) AND {condition}")
+        for name, (column, condition) in CLAIM_SUMS.items()
+    }
+    totals = claims.groupBy("fiscal_quarter").agg(*(measures[n].alias(n) for n in measures))
+    return totals.selectExpr("fiscal_quarter", *(f"{sign}{name} AS {name}" for name in measures))
+
+
 def refresh_executive_kpis(
     claims: DataFrame, shipments: DataFrame, revisions: DataFrame, path: str, batches: int = 2
 ) -> KpiStore:

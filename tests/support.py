@@ -1,7 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from decimal import Decimal
 from pathlib import Path
 
@@ -61,6 +61,21 @@ def values(df: DataFrame, *columns: str) -> list:
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action take from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def by_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).toVector()
+        return {s.stageId(): s.inputRecords() for s in map(stages.apply, range(stages.size()))}
+
+    before = by_stage()
+    action()
+    return sum(rows for stage, rows in by_stage().items() if stage not in before)
+
+
 def run_sql(folder: Path | str, statement: str) -> list[dict]:
     """The rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as database:

@@ -7,10 +7,10 @@ import pytest
 from claimlens.models.dataset import Dataset
 from claimlens.plans import queries
 from claimlens.plans.claim_store import ClaimStore, in_batches
-from claimlens.plans.kpi_store import KpiStore
+from claimlens.plans.kpi_store import CLAIM_COLUMNS, KpiStore
 from claimlens.sources import schemas
 from claimlens.sources.versions import VersionedFolder
-from tests.support import assert_same_rows, frame, run_sql, stated_rows, values
+from tests.support import assert_same_rows, frame, rows_read, run_sql, stated_rows, values
 
 Q1, Q2, Q3, Q4 = (f"FY2024Q{number}" for number in (1, 2, 3, 4))
 
@@ -87,6 +87,27 @@ def test_only_touched_quarters_are_reworked(spark, log, tmp_path):
     assert store.apply(log(revision(2, 1, None, 7.0, Q1))) == []
 
 
+def test_quarters_that_a_claim_has_left_are_not_reworked_again(spark, log, tmp_path):
+    store = KpiStore(spark, str(tmp_path))
+    claims = frame(spark, schemas.DEDUCTIONS, [claim("A", 1.0), claim("A", 1.0), claim("B", None)])
+    store.create(claims, frame(spark, schemas.SHIPMENTS, []))
+    assert store.apply(log(revision(1, 1, "A", 2.0, Q2))) == [Q1, Q2]
+    assert store.apply(log(revision(2, 2, "A", 3.0, Q3))) == [Q2, Q3]
+    ClaimStore(spark, f"{tmp_path}/claims", CLAIM_COLUMNS).compact()
+    assert store.apply(log(revision(3, 4, "A", 4.0, Q3), revision(4, 3, "A", 9.0, Q4))) == [Q3]
+    totals = values(store.read().orderBy("fiscal_quarter"), "fiscal_quarter", "gross_deductions")
+    assert totals == [(Q1, None), (Q3, 4)]
+
+
+def test_a_small_batch_reads_a_small_part_of_the_store(spark, log, tmp_path):
+    many = spark.range(1_000_000).selectExpr("hex(xxhash64(id)) AS deduction_id")
+    claims = many.unionByName(frame(spark, schemas.DEDUCTIONS, [claim("A", 1.0)]), True)
+    store = KpiStore(spark, str(tmp_path))
+    store.create(claims, frame(spark, schemas.SHIPMENTS, []))
+    assert rows_read(spark, lambda: store.apply(log(revision(1, 1, "A", 2.0, Q2)))) < 50_000
+    assert values(store.read().dropna(subset="fiscal_quarter"), "gross_deductions") == [2]
+
+
 @pytest.mark.parametrize(
     ("name", "stopped_at"),
     [
