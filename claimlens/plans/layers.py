@@ -13,6 +13,7 @@ from claimlens.models.dataset import Dataset
 from claimlens.models.enrichment import deductions_enriched
 from claimlens.operators.stacking import stack
 from claimlens.session import run_together
+from claimlens.sources import storage
 from claimlens.sources.versions import VersionedFolder
 
 
@@ -35,16 +36,18 @@ class StoredModel(NamedTuple):
 def layered_build(spark: SparkSession, input_dir: str, output_dir: str) -> list[StoredModel]:
     """Store all eight models as Parquet under ``<output_dir>/<layer>/<model>``.
 
-    Later layers read the stored staged facts. A model that is already complete is not built
-    again, so a stopped run resumes where it was. New input needs a new output folder.
+    Later layers read the stored staged facts. A model that is already complete for the same input
+    files is not built again, so a stopped run resumes where it was. If any file has changed, all
+    are.
     """
     data = Dataset(spark, input_dir)
-    data.require([*SOURCE_TABLES, "dim_products", "dim_carriers"])
+    built_from = "_INPUT-" + data.fingerprint([*SOURCE_TABLES, "dim_products", "dim_carriers"])
 
     def store(model: Model) -> StoredModel:
         folder = VersionedFolder(spark, f"{output_dir}/{model.layer}/{model.name}")
-        if folder.latest() is None:
-            folder.write(model.build())
+        latest = folder.latest()
+        if latest is None or not storage.exists(spark, f"{latest}/{built_from}"):
+            storage.mark(spark, f"{folder.write(model.build())}/{built_from}")
         return StoredModel(model, folder.read())
 
     staging = [

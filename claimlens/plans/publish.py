@@ -2,43 +2,84 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.functions.exact import exact_sum
+from claimlens.marts import totals
 from claimlens.marts.definitions import MARTS, SOURCE_TABLES, Mart
-from claimlens.models.dataset import Dataset
+from claimlens.models.staging import stage_deductions, stage_shipments
 from claimlens.operators.stacking import stack
+from claimlens.plans.ingest import IngestedTable
 from claimlens.session import run_together
-from claimlens.sources import csv_files, storage
-from claimlens.sources.versions import VersionedFolder
+from claimlens.sources import csv_files, schemas, storage
+from claimlens.sources.tables import Tables
+from claimlens.sources.versions import replace_folder
+
+# The table of delivered lines that extends each fact.
+DELIVERED_LINES = {"fact_shipments": "shipment_csv", "fact_deductions": "deduction_csv"}
 
 
 def materialize_marts(
-    spark: SparkSession, input_dir: str, output_dir: str, staged: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    staged: bool = False,
+    multiline: bool = True,
 ) -> dict[str, str]:
     """Build and publish all marts, and return the path of each by its folder name.
 
-    The marts count every raw row unless ``staged`` asks for the cleaned facts. CSV sources are
-    parsed once, in full, into Parquet: a malformed value in any column stops the run before
-    anything is published, and each mart then reads only the columns it needs.
+    The marts count every raw row unless ``staged`` asks for the cleaned facts. A malformed value in
+    any column of a CSV source stops the run before anything is published.
+    """
+    tables = _source_tables(Tables(spark, input_dir, multiline))
+    if staged:
+        tables["fact_deductions"] = stage_deductions(tables["fact_deductions"])
+        tables["fact_shipments"] = stage_shipments(tables["fact_shipments"])
+    return publish_marts(spark, tables, output_dir)
+
+
+def republish_marts(
+    spark: SparkSession, input_dir: str, delivery_dir: str, output_dir: str
+) -> dict[str, str]:
+    """Publish the marts of the raw facts together with the good lines of all delivered files.
+
+    Each file is loaded once, into ``<output_dir>/_deliveries``, where its bad lines are set aside.
     """
-    source = Dataset(spark, input_dir)
-    if "csv" not in source.require(SOURCE_TABLES).values():
-        return _publish_all(source, output_dir, staged)
-    with storage.scratch_folder(spark, "parsed") as parsed:
-        run_together(
-            spark,
-            lambda name: source.read(name).write.parquet(f"{parsed}/{name}.parquet"),
-            SOURCE_TABLES,
-        )
-        return _publish_all(Dataset(spark, parsed), output_dir, staged)
+    tables, deliveries = _source_tables(Tables(spark, input_dir)), Tables(spark, delivery_dir)
+    deliveries.require(DELIVERED_LINES.values())
+
+    def extended(fact: str) -> tuple[str, DataFrame]:
+        added = IngestedTable(spark, f"{output_dir}/_deliveries/{fact}", schemas.TABLES[fact])
+        added.load_lines(deliveries.read(DELIVERED_LINES[fact]))
+        return fact, tables[fact].union(added.rows())
+
+    facts = dict(run_together(spark, extended, DELIVERED_LINES))
+    return publish_marts(spark, tables | facts, output_dir)
+
+
+def publish_marts(
+    spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str
+) -> dict[str, str]:
+    """Publish all marts of the ``SOURCE_TABLES``, each of which is read exactly once."""
+    reduced = {
+        **tables,
+        "fact_deductions": totals.claim_totals(tables["fact_deductions"], totals.CLAIM_GRAIN),
+        "fact_shipments": totals.shipment_totals(tables["fact_shipments"], totals.SHIPMENT_GRAIN),
+    }
+    stored = dict(zip(reduced, run_together(spark, storage.materialize, reduced.values())))
+
+    def publish(mart: Mart) -> tuple[str, str]:
+        rows = mart.function(*(stored[name] for name in mart.inputs))
+        return mart.folder, publish_mart(mart, rows, output_dir)
+
+    return dict(run_together(spark, publish, MARTS))
 
 
 def publish_mart(mart: Mart, rows: DataFrame, output_dir: str) -> str:
-    """Write a mart as headered CSV in its row order. Once complete, it replaces the earlier one."""
-    folder = VersionedFolder(rows.sparkSession, f"{output_dir}/{mart.folder}")
-    return folder.save(csv_files.csv_writer(rows.orderBy(*mart.row_order())))
+    """Write a mart as headered CSV in its row order, and put it in the place of the earlier one."""
+    writer = csv_files.csv_writer(rows.orderBy(*mart.row_order()))
+    return replace_folder(rows.sparkSession, writer, output_dir, mart.folder)
 
 
 def load_marts(
@@ -47,30 +88,49 @@ def load_marts(
     """The published marts with their types, by folder name. Fails naming every missing one."""
     if not storage.exists(spark, output_dir):
         raise FileNotFoundError(f"There is no mart folder at {output_dir}; publish the marts first")
-    paths = {m.folder: VersionedFolder(spark, f"{output_dir}/{m.folder}").latest() for m in marts}
-    missing = [name for name, path in paths.items() if path is None]
+    paths = {mart.folder: f"{output_dir}/{mart.folder}" for mart in marts}
+    missing = [name for name in paths if not storage.exists(spark, f"{paths[name]}/_SUCCESS")]
     if missing:
         raise FileNotFoundError(f"Marts missing from {output_dir}: {', '.join(missing)}")
-    return {m.folder: csv_files.read_csv(spark, paths[m.folder], m.schema) for m in marts}
+    return {
+        mart.folder: csv_files.read_csv(spark, path, mart.schema, keep_empty_text=True)
+        for mart, path in zip(marts, paths.values())
+    }
 
 
 def control_totals(loaded: Mapping[str, DataFrame]) -> DataFrame:
     """The rows, claims and money in each loaded mart: the receipt of a batch run."""
     return stack(
-        loaded[mart.folder].agg(
-            F.lit(mart.folder).alias("mart"),
-            F.count("*").alias("row_count"),
-            F.zeroifnull(F.sum(mart.count_column)).alias("claim_count"),
-            F.zeroifnull(exact_sum(mart.amount_column)).cast("double").alias("gross_amount"),
-        )
+        loaded[mart.folder].agg(F.lit(mart.folder).alias("mart"), *_control_figures(mart))
         for mart in MARTS
     )
 
 
-def _publish_all(data: Dataset, output_dir: str, staged: bool) -> dict[str, str]:
-    facts = {"fact_deductions": data.claims, "fact_shipments": data.shipments} if staged else {}
+def totals_by_quarter(loaded: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows, claims and money that each loaded mart holds for each quarter."""
+    return stack(
+        loaded[mart.folder]
+        .groupBy(F.lit(mart.folder).alias("mart"), "fiscal_quarter")
+        .agg(*_control_figures(mart))
+        for mart in MARTS
+    )
+
+
+def _control_figures(mart: Mart) -> list[Column]:
+    return [
+        F.count("*").alias("row_count"),
+        F.zeroifnull(F.sum(mart.count_column)).alias("claim_count"),
+        F.zeroifnull(exact_sum(mart.amount_column)).cast("double").alias("gross_amount"),
+    ]
+
+
+def _source_tables(source: Tables) -> dict[str, DataFrame]:
+    return {
+        name: _fully_parsed(source.read(name), name) if found == "csv" else source.read(name)
+        for name, found in source.require(SOURCE_TABLES).items()
+    }
 
-    def publish(mart: Mart) -> tuple[str, str]:
-        return mart.folder, publish_mart(mart, mart.build(data, **facts), output_dir)
 
-    return dict(run_together(data.spark, publish, MARTS))
+def _fully_parsed(rows: DataFrame, name: str) -> DataFrame:
+    """Spark parses only the CSV columns that a job uses. Observing the others checks them too."""
+    return rows.observe(name, *(F.count(column) for column in rows.columns))

@@ -9,30 +9,64 @@ from pyspark.sql import functions as F
 
 from claimlens.audits.quality import column_profile
 from claimlens.models.dataset import Dataset
-from claimlens.operators.stacking import stack
-from claimlens.plans import claim_store, kpi_store, layers, publish
+from claimlens.operators.stacking import side_by_side, stack
+from claimlens.plans import claim_store, kpi_store, layers, ledger, publish, source_load
 from claimlens.plans.ingest import IngestedTable
-from claimlens.sources import lines, schemas
-from claimlens.sources.storage import session_folder
+from claimlens.sources import csv_files, lines, schemas
+from claimlens.sources.storage import materialize, session_folder
 from claimlens.sources.tables import Tables
+from claimlens.sources.versions import replace_folder
 
 # The tables of delivered lines, and the columns that their files must have.
-DELIVERIES = {"shipment_csv": schemas.SHIPMENTS, "deduction_csv": schemas.DEDUCTIONS}
+DELIVERIES = {name: schemas.TABLES[fact] for fact, name in publish.DELIVERED_LINES.items()}
 
 
 def materialize_marts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, staged: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    staged: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Publish the five marts as CSV, and total what the files hold."""
     output_dir = output_dir or session_folder(spark, "marts")
-    publish.materialize_marts(spark, data_dir, output_dir, staged)
+    publish.materialize_marts(spark, data_dir, output_dir, staged, multiline)
     return publish.control_totals(publish.load_marts(spark, output_dir))
 
 
-def load_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the five marts, load them as a dashboard would, and profile every column."""
+def republish_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the marts, replace them with the deliveries added, and show how quarters moved."""
     output_dir = output_dir or session_folder(spark, "marts")
+    keys = ["mart", "fiscal_quarter"]
+
+    def published(when: str) -> DataFrame:
+        totals = publish.totals_by_quarter(publish.load_marts(spark, output_dir))
+        return totals.toDF(*keys, f"rows_{when}", f"claims_{when}", f"amount_{when}")
+
     publish.materialize_marts(spark, data_dir, output_dir)
+    before = materialize(published("before"))
+    publish.republish_marts(spark, data_dir, data_dir, output_dir)
+    figures = [f"{n}_{when}" for n in ("rows", "claims", "amount") for when in ("before", "after")]
+    return side_by_side([before, published("after")], keys).select(*keys, *figures)
+
+
+def load_source_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool = True
+) -> DataFrame:
+    """Load the source files into typed tables by header name, and total every stored column."""
+    output_dir = output_dir or session_folder(spark, "tables")
+    stored = source_load.load_source_files(Tables(spark, data_dir, multiline), output_dir)
+    return source_load.control_totals(stored)
+
+
+def load_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the five marts as a dashboard would, and profile every column.
+
+    The marts in ``output_dir`` are only read. If no folder is named, they are published first.
+    """
+    if output_dir is None:
+        output_dir = session_folder(spark, "marts")
+        publish.materialize_marts(spark, data_dir, output_dir)
     return column_profile(publish.load_marts(spark, output_dir))
 
 
@@ -48,9 +82,11 @@ def csv_sink(
     output_dir: str | None = None,
     table: str = "fact_deductions",
 ) -> DataFrame:
-    """Export a source table as CSV, and read the files back."""
+    """Export a source table as CSV in place of any earlier export, and read the files back."""
     output_dir = output_dir or session_folder(spark, "export")
-    return Tables(spark, data_dir).export_csv([table], output_dir).read(table)
+    Tables(spark, data_dir).export_csv([table], output_dir)
+    path = f"{output_dir}/{table}.csv"
+    return csv_files.read_csv(spark, path, schemas.TABLES[table], keep_empty_text=True)
 
 
 def ingest_deduction_files(
@@ -106,6 +142,16 @@ def refresh_executive_kpis(
     ).read()
 
 
+def claim_balance_rollforward(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the claims and revisions as a ledger, and roll each retailer's balance forward."""
+    data = Dataset(spark, data_dir)
+    bookings = ledger.claim_ledger(data.raw_claims, data.revisions).write.format("parquet")
+    path = replace_folder(spark, bookings, output_dir or session_folder(spark, "close"), "ledger")
+    return ledger.balance_rollforward(spark.read.parquet(path))
+
+
 def _ingest(tables: Tables, name: str, output_dir: str | None = None) -> IngestedTable:
     output_dir = output_dir or session_folder(tables.spark, "ingest")
     table = IngestedTable(tables.spark, output_dir, DELIVERIES[name])

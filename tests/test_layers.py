@@ -1,10 +1,12 @@
 """Stopping and resuming the layered build."""
 
+import shutil
+
 import pytest
 
 from claimlens.plans import queries
 from claimlens.sources.versions import VersionedFolder
-from tests.support import assert_same_rows, stated_rows
+from tests.support import add_file, assert_same_rows, stated_rows, values
 
 
 @pytest.mark.parametrize("stopped_in", ["stage_shipments", "deductions_enriched", "warehouse_otif"])
@@ -28,3 +30,14 @@ def test_a_stopped_build_resumes_without_rebuilding(spark, odd_dir, tmp_path, st
     assert_same_rows(receipt, stated_rows(odd_dir, "layered_build"))
     assert len(list(tmp_path.rglob("_SUCCESS"))) == 8
     assert finished == {marker: marker.stat().st_mtime_ns for marker in finished}
+
+
+def test_changed_input_is_built_again(spark, empty_dir, tmp_path):
+    def row_counts(data_dir) -> list[int]:
+        receipt = queries.layered_build(spark, str(data_dir), str(tmp_path / "out"))
+        return values(receipt.where("model IN ('stage_deductions', 'executive_kpis')"), "row_count")
+
+    inputs = shutil.copytree(empty_dir, tmp_path / "in")
+    assert row_counts(inputs) == [0, 0]
+    add_file(inputs, "fact_deductions", [{"deduction_id": "D", "deduction_amount": 1.0}])
+    assert row_counts(inputs) == [1, 1]

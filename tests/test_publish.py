@@ -11,7 +11,7 @@ from claimlens.plans import publish, queries
 from claimlens.sources import schemas
 from claimlens.sources.csv_files import read_csv
 from claimlens.sources.tables import Tables
-from tests.support import assert_same_rows, rows_of, stated_rows, table_rows, values
+from tests.support import add_file, assert_same_rows, rows_of, stated_rows, table_rows, values
 
 
 @pytest.fixture(scope="module")
@@ -109,6 +109,79 @@ def test_a_second_run_replaces_the_first(spark, odd_dir, published, tmp_path):
         assert row["gross_amount"] == pytest.approx(expected["amount"], abs=1e-4)
 
 
+def test_any_reader_finds_only_the_latest_run(spark, odd_dir, published, tmp_path):
+    output_dir = shutil.copytree(published[0], tmp_path / "marts")
+    queries.csv_sink(spark, odd_dir, str(output_dir))
+    row = {"warehouse_id": "W", "fiscal_quarter": "FY2030Q1"}
+    for name in SOURCE_TABLES:
+        add_file(tmp_path / "later", name, [row] if name.startswith("fact") else [])
+    queries.materialize_marts(spark, str(tmp_path / "later"), str(output_dir))
+    queries.csv_sink(spark, str(tmp_path / "later"), str(output_dir))
+    for name in ("fact_deductions.csv", *(mart.folder for mart in MARTS)):
+        plain = spark.read.csv(str(output_dir / name), header=True, recursiveFileLookup=True)
+        assert values(plain, "fiscal_quarter") == ["FY2030Q1"]
+        assert list(output_dir.glob(f"_history/{name}/*/replaced/_SUCCESS"))
+
+
+def test_deliveries_are_added_once_however_often_marts_are_republished(spark, tmp_path):
+    def line(**given) -> str:
+        return ",".join((dict.fromkeys(schemas.DEDUCTIONS.names, "") | given).values())
+
+    # The last line is damaged on purpose.
+    lines = [
+        ",".join(schemas.DEDUCTIONS.names),
+        line(fiscal_quarter="FY2024Q1", deduction_amount="2.0"),
+        line(deduction_amount="4.0"),
+        line(deduction_amount="n/a"),
+    ]
+    numbered = [{"file_name": "f", "line_no": n, "raw_line": x} for n, x in enumerate(lines, 1)]
+    for name in schemas.TABLES:
+        add_file(tmp_path, name, numbered if name == "deduction_csv" else [])
+    add_file(tmp_path, "fact_deductions", [{"fiscal_quarter": "FY2024Q1", "deduction_amount": 1.0}])
+
+    data_dir, output_dir = str(tmp_path), str(tmp_path / "out")
+    publish.republish_marts(spark, data_dir, data_dir, output_dir)
+    moved = queries.republish_marts(spark, data_dir, output_dir).where("mart = 'exec_kpis'")
+    assert {row[1:] for row in moved.collect()} == {
+        ("FY2024Q1", 1, 1, 1, 2, 1, 3),
+        (None, 0, 1, 0, 1, 0, 4),
+    }
+
+
+def test_a_failed_write_leaves_the_published_mart(spark, published, tmp_path):
+    output_dir, mart = shutil.copytree(published[0], tmp_path / "marts"), MARTS[0]
+    failing = publish.load_marts(spark, str(output_dir))[mart.folder].where("raise_error('x') = 1")
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        publish.publish_mart(mart, failing, str(output_dir))
+    assert written_rows(output_dir / mart.folder) == written_rows(published[1][mart.folder])
+
+
+def test_empty_text_stays_apart_from_null(spark, tmp_path):
+    claim = {"deduction_id": "D", "deduction_amount": 1.0}
+    for name in SOURCE_TABLES[1:]:
+        add_file(tmp_path, name, [])
+    add_file(tmp_path, "fact_deductions", [claim, claim | {"reason_code": "  "}])
+    publish.materialize_marts(spark, str(tmp_path), str(tmp_path / "out"), staged=True)
+    reasons = publish.load_marts(spark, str(tmp_path / "out"))["reason_code_analysis"]
+    assert set(values(reasons, "reason_code")) == {"", None}
+
+
+def test_the_loading_query_does_not_publish_into_a_named_folder(spark, odd_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no mart folder"):
+        queries.load_marts(spark, odd_dir, str(tmp_path / "absent"))
+
+
+def test_a_bad_value_in_a_fact_column_that_no_mart_reads_stops_the_run(spark, csv_dir, tmp_path):
+    inputs = shutil.copytree(csv_dir, tmp_path / "in")
+    # The damaged line is made up for the test.
+    line = dict.fromkeys(schemas.DEDUCTIONS.names, "") | {"deduction_pct": "n/a"}
+    text = f"{','.join(line)}\n{','.join(line.values())}\n"
+    (inputs / "fact_deductions.csv" / "late.csv").write_text(text)
+    with pytest.raises(Exception, match="late.csv"):
+        publish.materialize_marts(spark, str(inputs), str(tmp_path / "out"), staged=True)
+    assert not (tmp_path / "out").exists()
+
+
 def test_every_missing_input_is_named(spark, csv_dir, tmp_path):
     for name in ("fact_deductions", "dim_retailers"):
         shutil.copytree(csv_dir / f"{name}.csv", tmp_path / f"{name}.csv")
@@ -122,7 +195,7 @@ def test_every_missing_input_is_named(spark, csv_dir, tmp_path):
     [
         ",".join(schemas.RETAILERS.names) + "\nRT-9,Shop,Online,n/a,low\n",
         ",".join(schemas.RETAILERS.names) + "\nRT-9,Shop\n",
-        ",".join(reversed(schemas.RETAILERS.names)) + "\n,,,,\n",
+        ",".join(schemas.RETAILERS.names).replace("channel", "canal") + "\n,,,,\n",
     ],
     ids=["bad value", "short line", "wrong header"],
 )
