@@ -3,9 +3,12 @@
 The windows run over one row per shipping month and lag.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlens.analysis.reporting_day import latest_business_day
 from claimlens.functions.exact import cents, money_sum, percent
 from claimlens.functions.periods import months_apart
 from claimlens.models.pairing import weighted_by_shipment
@@ -24,16 +27,21 @@ def claim_lag_triangle(claims: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
-def deduction_accruals(claims: DataFrame, shipments: DataFrame) -> DataFrame:
+def deduction_accruals(
+    claims: DataFrame, shipments: DataFrame, as_of: date | None = None
+) -> DataFrame:
     """Per shipping month, the deductions taken so far and the amount to reserve for the rest.
 
     This is the additive method of loss reserving. Each lag has a rate: what was deducted at that
     lag, over the revenue of all months old enough to have reached it. A month reserves its own
-    revenue times the rates of the lags still ahead of it. Ages run up to the latest claim's month.
+    revenue times the rates of the lags still ahead of it. Ages run up to the month of ``as_of``, by
+    default the :func:`latest_business_day`. Later claims are left out.
     """
+    today = F.lit(as_of or latest_business_day(claims)).cast("date")
+    claims = claims.where(F.col("deduction_date") <= today)
     months = (
         _monthly_revenue(shipments)
-        .withColumn("today", claims.agg(F.max("deduction_date")).scalar())
+        .withColumn("today", today)
         .withColumn("age_months", months_apart("ship_month", "today"))
     )
     # On one axis, with months at their age and claims at their lag, both sums are running totals.
@@ -52,6 +60,7 @@ def deduction_accruals(claims: DataFrame, shipments: DataFrame) -> DataFrame:
             money_sum("gross_amount").alias("taken_amount"),
             F.expr("zeroifnull(sum(invoiced * rate_ahead)) AS accrual_amount"),
         )
+        .withColumn("as_of", today)
     )
 
 

@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.analysis.reporting_day import latest_business_day
 from claimlens.functions import rules
 from claimlens.functions.exact import cents, count_where, money_sum, percent
+from claimlens.operators.joins import lookup
 from claimlens.operators.ordering import ascending, running_totals
 from claimlens.operators.sizing import reuse
 
@@ -14,6 +16,7 @@ HIGH_VALUE = f"deduction_amount > {rules.HIGH_VALUE_AMOUNT}"
 
 # The upper ends of the age bands, in days.
 AGE_BANDS = (30, 60, 90, 180, 365)
+URGENT_DAYS = 14
 
 
 def dispute_queue(claims: DataFrame) -> DataFrame:
@@ -39,17 +42,20 @@ def dispute_queue(claims: DataFrame) -> DataFrame:
     )
 
 
-def open_claim_aging(claims: DataFrame, as_of: date | None = None) -> DataFrame:
+def open_claim_aging(claims: DataFrame, terms: DataFrame, as_of: date | None = None) -> DataFrame:
     """How long each retailer's queued claims have been waiting, since the right to dispute lapses.
 
-    Age is counted up to ``as_of``, by default the latest claim date. Later claims are left out.
+    Age is counted up to ``as_of``, by default the :func:`latest_business_day`. Later claims are
+    left out. A claim has lapsed once it is older than its retailer's window in ``terms``, and is
+    urgent in the last ``URGENT_DAYS`` before that. Without a known window or date it is neither.
     """
-    today = F.lit(as_of) if as_of else claims.agg(F.max("deduction_date")).scalar()
+    today = F.lit(as_of or latest_business_day(claims)).cast("date")
+    urgent = f"dispute_window_days - age BETWEEN 0 AND {URGENT_DAYS - 1}"
     band = F.when(F.isnull("age"), "undated")
     for days in AGE_BANDS:
         band = band.when(F.col("age") <= days, f"up to {days} days")
     return (
-        _waiting(claims)
+        lookup(_waiting(claims), terms, "retailer_id", "dispute_window_days")
         .withColumn("age", F.datediff(today, "deduction_date"))
         .where("zeroifnull(age) >= 0")
         .groupBy("retailer_id", band.otherwise("older").alias("age_band"))
@@ -57,8 +63,11 @@ def open_claim_aging(claims: DataFrame, as_of: date | None = None) -> DataFrame:
             F.count("*").alias("open_claims"),
             money_sum("deduction_amount").alias("open_amount"),
             money_sum("deduction_amount", where=HIGH_VALUE).alias("high_value_amount"),
+            money_sum("deduction_amount", where=urgent).alias("urgent_amount"),
+            money_sum("deduction_amount", where="age > dispute_window_days").alias("lapsed_amount"),
             F.max("age").alias("oldest_days"),
         )
+        .withColumn("as_of", today)
     )
 
 

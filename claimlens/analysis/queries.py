@@ -1,9 +1,12 @@
 """The analyses, run on a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.analysis import (
     accruals,
+    backtest,
     cube,
     disputes,
     estimates,
@@ -45,9 +48,18 @@ def dispute_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return disputes.dispute_queue(Dataset(spark, data_dir).claims)
 
 
-def open_claim_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def auto_dispute_backtest(
+    spark: SparkSession, data_dir: str, min_history: int = 20, min_invalid_pct: float = 75.0
+) -> DataFrame:
+    """What disputing every claim of mostly invalid categories would have caught and cost."""
+    claims = Dataset(spark, data_dir).claims
+    return backtest.auto_dispute_backtest(claims, min_history, min_invalid_pct)
+
+
+def open_claim_aging(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """How long each retailer's undisputed invalid claims have been waiting."""
-    return disputes.open_claim_aging(Dataset(spark, data_dir).claims)
+    data = Dataset(spark, data_dir)
+    return disputes.open_claim_aging(data.claims, data.read("dim_dispute_terms"), as_of)
 
 
 def recovery_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,10 +148,10 @@ def claim_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     return accruals.claim_lag_triangle(data.claims, data.shipments)
 
 
-def deduction_accruals(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduction_accruals(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """What to reserve per shipping month for deductions that have not been taken yet."""
     data = Dataset(spark, data_dir)
-    return accruals.deduction_accruals(data.claims, data.shipments)
+    return accruals.deduction_accruals(data.claims, data.shipments, as_of)
 
 
 def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 WITH aged AS (
-    SELECT *, (SELECT max(deduction_date) FROM $staged_claims) - deduction_date AS age
-    FROM $dispute_queue
+    SELECT *, as_of - deduction_date AS age
+    FROM $dispute_queue LEFT JOIN dim_dispute_terms USING (retailer_id), $latest_business_day
 )
 SELECT
     retailer_id,
@@ -12,6 +12,11 @@ SELECT
     count(*) AS open_claims,
     sum(deduction_amount::DECIMAL(18, 2))::DOUBLE AS open_amount,
     sum(if(high_value, deduction_amount, 0)::DECIMAL(18, 2))::DOUBLE AS high_value_amount,
-    max(age)::INTEGER AS oldest_days
+    sum(if(dispute_window_days - age BETWEEN 0 AND 13, deduction_amount, 0)::DECIMAL(18, 2))::DOUBLE
+        AS urgent_amount,
+    sum(if(age > dispute_window_days, deduction_amount, 0)::DECIMAL(18, 2))::DOUBLE AS lapsed_amount,
+    max(age)::INTEGER AS oldest_days,
+    as_of
 FROM aged
+WHERE ifnull(age, 0) >= 0
 GROUP BY ALL

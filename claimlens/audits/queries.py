@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.audits import claims, promotions, quality, reconciliation, shipments
+from claimlens.audits import claims, penalties, promotions, quality, reconciliation, shipments
 from claimlens.marts.definitions import MARTS
 from claimlens.models.dataset import Dataset
+from claimlens.sources.storage import materialize
 
 
 def audit_claim_validity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +90,15 @@ def repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_ids({name: data.read(name) for name in facts})
 
 
+def penalty_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims that take a larger share of their invoice than is usual for their reason."""
+    data = Dataset(spark, data_dir)
+    return penalties.penalty_rate_audit(data.claims, data.retailers)
+
+
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quarter's claim count at the source and in every model."""
     data = Dataset(spark, data_dir)
-    marts = {mart.model: mart.build(data) for mart in MARTS}
-    return reconciliation.mart_reconciliation(data.raw_claims, data.claims, data.shipments, marts)
+    totals = materialize(reconciliation.source_totals(data.raw_claims))
+    marts = {mart.model: mart.build(data, fact_deductions=totals) for mart in MARTS}
+    return reconciliation.mart_reconciliation(totals, data.claims, data.shipments, marts)

@@ -77,7 +77,7 @@ def _add_query_arguments(parser: argparse.ArgumentParser, query: Callable) -> No
             parser.add_argument(flag, default=default, action=argparse.BooleanOptionalAction)
         elif isinstance(default, tuple):
             parser.add_argument(flag, default=default, nargs="+")
-        elif isinstance(default, date):
+        elif query.__annotations__[name] in (date, date | None):
             parser.add_argument(flag, default=default, type=date.fromisoformat)
         elif default is None:
             parser.add_argument(flag)

@@ -9,7 +9,8 @@ from claimlens import catalog
 from claimlens.marts.definitions import EXECUTIVE, MARTS
 from claimlens.models.dataset import Dataset
 from claimlens.plans.claim_store import ClaimStore
-from tests.support import add_file
+from claimlens.sources import schemas
+from tests.support import add_file, rows_read
 
 QUERIES = catalog.queries()
 READ_ONLY_PACKAGES = ("models", "reports", "audits", "analysis")
@@ -30,7 +31,7 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_no_plan_pairs_all_rows_or_calls_python(spark, odd_dir, plan_of, name):
+def test_no_plan_pairs_all_rows_or_calls_python(spark, odd_dir, plan_of, either_size, name):
     plan = plan_of(QUERIES[name](spark, odd_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
 
@@ -41,6 +42,33 @@ def test_a_mart_scans_each_input_at_most_once(spark, odd_dir, plan_of, mart):
     assert len(scanned) == len(set(scanned))
 
 
+@pytest.mark.parametrize(
+    ("name", "passes"),
+    [
+        *((mart.model, 1) for mart in MARTS),
+        ("materialize_marts", 1),
+        ("mart_reconciliation", 2),
+        ("leakage_cube", 2),
+    ],
+)
+def test_passes_over_the_claims_in_all_jobs(spark, only_claims, as_if_large, name, passes):
+    read = rows_read(spark, lambda: QUERIES[name](spark, only_claims).collect())
+    assert round(read / 100_000, 1) == passes
+
+
+@pytest.fixture(scope="module")
+def only_claims(tmp_path_factory):
+    """100,000 claims, beside which whatever else a query reads is negligible."""
+    folder = tmp_path_factory.mktemp("claims")
+    for name in schemas.TABLES:
+        add_file(folder, name, [])
+    shipment = {"shipment_id": "S", "warehouse_id": "W", "fiscal_quarter": "FY2024Q1"}
+    claim = shipment | {"deduction_id": "D", "deduction_amount": 1.0}
+    add_file(folder, "fact_deductions", [claim] * 100_000)
+    add_file(folder, "fact_shipments", [shipment] * 2)
+    return str(folder)
+
+
 def test_revenue_reads_two_columns(spark, odd_dir, plan_of):
     plan = plan_of(EXECUTIVE.from_raw(spark, odd_dir))
     assert "ReadSchema: struct<invoice_amount:double,fiscal_quarter:string>" in plan

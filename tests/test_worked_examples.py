@@ -4,12 +4,15 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from claimlens.analysis import accruals, disputes, retailers, trends
-from claimlens.audits import promotions
-from claimlens.audits.claims import double_billed_claims
+from claimlens.analysis import accruals, backtest, disputes, leakage, retailers, trends
+from claimlens.audits import penalties, promotions, quality
+from claimlens.audits import queries as audits
+from claimlens.audits.claims import attribute_to_shipment, claim_financials, double_billed_claims
+from claimlens.marts.definitions import MARTS, SOURCE_TABLES
 from claimlens.models.staging import stage_deductions, stage_shipments
+from claimlens.plans import ledger
 from claimlens.sources import schemas
-from tests.support import frame, values
+from tests.support import add_file, frame, rows_of, values
 
 LISTING = {"retailer_id": "R", "sku_id": "P"}
 
@@ -74,10 +77,11 @@ def test_only_a_new_id_on_a_real_shipment_is_double_billing(claims, shipments):
     ]
 
 
-def test_aging_counts_up_to_the_given_day(claims):
+def test_aging_counts_up_to_the_given_day(spark, claims):
     today = date(2024, 6, 30)
     rows = [{"deduction_date": today - timedelta(age)} for age in (-1, 0, 30, 30, 31, 366)]
-    aging = disputes.open_claim_aging(claims(*rows, {}), as_of=today)
+    no_terms = frame(spark, schemas.DISPUTE_TERMS, [])
+    aging = disputes.open_claim_aging(claims(*rows, {}), no_terms, as_of=today)
     assert dict(values(aging, "age_band", "open_claims")) == {
         "up to 30 days": 2,
         "up to 60 days": 1,
@@ -120,3 +124,200 @@ def test_a_month_without_shipments_does_not_end_a_run_of_misses(spark, shipments
     demands = frame(spark, schemas.RETAILERS, [{"retailer_id": "R", "otif_threshold": 1.0}])
     months = retailers.retailer_otif_compliance(shipments(*rows), demands).orderBy("fiscal_month")
     assert values(months, "months_in_a_row") == [1, 2, 0, 1]
+
+
+def deals(spark, *rows):
+    usual = {**LISTING, "promo_start_date": date(2024, 1, 10), "promo_end_date": date(2024, 1, 20)}
+    return frame(spark, schemas.PROMOTIONS, [usual | row for row in rows])
+
+
+def whole_rows(df) -> list[tuple]:
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_a_deal_earns_on_both_of_its_end_days(spark, claims, shipments):
+    agreed = deals(
+        spark,
+        {"promo_id": "A", "agreed_allowance_pct": 0.25},
+        {"promo_id": "B", "promo_end_date": date(2024, 1, 9)},
+        {"promo_id": None},
+    )
+    shipped = shipments(*({"appointment_dt": datetime(2024, 1, n, 23)} for n in (9, 10, 20, 21)))
+    citing = claims({"promo_id": "B"}, {"promo_id": "B", "retailer_id": "other"}, {})
+    assert whole_rows(promotions.promotion_allowances(agreed, shipped, citing)) == [
+        ("A", 0.25, 2, 2000, 500, 0, 0),
+        ("B", None, 0, 0, None, 2, 200),
+    ]
+
+
+def test_a_promotional_claim_is_linked_to_the_lowest_id(spark, claims):
+    agreed = deals(spark, *({"promo_id": name} for name in ("a", "P9", "P10", "P10", None)))
+    rows = claims(
+        {}, {"deduction_id": "E", "reason_code": "DAMAGE"}, {"deduction_id": "F", "sku_id": None}
+    )
+    linked = promotions.link_promotions(rows, agreed)
+    assert whole_rows(linked.select("deduction_id", "linked_promo_id", "candidates")) == [
+        ("D", "P10", 3),
+        ("E", None, 0),
+        ("F", None, 0),
+    ]
+
+
+def test_attribution_lists_only_pairs_that_differ(claims, shipments):
+    rows = claims({"invoice_amount": 1000.0}, {"deduction_id": "E", "shipment_id": "unknown"})
+    records = shipments({}, {"sku_id": None, "carrier_id": "C"})
+    assert whole_rows(attribute_to_shipment(rows, records)) == [
+        ("D", "S", "R", None, None, "C", 1000, None, None, "sku_id,carrier_id")
+    ]
+
+
+def test_financials_list_only_claims_booked_otherwise(claims):
+    right = {"invoice_amount": 3200.0, "deduction_pct": 0.0313}
+    right |= {"recovered_amount": 0.1, "net_loss": 99.9}
+    rows = claims(
+        right,
+        right | {"deduction_id": "E", "deduction_pct": 0.0312},
+        right | {"deduction_id": "F", "invoice_amount": 0.0},
+        {"deduction_id": "G", "recovered_amount": 130.0},
+    )
+    assert whole_rows(claim_financials(rows)) == [
+        ("E", 100, 99.9, 99.9, 0.0312, 0.0313),
+        ("G", 100, 0, -30, None, None),
+    ]
+
+
+def test_orphans_are_told_from_nulls_and_compared_exactly(spark, tmp_path):
+    for name in schemas.TABLES:
+        add_file(tmp_path, name, [])
+    cited = ["S", "s", "s", "S ", None]
+    add_file(tmp_path, "fact_deductions", [{"shipment_id": key} for key in cited])
+    add_file(tmp_path, "fact_shipments", [{"shipment_id": key} for key in ("S", "S", None)])
+    rows = whole_rows(audits.orphan_keys(spark, str(tmp_path)))
+    assert len(rows) == 13
+    assert ("fact_deductions", "shipment_id", 5, 1, 3, 2) in rows
+    assert ("fact_shipments", "sku_id", 3, 3, 0, 0) in rows
+    assert ("fact_promotions", "sku_id", 0, 0, 0, 0) in rows
+
+
+def test_resends_are_told_from_conflicting_versions(spark):
+    names = [{"promo_id": name} for name in ("A", "A", "B", "B", "C", None, None)]
+    table = deals(spark, *names, {"promo_id": "B", "sku_id": None, "promo_type": ""})
+    assert whole_rows(quality.repeated_ids({"fact_promotions": table})) == [
+        ("fact_promotions", "A", 2, 1, None),
+        ("fact_promotions", "B", 3, 2, "sku_id,promo_type"),
+    ]
+
+
+def test_a_group_without_disputes_expects_the_overall_yield(claims):
+    rows = claims(
+        {},
+        {},
+        {"is_disputed": True, "recovered_amount": 75.0},
+        {"is_disputed": None},
+        {"retailer_id": None},
+        {"retailer_id": "X", "is_disputed": True, "recovered_amount": 25.0},
+        {"retailer_id": "X", "is_disputed": True, "recovered_amount": 99.0, "is_valid": True},
+    )
+    assert whole_rows(disputes.recovery_opportunity(rows).drop("reason_code")) == [
+        ("R", 2, 200, 0.75, "own", 150),
+        (None, 1, 100, 0.5, "overall", 50),
+    ]
+
+
+def test_a_claim_leaves_the_rolling_totals_after_28_days(claims):
+    first, last = ({"deduction_date": date(2024, 1, day)} for day in (1, 30))
+    rows = claims(first, first | {"is_valid": None}, last, {})
+    days = {row[1].day: row[2:] for row in whole_rows(trends.rolling_deductions(rows))}
+    assert len(days) == 30
+    assert [days[day] for day in (1, 28, 29, 30)] == [
+        (2, 200, 2, 200, 50),
+        (0, 0, 2, 200, 50),
+        (0, 0, 0, 0, None),
+        (1, 100, 1, 100, 100),
+    ]
+
+
+def test_a_month_is_scored_against_earlier_months_only(claims):
+    # The first six months have mean 100 and deviation 20.
+    amounts = [70.0, 130.0, 90.0, 110.0, 100.0, 100.0, 145.0]
+    months = enumerate(amounts, 1)
+    rows = claims(*({"fiscal_month": f"2024-0{n}", "deduction_amount": a} for n, a in months))
+    scored = trends.trailing_anomalies(rows).orderBy("fiscal_month")
+    found = values(scored, "history_months", "count_zscore", "amount_zscore", "anomaly_direction")
+    assert found == [*((n, None, None, "normal") for n in range(6)), (6, 0, 2.25, "spike")]
+
+
+def test_lift_counts_each_known_shipment_once(claims, shipments):
+    cited = [("1", "A"), ("1", "a "), ("1", "B"), ("2", "A"), ("3", "C"), ("9", "A"), ("9", "C")]
+    rows = claims(*({"shipment_id": key, "reason_code": code} for key, code in cited))
+    records = shipments(*({"shipment_id": key} for key in "112345"))
+    assert whole_rows(leakage.reason_cooccurrence(rows, records)) == [("A", "B", 2, 1, 1, 2.5)]
+
+
+def test_one_mistyped_year_moves_neither_aging_nor_accruals(spark, claims, shipments):
+    terms = frame(spark, schemas.DISPUTE_TERMS, [{"retailer_id": "R", "dispute_window_days": 5}])
+    usual = [{"deduction_id": f"D{day}", "deduction_date": date(2024, 3, day)} for day in (1, 4, 9)]
+    records = shipments(
+        {"appointment_dt": datetime(2024, 1, 5)},
+        {"shipment_id": "T", "appointment_dt": datetime(2024, 3, 5)},
+    )
+    for rows in (claims(*usual), claims(*usual, {"deduction_date": date(2062, 3, 9)})):
+        aging = disputes.open_claim_aging(rows, terms)
+        assert values(aging, "age_band", "urgent_amount", "lapsed_amount", "as_of") == [
+            ("up to 30 days", 200, 100, date(2024, 3, 9))
+        ]
+        reserves = accruals.deduction_accruals(rows, records).orderBy("ship_month")
+        assert values(reserves, "accrual_amount") == [0, 300]
+    assert values(disputes.open_claim_aging(rows, terms, date(2024, 3, 4)), "open_claims") == [2]
+
+
+@pytest.mark.parametrize(("amount", "whole"), [(0.4999996, 0), (1e19, 1e19)])
+def test_marts_round_a_long_or_large_amount_only_once(spark, tmp_path, amount, whole):
+    row = {"warehouse_id": "W", "fiscal_quarter": "FY2024Q1", "invoice_amount": 1.0}
+    for name in SOURCE_TABLES:
+        add_file(tmp_path, name, [row | {"deduction_amount": amount}] if "fact" in name else [])
+    for mart in MARTS:
+        (found,) = rows_of(mart.from_raw(spark, str(tmp_path)))
+        is_unrounded = mart.amount_column == "total_amount"
+        assert found[mart.amount_column] == (amount if is_unrounded else whole)
+        assert found.get("avg_deduction", whole) == whole
+
+
+def test_the_dispute_rule_sees_only_earlier_days(claims):
+    verdicts = [(1, False), (1, False), (1, True), (2, False), (3, True), (3, False), (4, False)]
+    rows = claims(*({"deduction_date": date(2024, 1, d), "is_valid": v} for d, v in verdicts), {})
+    # Before the third day, three of four were invalid. Before the fourth, only four of six.
+    assert whole_rows(backtest.auto_dispute_backtest(rows, min_history=4)) == [
+        ("R", "PROMO-DISCREP", 8, 2, 200, 100, 100, 100, 500, date(2024, 1, 3))
+    ]
+
+
+def test_a_penalty_is_over_only_beyond_its_rounded_limit(spark, claims):
+    retailer = {"retailer_id": "R", "deduction_aggressiveness": "high"}
+    known = frame(spark, schemas.RETAILERS, [retailer])
+    # The limit is 1.3% of 5.00, which is 0.065 and so 0.07.
+    charge = {"reason_code": "EDI-ERROR", "invoice_amount": 5.0}
+    rows = claims(
+        charge | {"deduction_amount": 0.07},
+        charge | {"deduction_amount": 0.93},
+        charge | {"invoice_amount": 0.0},
+        charge | {"retailer_id": "X"},
+    )
+    assert whole_rows(penalties.penalty_rate_audit(rows, known)) == [
+        ("R", "EDI-ERROR", 0.013, 3, 2, 0.1, 1, 0.86),
+        ("X", "EDI-ERROR", None, 1, 0, None, 0, 0),
+    ]
+
+
+def test_a_revision_reverses_what_it_replaces_under_the_old_retailer(spark):
+    claim = {"deduction_id": "D", "retailer_id": "R", "deduction_amount": 10.005}
+    booked = frame(spark, schemas.DEDUCTIONS, [claim | {"deduction_date": date(2024, 1, 9)}] * 2)
+    moved = claim | {"revision_id": 2, "revised_at": datetime(2024, 2, 1), "retailer_id": "S"}
+    settled = moved | {"revision_id": 1, "revised_at": datetime(2024, 3, 1), "recovered_amount": 4}
+    log = frame(spark, schemas.REVISIONS, [moved, moved, settled, {"revision_id": 3}])
+    assert whole_rows(ledger.balance_rollforward(ledger.claim_ledger(booked, log))) == [
+        ("R", date(2024, 1, 1), 0, 20.02, 0, 0, 20.02),
+        ("R", date(2024, 2, 1), 20.02, 0, -20.02, 0, 0),
+        ("S", date(2024, 2, 1), 0, 0, 10.01, 0, 10.01),
+        ("S", date(2024, 3, 1), 10.01, 0, 0, 4, 6.01),
+    ]
