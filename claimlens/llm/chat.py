@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 
 from claimlens.llm import batches
 from claimlens.llm.columns import text_or_empty
+from claimlens.llm.steps import store
+from claimlens.operators.joins import lookup
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "\n", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
@@ -38,7 +40,8 @@ def format_conversations(turns: DataFrame, turns_per_part: int = 1024) -> DataFr
 
     The result has ``conv_id``, a sortable ``part``, the formatted ``text`` and its ``loss_spans``.
     Turns 0 to ``turns_per_part - 1`` make one part. A longer conversation has further parts, which
-    different tasks format and which join, in order, to the whole.
+    different tasks format and which join, in order, to the whole. ``is_whole`` is true for the only
+    part of a conversation that has an id.
 
     A null role or text is empty. Rows with a null ``conv_id`` are one conversation, and a null
     ``turn`` comes last. Rows that share a turn all stay, ordered by role and then text. Texts may
@@ -51,14 +54,19 @@ def format_conversations(turns: DataFrame, turns_per_part: int = 1024) -> DataFr
             "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text")
         ).alias("message"),
     )
+    is_long = (F.min("block") < F.max("block")) | (F.count("*") > turns_per_part)
+    long_ones = store(blocks.groupBy("conv_id").agg(is_long.alias("is_long")).where("is_long"))
+    keys = ("conv_id", "is_whole", "block")
     # Turn numbers may repeat, so a block is cut again by its count of rows.
-    place = F.row_number().over(Window.partitionBy("conv_id", "block").orderBy("message")) - 1
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("message")) - 1
     return (
-        blocks.withColumn("rest", F.floor(place / turns_per_part))
-        .groupBy("conv_id", "block", "rest")
+        lookup(blocks, long_ones, "conv_id", "is_long")
+        .withColumn("is_whole", F.isnotnull("conv_id") & F.isnull("is_long"))
+        .withColumn("rest", F.floor(place / turns_per_part))
+        .groupBy(*keys, "rest")
         .agg(F.sort_array(F.collect_list("message")).alias("messages"))
         .withColumn("formatted", format_messages(F.col("messages")))
-        .select("conv_id", F.struct("block", "rest").alias("part"), "formatted.*")
+        .select("conv_id", F.struct("block", "rest").alias("part"), "is_whole", "formatted.*")
     )
 
 
@@ -98,8 +106,10 @@ def read_back(formatted: DataFrame) -> DataFrame:
         while some := list(islice(results, 4096)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.drop("part").mapInArrow(digest, schema)
+    whole = formatted.where("is_whole")
+    split = formatted.where("NOT is_whole").repartition("conv_id")
+    in_order = split.sortWithinPartitions("conv_id", "part")
+    return whole.mapInArrow(digest, schema).union(in_order.mapInArrow(digest, schema))
 
 
 def _digests(parts: Iterable[dict]) -> dict:
