@@ -50,15 +50,18 @@ class ShardTree:
     balls: tuple[Ball, ...]
     overlap: bool
 
-    def leaves(self, fingerprint: Column) -> list[Column]:
-        """The leaf that holds a fingerprint, then each that it must query, or null in its place."""
-        excesses = [ball.excess(fingerprint) for ball in self.balls]
-        home = F.lit(0).cast("long")
-        for level, excess in enumerate(excesses):
-            home += F.when(excess > 0, 1 << level).otherwise(0)
-        # Of two neighbours across a boundary, it is enough that the inner one visits the outer.
-        visits = [F.when(excess == 0, home + (1 << level)) for level, excess in enumerate(excesses)]
-        return [home, *visits] if self.overlap else [home]
+    def place(self, fingerprint: Column) -> Column:
+        """The ``leaf`` that holds a fingerprint, and the ``borders`` that it must query across.
+
+        Both have one bit for each level. Of two neighbours across a boundary, it is enough that the
+        inner one visits the outer.
+        """
+        leaf = borders = F.lit(0).cast("long")
+        for level, ball in enumerate(self.balls):
+            leaf += F.when(ball.excess(fingerprint) > 0, 1 << level).otherwise(0)
+            if self.overlap:
+                borders += F.when(ball.excess(fingerprint) == 0, 1 << level).otherwise(0)
+        return F.struct(leaf.alias("leaf"), borders.alias("borders"))
 
 
 def spanning_links(
@@ -77,12 +80,18 @@ def spanning_links(
     sample = bounded_sample(fingerprints, sample_rows, count).toArrow()["fingerprint"].to_numpy()
     depth = math.ceil(math.log2(max(count / shard_rows, 1)))
 
-    places = [
-        F.struct((leaf * BITS + number).alias("shard"), F.lit(n == 0).alias("at_home"))
-        for number, tree in enumerate(fit_shard_trees(sample, max_distance, depth))
-        for n, leaf in enumerate(tree.leaves(F.col("fingerprint")))
-    ]
-    routed = fingerprints.select("fingerprint", F.inline(F.array(*places))).dropna()
+    trees = fit_shard_trees(sample, max_distance, depth)
+    places = F.array(*(tree.place(F.col("fingerprint")) for tree in trees))
+    routed = (
+        fingerprints.select("fingerprint", F.posexplode(places).alias("tree", "place"))
+        .withColumn("crossed", F.explode(F.lit([0, *(1 << level for level in range(depth))])))
+        .where("(place.borders & crossed) = crossed")
+        .selectExpr(
+            "fingerprint",
+            f"(place.leaf + crossed) * {BITS} + tree AS shard",
+            "crossed = 0 AS at_home",
+        )
+    )
     points, queries = tiled(routed.where("at_home"), routed, "shard", "fingerprint", 8 * shard_rows)
 
     def link(tile: pa.Table) -> pa.Table:
