@@ -15,6 +15,7 @@ from claimlens.llm.columns import document_key, document_order, free_name
 from claimlens.llm.components import connected_components
 from claimlens.llm.steps import store
 from claimlens.llm.vantage import spanning_links
+from claimlens.operators.joins import lookup
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -73,13 +74,12 @@ def drop_near_duplicates(
         .agg(F.min(document_order(F.col("doc_key"), "copies")).alias("keeper"))
         .select("keeper.doc_key", "keeper.copies")
     )
-    key = free_name(docs, "doc_key")
-    keyed = docs.withColumn(key, document_key())
-
-    def kept(condition: str) -> DataFrame:
-        return keyed.join(keepers.where(condition).select("doc_key").toDF(key), key, "left_semi")
-
-    return kept("copies = 1").union(kept("copies > 1").dropDuplicates([key])).drop(key)
+    key, copies = free_name(docs, "doc_key"), free_name(docs, "copies")
+    keyed, keepers = docs.withColumn(key, document_key()), keepers.toDF(key, copies)
+    unique = keyed.join(keepers.where(f"{copies} = 1"), key, "left_semi")
+    several = store(keepers.where(f"{copies} > 1"))
+    repeated = lookup(keyed, several, key, copies).where(F.isnotnull(copies))
+    return unique.drop(key).union(repeated.dropDuplicates([key]).drop(key, copies))
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
