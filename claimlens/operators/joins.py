@@ -7,18 +7,13 @@ sample and salt those keys alone. A key is hot if either side has many rows of i
 the two sides multiply to many pairs. The sample decides where rows go, never which rows come out.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.operators.sizing import (
-    is_small,
-    is_small_dimension,
-    reads_files_in_order,
-    will_be_broadcast,
-)
-from claimlens.sources.storage import checkpoint, materialize
+from claimlens.operators.sizing import is_small, is_small_dimension, will_be_broadcast
+from claimlens.sources.storage import materialize
 
 HOT_KEY_SETTING = "spark.claimlens.hotKeyRows"
 HOT_KEY_ROWS = 100_000
@@ -29,9 +24,14 @@ _PAIRS_PER_ROW = 10
 # Expected number of sampled rows of a key that is only just hot, on its larger side.
 _SAMPLED_ROWS = 20
 
+# Up to so many hot keys become part of the plan. A longer list is stored as a table.
+_KEYS_IN_PLAN = 1_000
+
 # A column of whole numbers that tell the rows of a hot key apart. A row must get the same number
 # when lost work is redone, or it could be joined twice or not at all.
 _SPREAD = "_spread"
+Spread = Callable[[DataFrame], DataFrame]
+
 _SALTS = ("_left_salt", "_right_salt")
 
 
@@ -49,12 +49,21 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, *attributes: str) -
 
 
 def attach(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    in_file_order: bool = False,
 ) -> DataFrame:
-    """Join ``rows``, in which keys may be hot, to a summary with only a few rows per key."""
+    """Join ``rows``, in which keys may be hot, to a summary with only a few rows per key.
+
+    A hot key stays spread over as many tasks as it comes from. A caller who knows that the rows
+    come straight from files, and so in one order on every attempt, can have it spread row by row.
+    """
     if is_small(rows.select(*keys)) or will_be_broadcast(summary):
         return rows.join(summary, list(keys), how)
-    return _join(rows, summary, keys, how, hot_keys(keys, rows))
+    spread = _by_position if in_file_order else _by_task
+    return _join(rows, summary, keys, how, hot_keys(keys, rows), spread)
 
 
 def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,7 +77,7 @@ def join_facts(
 ) -> DataFrame:
     """Join two tables in either of which keys may be hot. ``how`` is ``left`` or ``inner``."""
     # Even small tables are probed, since a few thousand rows a side can make millions of pairs.
-    return _join(left, right, keys, how, hot_keys(keys, left, right))
+    return _join(left, right, keys, how, hot_keys(keys, left, right), _by_sorted_position)
 
 
 def hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> DataFrame:
@@ -110,7 +119,7 @@ def hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None = Non
 
 
 def _join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: DataFrame
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: DataFrame, spread: Spread
 ) -> DataFrame:
     """Join, laying each key from :func:`hot_keys` out on a grid of tasks.
 
@@ -119,18 +128,19 @@ def _join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Only inner and left joins can be salted, not {how!r}")
-    hot = checkpoint(hot)
-    if hot.isEmpty():
+    first = hot.limit(_KEYS_IN_PLAN + 1).toArrow()
+    if not len(first):
         return left.join(right, list(keys), how)
-    hot = materialize(hot)
+    is_complete = len(first) <= _KEYS_IN_PLAN
+    hot = hot.sparkSession.createDataFrame(first, hot.schema) if is_complete else materialize(hot)
     hot = F.broadcast(hot) if is_small_dimension(hot) else hot
 
     right = right.dropna(subset=list(keys)).withColumn("_matched", F.lit(True))
-    left = _salt(left, keys, hot, own="left", other="right")
-    right = _salt(right, keys, hot, own="right", other="left").drop("_left_ways", "_right_ways")
+    left = _salt(left, keys, hot, spread, own="left", other="right")
+    right = _salt(right, keys, hot, spread, own="right", other="left")
     # A key that is hot on the right has a match somewhere, so its empty cells are not misses.
     return (
-        left.join(right, [*keys, *_SALTS], how)
+        left.join(right.drop("_left_ways", "_right_ways"), [*keys, *_SALTS], how)
         .where("_matched OR _right_ways = 1")
         .drop("_matched", "_left_ways", "_right_ways", *_SALTS)
     )
@@ -140,18 +150,26 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _with_spread(df: DataFrame) -> DataFrame:
-    # A hash of the row would not separate exact copies, but their position does. After a shuffle,
-    # a task that runs again may see its rows in another order, and only its number can be used.
-    if reads_files_in_order(df):
-        return df.withColumn(_SPREAD, F.xxhash64(F.monotonically_increasing_id()))
+def _by_task(df: DataFrame) -> DataFrame:
     return df.withColumn(_SPREAD, F.spark_partition_id())
 
 
-def _salt(df: DataFrame, keys: Sequence[str], hot: DataFrame, own: str, other: str) -> DataFrame:
+def _by_position(df: DataFrame) -> DataFrame:
+    return df.withColumn(_SPREAD, F.xxhash64(F.monotonically_increasing_id()))
+
+
+def _by_sorted_position(df: DataFrame) -> DataFrame:
+    # A hash of the row would not separate exact copies, but their position does. A task that runs
+    # again may get its rows in another order, so the hot ones are first put in a fixed one.
+    order = F.when(F.isnotnull("_hot_key"), F.xxhash64(F.to_json(F.struct(*df.columns))))
+    return _by_position(df.sortWithinPartitions(order))
+
+
+def _salt(
+    df: DataFrame, keys: Sequence[str], hot: DataFrame, spread: Spread, own: str, other: str
+) -> DataFrame:
     return (
-        _with_spread(df)
-        .join(hot, F.struct(*keys) == F.col("_hot_key"), "left")
+        spread(df.join(hot, F.struct(*keys) == F.col("_hot_key"), "left"))
         .fillna(1, ["_left_ways", "_right_ways"])
         .withColumn(f"_{own}_salt", F.expr(f"int(pmod({_SPREAD}, _{own}_ways))"))
         .withColumn(f"_{other}_salt", F.expr(f"explode(sequence(0, _{other}_ways - 1))"))

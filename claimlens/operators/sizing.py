@@ -1,7 +1,5 @@
 """Checks of an input that decide between a simple plan and one that holds at any size."""
 
-import re
-
 from pyspark.sql import DataFrame
 
 from claimlens.sources.storage import materialize
@@ -30,12 +28,6 @@ def will_be_broadcast(df: DataFrame) -> bool:
     return _estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def reads_files_in_order(df: DataFrame) -> bool:
-    """Whether ``df`` comes from files without a shuffle, so that its row order is repeatable."""
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    return "FileScan" in plan and not re.search(r"\b(Exchange|Scan|BatchScan)\b", plan)
-
-
 def reuse(df: DataFrame) -> DataFrame:
     """Prepare a result that several branches of a plan read, so its input is scanned only once."""
     return df if is_small(df) else materialize(df)

@@ -46,7 +46,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
         .select(*block, (F.sum("lines").over(through_block) - F.col("last")).alias("shift"))
     )
-    return attach(lines, shifts, block).selectExpr(
+    return attach(lines, shifts, block, in_file_order=True).selectExpr(
         "file_name", "position + shift AS line_no", "raw_line"
     )
 

@@ -8,11 +8,11 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.models.dataset import Dataset
 from claimlens.operators import joins, ordering, sizing
 from claimlens.operators.spans import days_in_spans
 from claimlens.operators.stacking import side_by_side
 from claimlens.session import changed_settings
+from claimlens.sources.storage import checkpoint
 from tests.support import frame, values
 
 
@@ -57,23 +57,18 @@ def test_copies_within_one_file_are_spread(spark, as_if_large, tmp_path):
     copies = frame(spark, "key string", [{"key": "hot"}] * 3_000)
     copies.coalesce(1).write.parquet(str(tmp_path / "copies"))
     rows = spark.read.parquet(str(tmp_path / "copies"))
-    assert largest_share(joins.attach(rows, rows.groupBy("key").count(), ["key"])) < 0.4
-
-
-def test_row_order_is_trusted_only_straight_from_files(spark, odd_dir):
-    data = Dataset(spark, odd_dir)
-    named = joins.lookup(data.claims, data.retailers, "retailer_id", "retailer_name")
-    assert sizing.reads_files_in_order(named)
-    assert not sizing.reads_files_in_order(named.repartition(3))
-    assert not sizing.reads_files_in_order(named.groupBy("retailer_name").count())
+    summary = rows.groupBy("key").count()
+    assert largest_share(joins.attach(rows, summary, ["key"], in_file_order=True)) < 0.4
+    assert largest_share(joins.join_facts(rows, summary, ["key"])) < 0.4
 
 
-def test_shuffled_rows_reach_the_same_task_in_whatever_order_they_arrive(spark, as_if_large):
+@pytest.mark.parametrize("join", [joins.attach, joins.join_facts])
+def test_shuffled_rows_reach_the_same_task_in_whatever_order_they_arrive(spark, as_if_large, join):
     shuffled = spark.range(2_000).withColumn("key", F.lit("hot")).repartition(16, "id")
     summary = frame(spark, "key string", [{"key": "hot"}])
 
     def tasks(order):
-        joined = joins.attach(shuffled.sortWithinPartitions(order), summary, ["key"])
+        joined = join(checkpoint(shuffled.sortWithinPartitions(order)), summary, ["key"])
         return dict(values(joined.withColumn("task", F.spark_partition_id()), "id", "task"))
 
     first_attempt = tasks(F.asc("id"))
