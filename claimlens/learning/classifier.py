@@ -49,7 +49,7 @@ def fit(
     )
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASH_SLOTS)
     model = Pipeline(stages=[hasher, regression]).fit(training)
-    if model.stages[-1].summary.totalIterations >= max_iterations:
+    if len(model.stages[-1].summary.objectiveHistory) > max_iterations:
         raise RuntimeError(f"The model of {label} did not converge in {max_iterations} iterations")
     return model
 

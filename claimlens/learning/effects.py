@@ -10,7 +10,7 @@ there may be any number of members, and a step brings only a few sums per factor
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.exact import money_sum
@@ -111,11 +111,8 @@ def _solve(
         kept = sizes[-1] / sizes[-2] if len(sizes) > 1 else 0.0
         state = state.withColumn("residual", residual - offsets)
         state = state.withColumn("direction", residual / diagonal + direction * kept)
-        sums = Observation()
-        wanted = {"along": direction * product, "shift": direction * shipments}
-        observed = (F.sum(value).alias(name) for name, value in wanted.items())
-        state = materialize(_with_neighbours(state, pairs).observe(sums, *observed))
-        along, shift = sums.get["along"], sums.get["shift"]
+        state = materialize(_with_neighbours(state, pairs))
+        along, shift = state.agg(F.sum(direction * product), F.sum(direction * shipments)).first()
         step = sizes[-1] / (along - shift**2 / count)
         state = state.withColumns(
             {

@@ -17,7 +17,9 @@ from claimlens.learning import (
     queries,
     segments,
 )
+from claimlens.marts.definitions import SOURCE_TABLES
 from claimlens.models.dataset import Dataset
+from claimlens.plans.publish import materialize_marts
 from claimlens.sources import schemas
 from tests.support import frame, rows_of, stated_rows, values
 
@@ -156,6 +158,12 @@ def test_effects_of_thousands_of_ids_satisfy_the_ridge_equations(spark):
     assert residuals == pytest.approx({m: 10 * (v - base) for m, v in adjusted.items()}, abs=1e-5)
 
 
+def test_models_still_score_in_a_session_that_has_run_other_jobs(spark, empty_dir, tmp_path):
+    Dataset(spark, empty_dir).export_csv(SOURCE_TABLES, str(tmp_path))
+    materialize_marts(spark, str(tmp_path), str(tmp_path / "marts"))
+    assert rows_of(queries.predict_claim_validity(spark, empty_dir)) == []
+
+
 def test_a_fit_that_does_not_converge_is_an_error(spark, odd_dir):
     data = Dataset(spark, odd_dir)
     with pytest.raises(RuntimeError, match="did not converge"):
