@@ -1,5 +1,7 @@
 """Loading delivered CSV files into a typed table, each file once, with bad lines set aside."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,7 +10,7 @@ from claimlens.operators.joins import without_keys
 from claimlens.operators.stacking import stack
 from claimlens.sources import schemas
 from claimlens.sources.lines import check_headers, parse_lines, read_lines
-from claimlens.sources.storage import literal_pattern
+from claimlens.sources.storage import literal_pattern, materialize
 from claimlens.sources.versions import VersionedFolder
 
 _BOOKKEEPING = schemas.schema_of(problem=schemas.TEXT, status=schemas.TEXT)
@@ -26,13 +28,12 @@ class IngestedTable:
         self.schema = schema
         self._loads = VersionedFolder(spark, path)
 
-    def load_folder(self, landing_dir: str) -> None:
-        """Load the CSV files of a folder. Files loaded before are not even opened."""
+    def load_folder(self, landing_dir: str, files_per_load: int = 50_000) -> None:
+        """Load the CSV files of a folder, so many at a time. Those loaded before are not opened."""
         listing = self.spark.read.format("binaryFile").load(landing_dir, pathGlobFilter="*.csv*")
         names = listing.select(F.col("_metadata.file_path").alias("file_name"), "path")
-        # Spark keeps the listing of every file source in memory as well.
-        paths = [literal_pattern(row.path) for row in self._not_loaded(names).collect()]
-        if paths:
+        new_files = materialize(self._not_loaded(names)).toLocalIterator()
+        while paths := [literal_pattern(row.path) for row in islice(new_files, files_per_load)]:
             self._store(read_lines(self.spark, paths))
 
     def load_lines(self, lines: DataFrame) -> None:

@@ -92,10 +92,7 @@ def load_marts(
     missing = [name for name in paths if not storage.exists(spark, f"{paths[name]}/_SUCCESS")]
     if missing:
         raise FileNotFoundError(f"Marts missing from {output_dir}: {', '.join(missing)}")
-    return {
-        mart.folder: csv_files.read_csv(spark, path, mart.schema, keep_empty_text=True)
-        for mart, path in zip(marts, paths.values())
-    }
+    return {m.folder: csv_files.read_written(spark, paths[m.folder], m.schema) for m in marts}
 
 
 def control_totals(loaded: Mapping[str, DataFrame]) -> DataFrame:

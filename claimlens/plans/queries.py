@@ -85,8 +85,7 @@ def csv_sink(
     """Export a source table as CSV in place of any earlier export, and read the files back."""
     output_dir = output_dir or session_folder(spark, "export")
     Tables(spark, data_dir).export_csv([table], output_dir)
-    path = f"{output_dir}/{table}.csv"
-    return csv_files.read_csv(spark, path, schemas.TABLES[table], keep_empty_text=True)
+    return csv_files.read_written(spark, f"{output_dir}/{table}.csv", schemas.TABLES[table])
 
 
 def ingest_deduction_files(

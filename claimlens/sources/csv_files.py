@@ -36,11 +36,7 @@ _NULL_STAND_IN = "\uffff\0null\0\uffff"
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    multiline: bool = True,
-    keep_empty_text: bool = False,
+    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True
 ) -> DataFrame:
     """Read a CSV file or all under a folder, failing on a missing column or a malformed value.
 
@@ -50,12 +46,9 @@ def read_csv(
 
     A file whose values may hold line breaks is read by one task, and its own kind of line end is
     read as a line feed in them. Declare ``multiline=False`` if none do, and files are split between
-    tasks. An empty field is null. So is a quoted one, as some tools quote every field, unless
-    ``keep_empty_text`` says that it means the empty text.
+    tasks. An empty field is null. So is a quoted one, as some tools quote every field.
     """
     options = {**READ_OPTIONS, "multiLine": multiline, "recursiveFileLookup": True}
-    if keep_empty_text:
-        options["nullValue"] = _NULL_STAND_IN
     if schema is None:
         return spark.read.options(**options).csv(path, inferSchema=True, enforceSchema=False)
 
@@ -70,6 +63,12 @@ def read_csv(
     return stack(conformed) if conformed else schemas.empty_table(spark, schema)
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Exactly the rows that :func:`csv_writer` wrote, with empty text kept apart from null."""
+    reader = spark.read.options(**READ_OPTIONS, multiLine=True, nullValue=_NULL_STAND_IN)
+    return reader.csv(path, schema=schema, enforceSchema=False)
+
+
 def csv_writer(df: DataFrame) -> DataFrameWriter:
     """A writer for the dialect of :func:`read_csv`. Null is an empty field, empty text ``""``."""
     exact_times = "yyyy-MM-dd HH:mm:ss.SSSSSS"

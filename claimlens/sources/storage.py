@@ -81,7 +81,7 @@ def literal_pattern(path: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder for working data that every executor can reach and that outlives any of them.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a temporary folder until it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -90,6 +90,8 @@ def shared_folder(spark: SparkSession) -> str:
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="claimlens-")
+    file_system, location = hadoop_path(spark, folder)
+    file_system.deleteOnExit(location)
     context.setCheckpointDir(folder)
     return folder
 
