@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from claimlens.audits.quality import column_profile
 from claimlens.models.dataset import Dataset
 from claimlens.operators.stacking import side_by_side, stack
-from claimlens.plans import claim_store, kpi_store, layers, ledger, publish, source_load
+from claimlens.plans import (
+    claim_store,
+    dispute_cases,
+    kpi_store,
+    layers,
+    ledger,
+    publish,
+    source_load,
+)
 from claimlens.plans.ingest import IngestedTable
 from claimlens.sources import csv_files, lines, schemas
 from claimlens.sources.storage import materialize, session_folder
@@ -151,6 +159,24 @@ def claim_balance_rollforward(
     return ledger.balance_rollforward(spark.read.parquet(path))
 
 
+def export_dispute_cases(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    part_entries: int = dispute_cases.PART_ENTRIES,
+    list_ids: bool = True,
+) -> DataFrame:
+    """Write open claims as one JSON case per retailer and shipment, and report on those files.
+
+    Turn ``list_ids`` off where one case may have more claim ids than a single value should hold.
+    """
+    data = Dataset(spark, data_dir)
+    output_dir = output_dir or session_folder(spark, "disputes")
+    dispute_cases.export_cases(data.claims, data.shipments, output_dir, part_entries)
+    report = dispute_cases.case_report(dispute_cases.read_cases(spark, output_dir))
+    return report if list_ids else report.drop("deduction_ids")
+
+
 def _ingest(tables: Tables, name: str, output_dir: str | None = None) -> IngestedTable:
     output_dir = output_dir or session_folder(tables.spark, "ingest")
     table = IngestedTable(tables.spark, output_dir, DELIVERIES[name])
