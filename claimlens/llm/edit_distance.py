@@ -42,6 +42,17 @@ def banded_distance(left: Column, right: Column, limit: int) -> Column:
     )
 
 
+def common_start(left: Column, right: Column) -> Column:
+    """The number of characters with which two texts begin alike."""
+    return _first_difference(_characters(left), _characters(right)) - 2
+
+
+def _first_difference(left: Column, right: Column) -> Column:
+    """The first place, from 1, at which two arrays differ or both have ended."""
+    same = F.zip_with(left, right, lambda a, b: a.eqNullSafe(b))
+    return F.array_position(F.concat(same, F.array(F.lit(False))), False).cast("int")
+
+
 def _characters(text: Column) -> Column:
     """A space, then a text's characters. Alone, the empty text would split into an empty one."""
     return F.split(F.concat(F.lit(" "), text), "")
@@ -49,9 +60,8 @@ def _characters(text: Column) -> Column:
 
 def _reversed_rests(pair: Column) -> Column:
     """Two arrays backwards and without their common start, which changes no distance."""
-    same = F.zip_with(pair[0], pair[1], lambda a, b: a.eqNullSafe(b))
     return let(
-        F.array_position(F.concat(same, F.array(F.lit(False))), False).cast("int"),
+        _first_difference(pair[0], pair[1]),
         lambda first: F.transform(pair, lambda xs: F.reverse(F.slice(xs, first, F.size(xs)))),
     )
 

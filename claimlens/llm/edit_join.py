@@ -4,30 +4,51 @@
 the number of segments between it and the nearer end. So each line is indexed by its segments, and
 probes the index with the few substrings at which a segment of a line no longer than itself can be.
 Lines of about the same length have segments of the same width, and so share their probes.
+
+Lines made from one template all share a segment. Such a crowd is not compared pair by pair, but
+indexed again by what is left of its lines without that segment and the template's ends. That loses
+no pair, as cutting equally much off the same end of two texts never raises their distance.
 """
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.edit_distance import banded_distance, character_sketch
-from claimlens.llm.steps import TILE, beside, store, tiled
+from claimlens.llm.edit_distance import banded_distance, character_sketch, common_start
+from claimlens.llm.steps import TILE, beside, store, tile_grids, tiled
+from claimlens.operators.joins import lookup
+from claimlens.operators.stacking import stack
 
 # Widths are rounded down to so many binary digits, so segments cover 8/9 of a long line or more.
 _WIDTH_DIGITS = 4
 
+# A segment with more tiles than this on both sides is a crowd. After the last level, it is tiled.
+_CROWD_TILES = 8
+_LEVELS = 8
+
+# The share of a crowd that may depart from the ends of its template.
+_STRAY_SHARE = 0.02
+
+# What a line keeps through all levels. Its size is its length before anything was cut.
+_SUMMARY = ("line_id", "size", "sketch")
+
 
 def with_probes(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Add the ``chars`` of each ``line``, and its ``probes``, which begin with its own segments."""
+    """Add the ``chars`` of each ``line``, and its ``probes``, which begin with its own segments.
+
+    ``spans`` has the ``start``, from 1, and the ``width`` of each probe.
+    """
     measured = lines.withColumn("chars", F.length("line")).withColumns(
         {
             "width": _width(F.col("chars"), max_edits),
             "narrower": _width(F.col("chars") - max_edits, max_edits),
         }
     )
-    own = _substring_keys(F.col("width"), max_edits)
-    shorter = _substring_keys(F.col("narrower"), max_edits)
-    extra = F.when(F.col("narrower") < F.col("width"), shorter).otherwise(F.array())
-    return measured.withColumn("probes", F.concat(own, extra)).drop("width", "narrower")
+    own, shorter = (_substrings(F.col(name), max_edits) for name in ("width", "narrower"))
+    differ = F.col("narrower") < F.col("width")
+    both = {n: F.concat(own[n], F.when(differ, shorter[n]).otherwise(F.array())) for n in own}
+    return measured.withColumns(both).drop("width", "narrower")
 
 
 def possible_members(probed: DataFrame, max_edits: int) -> DataFrame:
@@ -53,7 +74,8 @@ def similar_lines(lines: DataFrame, max_edits: int = 2, tile_rows: int = 4096) -
 
     ``lines`` has a ``line`` and a ``line_id`` that stands for it. Repeated rows count once, and a
     null line is in no pair. Lines that share a segment are compared by length and character counts
-    inside the join, so that only likely pairs become rows. Very common segments are tiled.
+    inside the join, so that only likely pairs become rows. Common segments are cut into tiles of
+    about ``tile_rows`` a side.
     """
     lines = store(
         lines.select("line_id", "line")
@@ -61,24 +83,7 @@ def similar_lines(lines: DataFrame, max_edits: int = 2, tile_rows: int = 4096) -
         .distinct()
         .withColumn("sketch", character_sketch(F.col("line")))
     )
-    probed = with_probes(lines, max_edits)
-    columns = ("line_id", "chars", "sketch")
-    segments, probes = tiled(
-        probed.select(*columns, F.explode(F.slice("probes", 1, max_edits + 1)).alias("key")),
-        probed.select(*columns, F.explode(F.array_distinct("probes")).alias("key")),
-        "key",
-        "line_id",
-        tile_rows,
-    )
-    candidates = (
-        segments.alias("a")
-        .join(probes.alias("b"), ["key", *TILE])
-        .where(f"bit_count(a.sketch ^ b.sketch) <= {2 * max_edits} - (b.chars - a.chars)")
-        .where(f"b.chars - a.chars BETWEEN 0 AND {max_edits}")
-        .where("a.chars < b.chars OR a.line_id < b.line_id")
-        .selectExpr("a.line_id AS left_id", "b.line_id AS right_id")
-        .distinct()
-    )
+    candidates = stack(_candidates_by_level(lines, max_edits, tile_rows)).distinct()
     edits = banded_distance(F.col("left_line"), F.col("right_line"), max_edits)
     return (
         candidates.join(lines.selectExpr("line_id AS left_id", "line AS left_line"), "left_id")
@@ -89,26 +94,85 @@ def similar_lines(lines: DataFrame, max_edits: int = 2, tile_rows: int = 4096) -
     )
 
 
-def _width(chars: Column, max_edits: int) -> Column:
-    exact = (F.greatest(chars, F.lit(0)) / (max_edits + 1)).cast("int")
-    spare_digits = F.greatest(F.length(F.bin(exact)) - _WIDTH_DIGITS, F.lit(0))
-    return exact.bitwiseAND(F.call_function("shiftleft", F.lit(-1), spare_digits))
+def _candidates_by_level(lines: DataFrame, max_edits: int, tile_rows: int) -> Iterator[DataFrame]:
+    """The likely pairs outside crowds, then those inside them, and so on until none is left."""
+    indexed = probing = lines.selectExpr("*", "length(line) AS size", "0L AS crowd")
+    for level in range(1, _LEVELS + 1):
+        segments = _entries(indexed, max_edits).where(F.col("n") <= max_edits)
+        sides = segments, _entries(probing, max_edits)
+        grids = tile_grids(*sides, "key", tile_rows)
+        crowds = grids.where(F.least("n_rows", "n_columns") > _CROWD_TILES)
+        if level == _LEVELS or crowds.isEmpty():
+            yield _likely_pairs(sides, grids, max_edits)
+            return
+        sides = [lookup(side, crowds, "key", "n_rows") for side in sides]
+        crowded = F.expr("isnotnull(n_rows) AND span.width > 0")
+        yield _likely_pairs([side.where(~crowded) for side in sides], grids, max_edits)
+        indexed, probing = _without_templates([side.where(crowded) for side in sides])
+
+
+def _entries(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Probe number ``n`` of each line, with a ``key`` that matches only within its ``crowd``."""
+    return (
+        with_probes(lines, max_edits)
+        .select("*", F.posexplode("probes").alias("n", "probe"))
+        .selectExpr(*_SUMMARY, "line", "n", "xxhash64(crowd, probe) AS key", "spans[n] AS span")
+    )
 
 
-def _substring_keys(width: Column, max_edits: int) -> Column:
-    """Keys of the substrings at which segments of this width can be, the unshifted ones first."""
+def _likely_pairs(sides: Sequence[DataFrame], grids: DataFrame, max_edits: int) -> DataFrame:
+    narrow = (side.select(*_SUMMARY, "key") for side in sides)
+    segments, probes = tiled(*narrow, "key", "line_id", grids)
+    return (
+        segments.alias("a")
+        .join(probes.alias("b"), ["key", *TILE])
+        .where(f"bit_count(a.sketch ^ b.sketch) <= {2 * max_edits} - (b.size - a.size)")
+        .where(f"b.size - a.size BETWEEN 0 AND {max_edits}")
+        .where("a.size < b.size OR a.line_id < b.line_id")
+        .selectExpr("a.line_id AS left_id", "b.line_id AS right_id")
+    )
 
-    def key(segment: int, shift: int) -> Column:
-        from_end = F.col("chars") - width * (max_edits + 1 - segment)
-        start = width * segment if 2 * segment <= max_edits else from_end
-        return F.xxhash64(width, F.lit(segment), F.col("line").substr(start + (shift + 1), width))
 
-    shifts = sorted(range(-max_edits, max_edits + 1), key=abs)
-    return F.array(
-        *(
-            key(segment, shift)
-            for shift in shifts
-            for segment in range(max_edits + 1)
-            if abs(shift) <= min(segment, max_edits - segment)
+def _without_templates(sides: Sequence[DataFrame]) -> list[DataFrame]:
+    """Cut its crowd's segment out of each line, and as much off its ends as most of them share.
+
+    The ends are measured on one tile of the crowd. They decide the work, but never the result.
+    """
+    rest = F.overlay("line", F.lit(""), "span.start", "span.width")
+    rests = [side.withColumn("line", rest) for side in sides]
+    tile = store(rests[0].where("pmod(xxhash64(line_id), n_rows) = 0").select("key", "line"))
+    models = store(tile.groupBy("key").agg(F.min_by("line", F.xxhash64("line")).alias("model")))
+    head = common_start(F.col("line"), F.col("model"))
+    tail = common_start(F.reverse("line"), F.reverse("model"))
+    ends = store(
+        tile.join(models, "key")
+        .groupBy("key")
+        .agg(
+            F.percentile_approx(head, _STRAY_SHARE).alias("head"),
+            F.percentile_approx(tail, _STRAY_SHARE).alias("tail"),
         )
     )
+    middle = "substr(line, head + 1, length(line) - head - tail) AS line"
+    measured = (lookup(side, ends, "key", "head", "tail") for side in rests)
+    return [
+        store(side.fillna(0, ["head", "tail"]).selectExpr(*_SUMMARY, middle, "key AS crowd"))
+        for side in measured
+    ]
+
+
+def _width(chars: Column, max_edits: int) -> Column:
+    exact = (F.greatest(chars, F.lit(0)) / (max_edits + 1)).cast("int")
+    spare_digits = F.greatest(F.length(F.bin(exact)) - _WIDTH_DIGITS, F.lit(0))
+    return exact.bitwiseAND(F.call_function("shiftleft", F.lit(-1), spare_digits))
+
+
+def _substrings(width: Column, max_edits: int) -> dict[str, Column]:
+    """The ``probes`` and ``spans`` at which segments of this width can be, the unshifted first."""
+    probes, spans = [], []
+    for shift in sorted(range(-max_edits, max_edits + 1), key=abs):
+        for segment in range(abs(shift), max_edits - abs(shift) + 1):
+            from_end = F.col("chars") - width * (max_edits + 1 - segment)
+            start = (width * segment if 2 * segment <= max_edits else from_end) + (shift + 1)
+            probes.append(F.xxhash64(width, F.lit(segment), F.col("line").substr(start, width)))
+            spans.append(F.struct(start.alias("start"), width.alias("width")))
+    return {"probes": F.array(*probes), "spans": F.array(*spans)}

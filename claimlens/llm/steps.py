@@ -31,16 +31,10 @@ def beside(narrow: DataFrame) -> DataFrame:
     return narrow.hint("shuffle_hash")
 
 
-def tiled(
-    left: DataFrame, right: DataFrame, key: str, identity: str, tile_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Add the ``TILE`` columns, which cut crowded keys into tiles of about ``tile_rows`` a side.
-
-    Any left and right row of one key meet in exactly one tile. ``identity`` names a column that
-    tells the rows of a key apart, so that a row goes to the same tile when its task runs again.
-    """
+def tile_grids(left: DataFrame, right: DataFrame, key: str, tile_rows: int) -> DataFrame:
+    """The ``n_rows`` and ``n_columns`` of each key with several tiles, ``tile_rows`` a side."""
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    crowded = store(
+    return store(
         sides.groupBy(key)
         .agg(
             F.ceil(F.count_if("is_left") / tile_rows).alias("n_rows"),
@@ -49,8 +43,18 @@ def tiled(
         .where("n_rows * n_columns > 1")
     )
 
+
+def tiled(
+    left: DataFrame, right: DataFrame, key: str, identity: str, grids: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Add the ``TILE`` columns, which cut crowded keys by their :func:`tile_grids`.
+
+    Any left and right row of one key meet in exactly one tile. ``identity`` names a column that
+    tells the rows of a key apart, so that a row goes to the same tile when its task runs again.
+    """
+
     def place(side: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup(side, crowded, key, "n_rows", "n_columns").selectExpr(
+        return lookup(side, grids, key, "n_rows", "n_columns").selectExpr(
             *side.columns,
             f"int(pmod(xxhash64({identity}), coalesce(n_{own}s, 1))) AS tile_{own}",
             f"explode(sequence(0, int(coalesce(n_{other}s, 1)) - 1)) AS tile_{other}",

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.sampling import bounded_sample
-from claimlens.llm.steps import TILE, tiled
+from claimlens.llm.steps import TILE, tile_grids, tiled
 
 BITS = 64
 
@@ -92,7 +92,9 @@ def spanning_links(
             "crossed = 0 AS at_home",
         )
     )
-    points, queries = tiled(routed.where("at_home"), routed, "shard", "fingerprint", 8 * shard_rows)
+    sides = routed.where("at_home"), routed
+    grids = tile_grids(*sides, "shard", 8 * shard_rows)
+    points, queries = tiled(*sides, "shard", "fingerprint", grids)
 
     def link(tile: pa.Table) -> pa.Table:
         values, is_point = tile["fingerprint"].to_numpy(), tile["is_point"].to_numpy()

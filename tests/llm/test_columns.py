@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimlens.llm import batches
 from claimlens.llm.columns import document_key, located_matches, running_sums
 from claimlens.llm.sampling import bounded_sample
-from claimlens.llm.steps import TILE, tiled
+from claimlens.llm.steps import TILE, tile_grids, tiled
 from tests.llm.support import documents
 from tests.support import frame, rows_of, values
 
@@ -43,7 +43,7 @@ def test_words_of_a_sliced_batch():
 
 def test_every_pair_of_a_crowded_key_meets_in_one_small_tile(spark):
     rows = spark.range(300).withColumn("k", F.greatest(F.col("id") - 199, F.lit(0)))
-    left, right = tiled(rows, rows, "k", "id", tile_rows=50)
+    left, right = tiled(rows, rows, "k", "id", tile_grids(rows, rows, "k", tile_rows=50))
     pairs = rows_of(left.join(right.withColumnRenamed("id", "other"), ["k", *TILE]))
     assert len(pairs) == len({(pair["id"], pair["other"]) for pair in pairs}) == 200 * 200 + 100
     tiles = Counter((pair["k"], pair["tile_row"], pair["tile_column"]) for pair in pairs)

@@ -2,13 +2,16 @@
 
 import random
 from itertools import combinations
+from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.llm.edit_distance import banded_distance, character_sketch
+from claimlens.llm import edit_join
+from claimlens.llm.edit_distance import banded_distance, character_sketch, common_start
 from claimlens.llm.edit_join import similar_lines
 from claimlens.llm.line_dedup import dedup_lines
+from claimlens.llm.steps import tile_grids
 from tests.llm.support import clashes_survive, documents, uses_python, with_clashes
 from tests.support import frame, rows_of, values
 
@@ -44,12 +47,13 @@ def test_distance_and_its_lower_bound(spark, limit):
     a, b = F.col("a"), F.col("b")
     flipped = F.bit_count(character_sketch(a).bitwiseXOR(character_sketch(b)))
     measured = frame(spark, "a string, b string", pairs).withColumns(
-        {"edits": banded_distance(a, b, limit), "flipped": flipped}
+        {"edits": banded_distance(a, b, limit), "flipped": flipped, "alike": common_start(a, b)}
     )
     for row in rows_of(measured):
         edits = distance(row["a"], row["b"])
         assert row["edits"] == (edits if edits <= limit else None), row
         assert row["flipped"] <= 2 * edits - abs(len(row["a"]) - len(row["b"])), row
+        assert row["alike"] == len(commonprefix([row["a"], row["b"]])), row
 
 
 @pytest.mark.parametrize(("max_edits", "tile_rows"), [(1, 4096), (2, 4), (3, 4096)])
@@ -64,6 +68,28 @@ def test_join_finds_every_pair(spark, max_edits, tile_rows):
     assert sorted((*sorted((a, b)), edits) for a, b, edits in found.collect()) == expected
 
 
+def test_lines_of_one_template_are_told_apart_and_lose_no_pair(spark, monkeypatch):
+    rng = random.Random(4)
+    filled = [f"Order no. {rng.getrandbits(36):09x} is sent." for _ in range(150)]
+    lines = sorted({*filled, *(edited(rng, line, rng.randint(1, 3)) for line in filled[:60])})
+    largest_grids = []
+
+    def recorded(*arguments):
+        grids = tile_grids(*arguments)
+        largest_grids.append(max((g["n_rows"] * g["n_columns"] for g in rows_of(grids)), default=1))
+        return grids
+
+    monkeypatch.setattr(edit_join, "tile_grids", recorded)
+    # Let many edited lines depart from the template's ends, as their pairs must be found too.
+    monkeypatch.setattr(edit_join, "_STRAY_SHARE", 0.3)
+    table = frame(spark, "line string", [{"line": line} for line in lines])
+    found = similar_lines(table.withColumn("line_id", F.col("line")), tile_rows=12)
+    expected = [(a, b, edits) for a, b in combinations(lines, 2) if (edits := distance(a, b)) <= 2]
+    assert len(expected) > 30
+    assert sorted((*sorted((a, b)), edits) for a, b, edits in found.collect()) == expected
+    assert largest_grids[0] > 100 and largest_grids[-1] < 10
+
+
 def test_a_line_goes_if_an_earlier_one_is_like_it(spark, as_if_large):
     rng = random.Random(7)
     pool = [*families(rng, [3, 19, 20, 21, 30, 48, 49, 60], 12), "", " \t"]
