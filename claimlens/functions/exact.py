@@ -30,7 +30,8 @@ def exact_sum(value: str, where: str | None = None) -> Column:
     plain = f"if({ordinary}, {value}, {value} * 0)"
     whole = f"bigint({plain})"
     millionths = f"bigint(rint(({plain} - {whole}) * 1e6))"
-    others = f"sum(cast(if({ordinary}, NULL, {value}) AS {EXACT}))"
+    # Spark casts before it filters, and even adding a null repacks the total. So both are guarded.
+    others = f"sum(cast(if({ordinary}, NULL, {value}) AS {EXACT})) FILTER (WHERE NOT ({ordinary}))"
     return F.expr(
         f"cast(cast(sum({whole}) + sum({millionths}) * 0.000001 AS {EXACT})"
         f" + cast(zeroifnull({others}) AS {EXACT}) AS {EXACT})"
