@@ -5,9 +5,12 @@ filtering sums the weight of all paths into every node. Backward sampling then w
 and takes each edge with its share of its node's sum, which draws whole paths exactly.
 
 The lattice falls apart wherever no piece holds two neighbouring bytes. Equal parts are filtered
-once, and all parts of a batch advance together.
+once, and all parts of a batch advance together. A long unbroken run would keep the others waiting,
+so it is handled on its own, with the same draws and the same result.
 """
 
+import math
+from array import array
 from collections.abc import Iterator
 from functools import partial
 
@@ -24,6 +27,8 @@ SMOOTHING = 0.5
 
 # The parts of a longer text are filtered in several lots, which bounds the memory that it takes.
 _LATTICE_BYTES = 2 << 20
+# A longer part is a run, such as a gene sequence or padding.
+_RUN_BYTES = 1024
 
 
 def encode_documents(
@@ -73,7 +78,7 @@ class Lattice:
     def __init__(self, parts: pa.Array, vocabulary: Vocabulary, smoothing: float):
         self.vocabulary, self.weights = vocabulary, smoothing * vocabulary.scores
         data, offsets = batches.flat_bytes(parts)
-        sizes = np.diff(offsets)
+        self.sizes = sizes = np.diff(offsets)
         firsts = offsets[:-1] + np.arange(len(sizes))
         self.lasts = firsts + sizes
 
@@ -83,11 +88,31 @@ class Lattice:
         self.longest[batches.ranges(firsts + 1, sizes)] = vocabulary.longest_pieces(data, reach)
 
         self.log_sums = np.zeros(len(self.longest))
+        is_run = sizes > _RUN_BYTES
+        self._filter_together(firsts[~is_run], sizes[~is_run])
+        for first, last in zip(firsts[is_run], self.lasts[is_run]):
+            self._filter_run(first, last)
+
+    def _filter_together(self, firsts: np.ndarray, sizes: np.ndarray) -> None:
         firsts = firsts[np.argsort(-sizes)]
         still_going = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
         for step, count in enumerate(still_going.tolist(), 1):
             self._filter(firsts[:count] + step)
 
+    def _filter_run(self, first: int, last: int) -> None:
+        """Filter one part with plain numbers, which for a single node beat arrays many times."""
+        longest, entering = self.longest[first + 1 : last + 1], {}
+        for piece in np.unique(longest).tolist():
+            edges = self.vocabulary.endings[: self.vocabulary.n_endings[piece], piece]
+            lengths, weights = self.vocabulary.lengths[edges], self.weights[edges]
+            entering[piece] = list(zip(lengths.tolist(), weights.tolist()))
+        sums = array("d", [0.0])
+        for piece in memoryview(longest):
+            paths = [sums[-length] + weight for length, weight in entering[piece]]
+            best = max(paths)
+            sums.append(best + math.log(sum([math.exp(path - best) for path in paths])))
+        self.log_sums[first : last + 1] = sums
+
     def _filter(self, nodes: np.ndarray) -> None:
         longest = self.longest[nodes]
         edges = self.vocabulary.endings[: self.vocabulary.n_endings[longest].max()].take(longest, 1)
@@ -103,18 +128,31 @@ class Lattice:
         self, parts: np.ndarray, places: np.ndarray, streams: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Sample backwards through parts that end at ``places``, giving each piece and its end."""
-        nodes = self.lasts[parts]
+        is_run = self.sizes[parts] > _RUN_BYTES
+        yield from map(self._walk_run, parts[is_run], places[is_run], streams[is_run])
+        nodes, places, streams = self.lasts[parts[~is_run]], places[~is_run], streams[~is_run]
         while len(nodes):
-            edges = self._draw_edges(nodes, _scrambled(streams + places) * 2.0**-64)
+            edges = self._draw_edges(nodes, streams + places)
             yield places, edges
             lengths = self.vocabulary.lengths[edges]
             nodes, places = nodes - lengths, places - lengths
             on = np.flatnonzero(self.longest[nodes] >= 0)
             nodes, places, streams = nodes[on], places[on], streams[on]
 
-    def _draw_edges(self, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
-        """For each node, the piece on whose share of the node's weight its uniform draw falls."""
-        chosen = self.longest[nodes]
+    def _walk_run(self, part: int, place: int, stream: int) -> tuple[np.ndarray, np.ndarray]:
+        """Draw an edge into every node of one part at once, and follow them back from its end."""
+        back = np.arange(self.sizes[part])
+        places = place - back
+        edges = self._draw_edges(self.lasts[part] - back, stream + places)
+        lengths, visited, at = self.vocabulary.lengths[edges].tolist(), array("q"), 0
+        while at < len(lengths):
+            visited.append(at)
+            at += lengths[at]
+        return places[visited], edges[visited]
+
+    def _draw_edges(self, nodes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """For each node, the piece on whose share of the node's weight its seed's draw falls."""
+        chosen, draws = self.longest[nodes], _scrambled(seeds) * 2.0**-64
         undecided, edges = np.arange(len(nodes)), chosen
         while len(undecided):
             draws = draws - np.exp(self._through(nodes, edges) - self.log_sums[nodes])

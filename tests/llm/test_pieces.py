@@ -68,7 +68,7 @@ def test_pieces_depend_on_key_and_seed_but_not_on_partitions(spark, vocabulary):
 def test_odd_rows_come_back_exactly(spark, vocabulary, model):
     rng = random.Random(1)
     texts = [None, "", " ", "  a\t\r\n b  ", "▁ <s> <0x41> ﬁ \0", "😀𝔘梦é", " " * 5000]
-    texts += ["a" * 20_000, prose(rng, 400_000)]
+    texts += ["a" * 500_000, prose(rng, 400_000)]
     texts += ["".join(chr(rng.randrange(0xD800)) for _ in range(200)) for _ in range(20)]
     docs = documents(spark, [(None, "no id"), (0, "twice"), (0, "twice"), *enumerate(texts, 1)])
     encoded = pieces.encode_documents(with_clashes(docs, "piece_ids"), vocabulary)
@@ -80,6 +80,18 @@ def test_odd_rows_come_back_exactly(spark, vocabulary, model):
     assert rows_of(pieces.encode_documents(documents(spark, []), vocabulary)) == []
 
 
+def test_unbroken_runs_get_the_pieces_that_stepping_together_gives(spark, vocabulary, monkeypatch):
+    letters = "".join(random.Random(2).choices("aert", k=3000))
+    texts = ["a" * 3000, "a" * 3000, " " * 2000, f"some words {letters} and {letters} é", "short"]
+    docs = documents(spark, enumerate(texts)).coalesce(1)
+    drawn = []
+    for run_bytes in (0, 1024, 10_000):
+        monkeypatch.setattr(pieces, "_RUN_BYTES", run_bytes)
+        drawn.append(values(pieces.encode_documents(docs, vocabulary), "piece_ids"))
+    assert drawn[0] == drawn[1] == drawn[2]
+    assert drawn[0][0] != drawn[0][1]
+
+
 def test_decoding_ids_that_encoding_never_gives(spark, vocabulary, model):
     word, lone_byte = model.piece_to_id("▁word"), model.piece_to_id("<0xC3>")
     given = [[model.bos_id(), word, model.eos_id()], [word, None, -5, 10**6, lone_byte]]
