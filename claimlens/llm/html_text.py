@@ -7,13 +7,14 @@ The best container is kept, with those of its siblings that look like more of th
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from claimlens.llm import batches
 from claimlens.llm.columns import text_or_empty
-from claimlens.llm.html_tree import HEADINGS, PROSE_TAGS, Block, Element, Page
+from claimlens.llm.html_tree import FURNITURE_LABEL, HEADINGS, PROSE_TAGS, Block, Element, Page
 
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # Points for an element whose tag or name says that it holds the content.
@@ -22,6 +23,8 @@ CONTENT_BONUS = 25
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
 # A list or box with more of its text in links is a menu.
 MENU_LINK_DENSITY = 0.5
+# Less text outside links than this may be stray words rather than an article.
+ARTICLE_CHARS = 200
 
 _TABLE_PARTS = ("table", "thead", "tbody", "tfoot", "tr")
 
@@ -47,7 +50,7 @@ def main_text(html: str) -> str:
     breaks in a row end a block. Of containers with equal points, the first one scored wins.
     """
     page = Page(html)
-    blocks = _without_furniture(page)
+    blocks = _without_labelled_boxes(page, _candidate_blocks(page))
     if not blocks:
         return ""
     chars = _subtree_sums(page, blocks, lambda block: len(block.text))
@@ -72,23 +75,35 @@ def main_text(html: str) -> str:
     return "\n\n".join(block.text for block in blocks if block.owner in kept)
 
 
-def _without_furniture(page: Page) -> list[Block]:
-    """The blocks outside furniture, and the headings in an article's own header.
+def _candidate_blocks(page: Page) -> list[Block]:
+    """The blocks that are not in furniture.
 
-    What wraps the headline and most of the text is the page's layout, whatever it is called.
+    What wraps the headline and most of the text is the page's layout, whatever it is called. So is
+    what wraps the longest article, if neither a headline nor an article is found outside furniture.
     """
-    prose = _subtree_sums(page, page.blocks, lambda block: len(block.text) - block.link_chars)
-    wrappers = set()
-    for element in reversed(page.elements):
-        if element.tag in ("h1", "main") or element in wrappers:
-            wrappers.update((element, element.parent))
-
+    prose = _subtree_sums(page, page.blocks, _prose_chars)
+    around_headline = _holders(page, lambda element: element.tag in ("h1", "main"))
+    layout = {box for box in around_headline if 2 * prose[box] > prose[page.elements[0]]}
+    blocks = _without_furniture(page, layout)
+    if sum(map(_prose_chars, blocks)) >= ARTICLE_CHARS:
+        return blocks
+    if any(box.tag == "h1" or box.is_article for box in _subtree_sums(page, blocks, _prose_chars)):
+        return blocks
+
+    loose = layout | {element for element in page.elements if element.may_wrap}
+    sizes = _subtree_sums(page, _without_furniture(page, loose), _prose_chars)
+    articles = [box for box, size in sizes.items() if box.is_article and size >= ARTICLE_CHARS]
+    longest = max(articles, key=sizes.get, default=None)
+    return _without_furniture(page, layout.union(_upwards(longest)))
+
+
+def _without_furniture(page: Page, layout: set[Element]) -> list[Block]:
+    """The blocks outside furniture other than ``layout``, and headings in an article's header."""
     dropped, in_article, title_boxes = set(), set(), set()
     for element in page.elements:
         if element.tag == "article" or element.parent in in_article:
             in_article.add(element)
         is_header = element.tag == "header" or "header" in element.classes
-        is_layout = element in wrappers and 2 * prose[element] > prose[page.elements[0]]
         if element.parent in title_boxes and element.tag in HEADINGS:
             continue
         if element.parent in dropped:
@@ -96,11 +111,60 @@ def _without_furniture(page: Page) -> list[Block]:
         elif element.is_furniture and element in in_article and is_header:
             dropped.add(element)
             title_boxes.add(element)
-        elif element.tag == "header" or element.is_furniture and not is_layout:
+        elif element.tag == "header" or element.is_furniture and element not in layout:
             dropped.add(element)
     return [block for block in page.blocks if block.owner not in dropped]
 
 
+def _without_labelled_boxes(page: Page, blocks: list[Block]) -> list[Block]:
+    """The blocks outside boxes that open with a label such as "3 comments".
+
+    A box that holds the headline, or that has no article text before it, may be the article itself.
+    """
+    labels, seen = [], 0
+    for place, block in enumerate(blocks):
+        if seen >= ARTICLE_CHARS and FURNITURE_LABEL.fullmatch(block.text) and not block.link_chars:
+            labels.append(place)
+        seen += _prose_chars(block)
+    if not labels:
+        return blocks
+
+    counts = _subtree_sums(page, blocks, lambda block: 1)
+    opened = _opened_elements(blocks)
+    spared = _holders(page, lambda element: element.tag in ("h1", "main"))
+    dropped = set()
+    for place in labels:
+        box = next((element for element in opened[place] if counts[element] > 1), None)
+        if box and box.tag in ("div", "section") and not box.is_content and box not in spared:
+            dropped.add(box)
+    for element in page.elements:
+        if element.parent in dropped:
+            dropped.add(element)
+    return [block for block in blocks if block.owner not in dropped]
+
+
+def _opened_elements(blocks: list[Block]) -> list[list[Element]]:
+    """For each block, the elements of which it is the first, from the inside out."""
+    opened, seen = [], set()
+    for block in blocks:
+        opened.append(list(takewhile(lambda element: element not in seen, _upwards(block.owner))))
+        seen.update(opened[-1])
+    return opened
+
+
+def _holders(page: Page, is_wanted: Callable[[Element], bool]) -> set[Element]:
+    """The wanted elements and all their ancestors."""
+    holders = set()
+    for element in page.elements[:0:-1]:
+        if element in holders or is_wanted(element):
+            holders.update((element, element.parent))
+    return holders
+
+
+def _prose_chars(block: Block) -> int:
+    return len(block.text) - block.link_chars
+
+
 def _subtree_sums(page: Page, blocks: list[Block], size: Callable[[Block], int]) -> Counter:
     """For each element that has any of these blocks below it, their total size."""
     sums = Counter()

@@ -36,7 +36,19 @@ FURNITURE_WORDS = frozenset(
     share sharing social related recommended popular trending
     comment comments commentlist replies reply respond discussion""".split()
 )
-CONTENT_WORDS = frozenset("article content entry main post story text body".split())
+# Those of them that are also used to describe an article's wrapper, as in sidebar-left.
+LAYOUT_WORDS = frozenset("sidebar side rail widget widgets ad ads share sharing social".split())
+# Words that name the article itself, and those that name any content.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+CONTENT_WORDS = ARTICLE_WORDS | {"content", "main", "text", "body"}
+# The whole of a heading or label that announces comments, adverts or other articles.
+FURNITURE_LABEL = re.compile(
+    r"(?:[0-9]+ )?(?:(?:reader |user )?comments?|replies|leave a (?:comment|reply)"
+    r"|kommentare?|commentaires?|comentarios?"
+    r"|advertisement|sponsored(?: content| links)?|anzeige|publicité|publicidad"
+    r"|related (?:articles|posts|stories)|you (?:may|might) also like)(?: \([0-9]+\))?:?",
+    re.IGNORECASE,
+)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?:[!?]|/(?![A-Za-z]))[^>]*+>?"""
@@ -69,7 +81,10 @@ _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element. ``block`` is the nearest one, itself included, that is not inline."""
+    """An element. ``block`` is the nearest one, itself included, that is not inline.
+
+    Furniture that ``may_wrap`` has a tag or name that some sites give to the article's wrapper.
+    """
 
     tag: str
     parent: "Element | None" = None
@@ -77,7 +92,9 @@ class Element:
     classes: str = ""
     is_silent: bool = False
     is_furniture: bool = False
+    may_wrap: bool = False
     is_content: bool = False
+    is_article: bool = False
 
 
 @dataclass(slots=True)
@@ -165,7 +182,8 @@ def _describe(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     element = Element(tag, parent, parent.block, attributes.get("class", ""))
     element.is_silent = parent.is_silent or tag in SILENT_TAGS
     element.is_furniture = tag in FURNITURE_TAGS
-    element.is_content = tag in ("article", "main")
+    element.may_wrap = tag == "form" or not element.is_furniture
+    element.is_content = element.is_article = tag in ("article", "main")
     if attributes:
         # A heading's id is made from its words, and says nothing of its purpose.
         named = ("class", "role") if tag in HEADINGS else ("class", "id", "role", "itemprop")
@@ -176,7 +194,12 @@ def _describe(tag: str, attributes: dict[str, str], parent: Element) -> Element:
         # In highlighted code, a class such as comment marks part of the text.
         in_code = parent.block.tag == "pre" or parent.tag == "code"
         element.is_furniture |= not (in_code or words.isdisjoint(FURNITURE_WORDS))
+        element.may_wrap &= words & FURNITURE_WORDS <= LAYOUT_WORDS
         element.is_content |= not words.isdisjoint(CONTENT_WORDS)
+        element.is_article |= attributes.get("id") == "content" or bool(words & ARTICLE_WORDS)
+        label = attributes.get("aria-label", "")
+        if tag in BLOCK_TAGS and ("data-ad-slot" in attributes or FURNITURE_LABEL.fullmatch(label)):
+            element.is_furniture, element.may_wrap = True, False
         element.is_silent |= (
             "hidden" in attributes
             or attributes.get("aria-hidden") == "true"

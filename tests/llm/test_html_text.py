@@ -47,6 +47,73 @@ def test_the_article_and_nothing_else(layout, surrounding):
     assert main_text(page) == "\n\n".join(blocks)
 
 
+STORY = [prose(random.Random(size), size) for size in (60, 45, 70, 30)]
+OPENING, ENDING = ("".join(f"<p>{text}</p>" for text in half) for half in (STORY[:2], STORY[2:]))
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="widget blog"><div class="post-body">{}{}</div></div><div>Built by us</div>',
+        '<div class="layout sidebar-left"><article>{}{}</article><aside>x</aside></div>',
+        '<div class="entry-content share-enabled">{}{}</div><div class="comments">' + CHATTER,
+        '<form id="page"><nav>Home</nav><div id="content">{}{}</div></form>',
+    ],
+)
+def test_an_article_in_a_wrapper_named_like_furniture(layout):
+    assert main_text(layout.format(OPENING, ENDING)) == "\n\n".join(STORY)
+
+
+@pytest.mark.parametrize(
+    "box",
+    [
+        '<div class="comments"><article>{}</article></div>',
+        '<aside><div class="post">{}</div></aside>',
+        '<div class="sidebar"><div class="content">{}</div></div>',
+        '<div class="post-footer">{}</div>',
+        "<form>{}</form>",
+    ],
+)
+def test_furniture_does_not_stand_in_for_a_missing_article(box):
+    assert main_text(box.format(CHATTER)) == ""
+
+
+def test_a_short_article_beats_a_long_teaser_in_the_sidebar():
+    teaser = f'<div class="sidebar"><article>{CHATTER}</article></div>'
+    assert main_text(f"<div><h1>Brief</h1><p>Just this.</p></div>{teaser}") == "Brief\n\nJust this."
+
+
+@pytest.mark.parametrize(
+    "box",
+    [
+        f"<div class=k7><h3>12 Comments</h3><div>{CHATTER}</div></div>",
+        f"<section><div><h2>Kommentare (3)</h2></div>{CHATTER}</section>",
+        f"<div><span>Advertisement</span>{CHATTER}</div>",
+        f'<div aria-label="Sponsored">{CHATTER}</div>',
+        f'<div data-ad-slot="7">{CHATTER}</div>',
+    ],
+    ids=range(5),
+)
+@pytest.mark.parametrize("layout", ["<div>{0}{1}</div>{2}", "<article>{0}{2}{1}</article>"])
+def test_boxes_that_only_their_label_gives_away(layout, box):
+    assert main_text(layout.format(OPENING, ENDING, box)) == "\n\n".join(STORY)
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h1>Comments</h1>{}{}</div>",
+        "<article><h2>Comments</h2>{}{}</article>",
+        "<div><div>Advertisement</div><article>{}{}</article></div>",
+        "<div><div>Advertisement</div><div>{}{}</div></div>",
+        "<article>{}<section><h2>Comments on the method</h2>{}</section></article>",
+        '<article aria-label="On the side of the nav">{}{}</article>',
+    ],
+)
+def test_labels_do_not_cost_the_article(layout):
+    assert set(STORY) <= set(main_text(layout.format(OPENING, ENDING)).split("\n\n"))
+
+
 def test_points_choose_between_containers_without_names():
     story = "<p>Long enough, with commas, clauses, and more, as stories are.</p>" * 5
     linked = f"<p><a href=/>{'Longer, and full, of commas, but a link. ' * 9}</a></p>" * 9
