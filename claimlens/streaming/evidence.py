@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from claimlens.functions import rules
 from claimlens.models.staging import stage_deductions, stage_shipments
 from claimlens.operators.joins import join_facts
-from claimlens.operators.lookups import indexed_writer, narrowed
+from claimlens.operators.lookups import narrowed
 from claimlens.operators.stacking import stack
 from claimlens.sources.schemas import empty_table
 from claimlens.sources.tables import Tables
-from claimlens.streaming.sinks import BatchLog, LiveTable, start
+from claimlens.streaming.logs import MERGE_EVERY, BatchLog, MergedLog
+from claimlens.streaming.sinks import LiveTable, start
 
 # A claim belongs to a delivery if it is dated at most this many days after the appointment.
 CLAIM_WINDOW_DAYS = 45
@@ -20,26 +21,28 @@ CLAIM = (KEY, "deduction_id", "deduction_date", "reason_code", "deduction_amount
 DELIVERY = (KEY, "appointment_day", "on_time", "minutes_late", "dock_delay_hours")
 
 
-def claim_evidence(tables: Tables, folder: str, interval: str | None = None) -> LiveTable:
+def claim_evidence(
+    tables: Tables, folder: str, interval: str | None = None, merge_every: int = MERGE_EVERY
+) -> LiveTable:
     """Append each OTIF claim with its delivery record, and whether the retailer's dock caused it.
 
     Either side may arrive first and any time later, so both are kept, cut down to the columns
     shown. They are kept as a table and not as the stream's state, which would pin each id to one
     task for good. Every batch joins its new rows to that table, and spreads the ids that are hot by
-    then.
+    then. The table's small files are merged after each ``merge_every`` batches.
     """
     claims = _otif_claims(tables.stream("fact_deductions"))
     arriving = stack([claims, _deliveries(tables.stream("fact_shipments"))])
     nothing = empty_table(tables.spark, arriving.schema)
     shown = _evidence(_side(nothing, "claim").join(_side(nothing, "delivery"), KEY)).schema
+    batches = BatchLog(tables.spark, f"{folder}/arrivals", arriving.schema)
+    arrivals = MergedLog(batches, KEY, "side", merge_every=merge_every)
+    matches = BatchLog(tables.spark, f"{folder}/table", shown)
 
     def match(batch: DataFrame, number: int) -> None:
-        arrivals = BatchLog(tables.spark, f"{folder}/arrivals", arriving.schema)
-        arrivals.save(number, lambda: indexed_writer(batch, KEY, "side"))
-        new, earlier = arrivals.read(range(number, number + 1)), arrivals.read(range(number))
+        new, earlier = arrivals.add(number, batch), arrivals.before(number)
         matches.save(number, lambda: _evidence(_new_pairs(new, earlier)).write.format("parquet"))
 
-    matches = BatchLog(tables.spark, f"{folder}/table", shown)
     query = start(tables.spark, arriving.writeStream.foreachBatch(match), folder, interval)
     return LiveTable(query, matches.read)
 

@@ -8,7 +8,7 @@ import pytest
 from claimlens import catalog
 from claimlens.session import changed_settings
 from claimlens.sources.tables import Tables
-from claimlens.streaming import intake, monitors, queries, revisions, sinks
+from claimlens.streaming import evidence, intake, monitors, queries, revisions, sinks
 from tests.support import add_file, assert_same_rows, stated_rows, table_rows, values
 
 STREAMS = {name: query for name, query in catalog.queries().items() if name.startswith("stream_")}
@@ -57,13 +57,15 @@ def test_an_id_that_turns_hot_later_is_spread_and_still_matches_late_rows(spark,
     def deliver(claims: int, shipments: int) -> int:
         add_file(inbox, "fact_deductions", [claim] * claims)
         add_file(inbox, "fact_shipments", [shipment] * shipments)
-        return queries.stream_claim_evidence(spark, str(inbox), str(job_dir)).count()
+        live = evidence.claim_evidence(Tables(spark, inbox), str(job_dir), merge_every=2)
+        return live.finish().count()
 
     assert deliver(0, 0) == 0
     assert deliver(3_000, 1) == 3_000
     files = [pq.read_metadata(path).num_rows for path in job_dir.glob("table/batch=1/*/*.parquet")]
     assert len(files) > 1 and max(files) < 2_000
     assert deliver(1, 1) == 3_001 * 2
+    assert list(job_dir.glob("arrivals_by_2/batch=0/*/_SUCCESS"))
 
 
 def test_late_claims_withdraw_an_alert(spark, inbox, job_dir):
