@@ -1,4 +1,4 @@
-"""Edit distance up to a small limit, and a cheap lower bound on it, as column expressions.
+"""Edit distance up to a limit, and a cheap lower bound on it, as column expressions.
 
 An edit inserts, deletes or replaces one code point.
 """
@@ -13,6 +13,10 @@ from claimlens.llm.columns import let
 # The band of 2 * limit + 1 diagonals and its carry must fit a signed long.
 LARGEST_LIMIT = 30
 
+# Spark's own distance is quadratic in the length, so longer texts first try a band of a few edits.
+_LONG_CHARS = 4096
+_FEW_EDITS = 8
+
 
 def character_sketch(text: Column) -> Column:
     """A long in which one edit of the text flips at most two bits.
@@ -42,6 +46,22 @@ def banded_distance(left: Column, right: Column, limit: int) -> Column:
     )
 
 
+def distance_within(left: Column, right: Column, limit: Column) -> Column:
+    """Like :func:`banded_distance`, for a limit of any size that may differ from row to row."""
+
+    def measure(pair: Column) -> Column:
+        return F.coalesce(
+            F.when(F.length(pair[0]) > _LONG_CHARS, banded_distance(pair[0], pair[1], _FEW_EDITS)),
+            F.call_function("levenshtein", pair[0], pair[1], limit),
+        )
+
+    middles = let(let(F.array(left, right), _reversed_text_rests), _reversed_text_rests)
+    return F.when(
+        F.abs(F.length(left) - F.length(right)) <= limit,
+        let(let(middles, measure), lambda edits: F.when(edits.between(0, limit), edits)),
+    )
+
+
 def common_start(left: Column, right: Column) -> Column:
     """The number of characters with which two texts begin alike."""
     return _first_difference(_characters(left), _characters(right)) - 2
@@ -66,6 +86,23 @@ def _reversed_rests(pair: Column) -> Column:
     )
 
 
+def _reversed_text_rests(pair: Column) -> Column:
+    """Two texts backwards and without their common start, which is found by halving."""
+    chars = F.least(F.length(pair[0]), F.length(pair[1]))
+
+    def extend(known: Column, level: Column) -> Column:
+        tried = known + F.call_function("shiftleft", F.lit(1), level)
+        same = F.substring(pair[0], 1, tried) == F.substring(pair[1], 1, tried)
+        return F.when(same, tried).otherwise(known)
+
+    return F.aggregate(
+        F.sequence(F.length(F.bin(chars)) - 1, F.lit(0)),
+        F.lit(0),
+        extend,
+        lambda common: F.transform(pair, lambda text: F.reverse(F.substr(text, common + 1))),
+    )
+
+
 def _sweep_band(longer: Column, shorter: Column, limit: int) -> Column:
     """Myers' bit-vector recurrence on a diagonal band, as in Hyyrö (2003).
 

@@ -3,15 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm import edit_join
+from claimlens.llm import edit_join, edit_search
 from claimlens.llm.columns import digest, document_key, document_order, free_name, let
 from claimlens.llm.steps import beside, store
 
 
 def dedup_lines(
-    docs: DataFrame, max_edits: int = 2, min_chars: int = 20, output: str = "removed_lines"
+    docs: DataFrame,
+    max_edits: int = 2,
+    min_chars: int = 20,
+    output: str = "removed_lines",
+    edit_percent: int = 5,
 ) -> DataFrame:
-    """Remove from ``text`` every line that is within ``max_edits`` of an earlier line anywhere.
+    """Remove from ``text`` every line that is like an earlier line anywhere.
+
+    Two lines are alike within ``max_edits``, or within ``edit_percent`` of the longer one's length,
+    rounded down, if that is more. With ``edit_percent=0`` the limit is the same for all lengths.
 
     Lines end at ``\\n`` and are in the order of ``doc_id``, null last, then of their place in the
     text. Different texts under one id are in the order of a hash. A line shorter than ``min_chars``
@@ -24,7 +31,9 @@ def dedup_lines(
     Lines of any length are compared whole.
     """
     keyed = docs.select(document_key().alias("doc_key"), "doc_id", "text")
-    occurrences = store(_occurrences(keyed, max_edits, min_chars))
+    tolerance = edit_search.Tolerance(max_edits, edit_percent) if edit_percent else None
+    is_short = F.col("chars") < tolerance.long_chars if tolerance else F.lit(True)
+    occurrences = store(_occurrences(keyed, max_edits, is_short & (F.col("chars") >= min_chars)))
     members = edit_join.possible_members(occurrences, max_edits).withColumn("may_pair", F.lit(True))
     firsts = store(
         occurrences.groupBy("line_id")
@@ -33,7 +42,11 @@ def dedup_lines(
         .where("copies > 1 OR may_pair")
     )
     links = store(edit_join.similar_lines(_lines_at(keyed, firsts.where("may_pair")), max_edits))
-    removals = beside(store(_removals(occurrences, store(_sources(firsts, links)))))
+    matches = _matches(firsts, links)
+    if tolerance:
+        comparable = occurrences.where(F.col("chars") >= max(min_chars, tolerance.least_chars))
+        matches = matches.union(_long_matches(keyed, comparable, tolerance))
+    removals = beside(store(_removals(occurrences, store(_sources(matches)))))
 
     key, found = free_name(docs, "doc_key"), free_name(docs, "removals")
     joined = docs.withColumn(key, document_key()).join(removals.toDF(key, found), key, "left")
@@ -46,7 +59,7 @@ def dedup_lines(
     ).drop(key, found)
 
 
-def _occurrences(keyed: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _occurrences(keyed: DataFrame, max_edits: int, is_probed: Column) -> DataFrame:
     """One row without text for each line that is not blank."""
     lines = keyed.select(
         "doc_key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
@@ -54,7 +67,8 @@ def _occurrences(keyed: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     return edit_join.with_probes(lines, max_edits).select(
         document_order(F.col("doc_key"), "line_no").alias("place"),
         digest(F.col("line")).alias("line_id"),
-        F.when(F.col("chars") >= min_chars, F.col("probes")).alias("probes"),
+        "chars",
+        F.when(is_probed, F.col("probes")).alias("probes"),
     )
 
 
@@ -69,16 +83,45 @@ def _lines_at(keyed: DataFrame, firsts: DataFrame) -> DataFrame:
     )
 
 
-def _sources(firsts: DataFrame, links: DataFrame) -> DataFrame:
-    """For each line, the earliest place at which it or a line linked to it occurs."""
+def _matches(firsts: DataFrame, links: DataFrame) -> DataFrame:
+    """For each line, the first places of itself and of the lines linked to it."""
     neighbours = links.selectExpr("left_id AS line_id", "right_id AS other_id", "edits").union(
         links.select("right_id", "left_id", "edits")
     )
     linked = neighbours.join(firsts.selectExpr("line_id AS other_id", "first"), "other_id")
+    own = firsts.select("line_id", "first", F.lit(0))
+    return linked.select("line_id", "first", "edits").union(own)
+
+
+def _long_matches(
+    keyed: DataFrame, occurrences: DataFrame, tolerance: edit_search.Tolerance
+) -> DataFrame:
+    """For each long line that is like earlier ones, the first place of the earliest."""
+    firsts = occurrences.groupBy("line_id").agg(F.min("place").alias("first"))
+    ranked = store(firsts.orderBy("first").withColumn("rank", F.monotonically_increasing_id()))
+    wanted = ranked.groupBy("first.doc_key").agg(
+        F.collect_list(F.struct("rank", "first.line_no")).alias("at")
+    )
+    lines = store(
+        keyed.dropDuplicates(["doc_key"])
+        .join(beside(wanted), "doc_key")
+        .withColumn("lines", F.split("text", "\n"))
+        .select("lines", F.inline("at"))
+        .selectExpr("rank", "lines[line_no] AS line")
+        .withColumn("size", F.length("line"))
+    )
+    return (
+        store(edit_search.earliest_similar(lines, tolerance))
+        .join(beside(ranked.select("rank", "line_id")), "rank")
+        .join(beside(ranked.selectExpr("rank AS source", "first")), "source")
+        .select("line_id", "first", "edits")
+    )
+
+
+def _sources(matches: DataFrame) -> DataFrame:
+    """For each line, the earliest place at which it or a line like it occurs."""
     return (
-        linked.select("line_id", "first", "edits")
-        .union(firsts.select("line_id", "first", F.lit(0)))
-        .groupBy("line_id")
+        matches.groupBy("line_id")
         .agg(F.min(F.struct("first", "edits")).alias("source"))
         .select("line_id", "source.*")
     )

@@ -7,12 +7,12 @@ from os.path import commonprefix
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.llm import edit_join
+from claimlens.llm import edit_join, edit_search
 from claimlens.llm.edit_distance import banded_distance, character_sketch, common_start
 from claimlens.llm.edit_join import similar_lines
 from claimlens.llm.line_dedup import dedup_lines
 from claimlens.llm.steps import tile_grids
-from tests.llm.support import clashes_survive, documents, uses_python, with_clashes
+from tests.llm.support import clashes_survive, documents, prose, uses_python, with_clashes
 from tests.support import frame, rows_of, values
 
 LETTERS = "ab é😀"
@@ -90,14 +90,16 @@ def test_lines_of_one_template_are_told_apart_and_lose_no_pair(spark, monkeypatc
     assert largest_grids[0] > 100 and largest_grids[-1] < 10
 
 
-def test_a_line_goes_if_an_earlier_one_is_like_it(spark, as_if_large):
+@pytest.mark.parametrize("percent", [0, 5])
+def test_a_line_goes_if_an_earlier_one_is_like_it(spark, as_if_large, percent):
     rng = random.Random(7)
     pool = [*families(rng, [3, 19, 20, 21, 30, 48, 49, 60], 12), "", " \t"]
     texts = [rng.choices(pool, k=rng.randint(1, 6)) for _ in range(50)]
 
     def alike(a: str, b: str) -> bool:
-        comparable = min(len(a), len(b)) >= 20 and abs(len(a) - len(b)) <= 2
-        return a == b or comparable and distance(a, b) <= 2
+        limit = max(2, max(len(a), len(b)) * percent // 100)
+        comparable = min(len(a), len(b)) >= 20 and abs(len(a) - len(b)) <= limit
+        return a == b or comparable and distance(a, b) <= limit
 
     seen, expected = [], []
     for doc_id, lines in enumerate(texts):
@@ -111,12 +113,46 @@ def test_a_line_goes_if_an_earlier_one_is_like_it(spark, as_if_large):
             seen.append((doc_id, number, line))
         expected.append((doc_id, "\n".join(kept), removed))
 
-    result = dedup_lines(documents(spark, enumerate(map("\n".join, texts))).repartition(3))
+    docs = documents(spark, enumerate(map("\n".join, texts))).repartition(3)
+    result = dedup_lines(docs, edit_percent=percent)
     assert not uses_python(result)
     assert any(line[3] == 2 for _, _, removed in expected for line in removed)
     assert sorted(values(result, "doc_id", "text", "removed_lines")) == expected
 
 
+def test_the_allowed_edits_grow_with_the_line(spark, monkeypatch):
+    # The lines and their corrupted copies are made up for this test.
+    rng = random.Random(5)
+    lines, expected = [], {}
+
+    def add(line: str, source: int | None = None, edits: int = 0) -> int:
+        expected[len(lines)] = [] if source is None else [(0, source, 0, edits)]
+        lines.append(line)
+        return len(lines) - 1
+
+    def spread(line: str, edits: int, change: str) -> str:
+        """Edit one place in each of the first segments, which leaves the fewest whole."""
+        places = range(7, 14 * edits, 14)
+        return "".join(change.format(c) if at in places else c for at, c in enumerate(line))
+
+    words = prose(rng, 60).split()
+    add(" ".join([*words[:30], "#" * 9, *words[31:]]), add(" ".join(words)), 9)
+    for size in (57, 60, 76, 100, 399, 1000, 6000):
+        for change, most in (("#", size // 20), ("", size // 20), ("#{}", size // 19)):
+            near, far = (prose(rng, size)[:size] for _ in range(2))
+            add(spread(near, most, change), add(near), most)
+            add(far)
+            add(spread(far, most + 1, change))
+    # The third line shares most segments with the first, but is like the second only.
+    root = prose(rng, 200)[:200]
+    add("#" * 16 + root[16:], add("#" * 8 + root[8:], add(root), 8), 8)
+
+    monkeypatch.setattr(edit_search, "_ZONE_SEGMENTS", 100)
+    monkeypatch.setattr(edit_search, "_TILE_ROWS", 2)
+    result = dedup_lines(documents(spark, enumerate(lines)))
+    assert dict(values(result, "doc_id", "removed_lines")) == expected
+
+
 def test_odd_rows(spark):
     shared, own = "a line that several documents have", "a line of the repeated document"
     long = "".join(random.Random(1).choices("abcdef ", k=200_000))

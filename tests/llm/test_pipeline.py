@@ -56,6 +56,14 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, data
         assert (row["score"], row["removed_lines"]) == ("score", "removed_lines")
 
 
+def test_a_long_line_with_one_word_replaced_is_removed(spark):
+    words = OWN.split()
+    copy = " ".join([*words[:40], "exchanged", *words[41:]])
+    docs = documents(spark, [(1, OWN), (2, f"{copy}\n{FOOTER}"), (3, copy)])
+    rows = rows_of(corpus_pipeline.remove_repeated_lines(spark, docs, ""))
+    assert {row["doc_id"]: row["text"] for row in rows} == {1: OWN, 2: FOOTER}
+
+
 @pytest.mark.parametrize(
     ("rows", "counts"), [([], [0] * 5), ([(900, None), (901, ""), (None, None)], [3, 3, 1, 1, 1])]
 )
