@@ -8,6 +8,7 @@ those are. Rows are judged by their whole text, ids may be null or repeat, and n
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from claimlens.llm import decontamination, line_dedup, pieces, quality_classifier, simhash
 from claimlens.llm.columns import free_name
 from claimlens.llm.queries import read_table, training_labels
-from claimlens.llm.steps import store
+from claimlens.llm.steps import store, stored
 from claimlens.llm.vocabulary import load_vocabulary
 from claimlens.session import start_session
 
@@ -69,11 +70,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
+    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder.
+
+    A stage's result is removed as soon as that of the next is complete.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as held:
+        for stage in earlier:
+            with held.pop_all():
+                docs = held.enter_context(stored(stage(spark, docs, sf_dir)))
+        return store(last(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":

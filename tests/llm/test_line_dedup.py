@@ -153,6 +153,55 @@ def test_the_allowed_edits_grow_with_the_line(spark, monkeypatch):
     assert dict(values(result, "doc_id", "removed_lines")) == expected
 
 
+def ranked(spark, lines: list[str]):
+    rows = [{"rank": rank, "line": line, "size": len(line)} for rank, line in enumerate(lines)]
+    return frame(spark, "rank long, line string, size int", rows)
+
+
+def test_each_substring_travels_once_however_the_work_is_divided(spark):
+    # The lines are made up for this test.
+    rng = random.Random(8)
+    texts = [prose(rng, 150), "x" * 200, " " * 130, *families(rng, [64, 77, 141, 300], 2)]
+    tolerance, sent = edit_search.Tolerance(2, 5), []
+    width = tolerance.width
+    for turn in (edit_search._Turn(number, 3, tasks=50) for number in range(3)):
+        pieces = edit_search._pieces(ranked(spark, texts), tolerance, turn)
+        for rank, start, piece in values(pieces, "rank", "start", "piece"):
+            assert texts[rank].startswith(piece, start)
+            sent += [(rank, start + step) for step in range(len(piece) - width + 1)]
+    places = [(rank, at) for rank, text in enumerate(texts) for at in range(len(text) - width + 1)]
+    assert sorted(sent) == places
+
+
+def test_crowds_of_long_lines_lose_no_source_and_stay_out_of_tiles_if_unlike(spark, monkeypatch):
+    # The lines and their corrupted copies are made up for this test.
+    rng = random.Random(9)
+    passage, roots = prose(rng, 9)[:28], [prose(rng, 30)[:size] for size in (70, 86, 130)]
+    quoting = [passage + "".join(rng.choices("abcdefgh ", k=84)) for _ in range(60)]
+    copies = sorted({edited(rng, root, rng.randint(1, 6)) for root in roots for _ in range(40)})
+    lines = [*quoting, *rng.sample(copies, len(copies))]
+    expected, tiled_ranks = [], set()
+    for rank in range(len(quoting), len(lines)):
+        for source in range(len(quoting), rank):
+            a, b = lines[source], lines[rank]
+            limit = max(len(a), len(b)) // 20
+            if abs(len(a) - len(b)) <= limit and (edits := distance(a, b)) <= limit:
+                expected.append((rank, source, edits))
+                break
+
+    def recorded(left, right, *arguments):
+        tiled_ranks.update(values(left, "rank"), values(right, "rank"))
+        return tile_grids(left, right, *arguments)
+
+    monkeypatch.setattr(edit_search, "tile_grids", recorded)
+    monkeypatch.setattr(edit_search, "_TILE_ROWS", 8)
+    monkeypatch.setattr(edit_search, "_TURN_CHARS", 8000)
+    found = edit_search.earliest_similar(ranked(spark, lines), edit_search.Tolerance(2, 5))
+    assert len({source for _, source, _ in expected}) > 3 * len(roots)
+    assert sorted(values(found, "rank", "source", "edits")) == expected
+    assert min(tiled_ranks) >= len(quoting)
+
+
 def test_odd_rows(spark):
     shared, own = "a line that several documents have", "a line of the repeated document"
     long = "".join(random.Random(1).choices("abcdef ", k=200_000))

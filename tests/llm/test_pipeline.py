@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from claimlens.llm import pieces
 from claimlens.llm.vocabulary import load_vocabulary
+from claimlens.sources import storage
 from tests.llm.support import clashes_survive, documents, junk, prose, with_clashes
 from tests.support import frame, rows_of
 
@@ -56,6 +57,21 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, data
         assert (row["score"], row["removed_lines"]) == ("score", "removed_lines")
 
 
+def test_only_the_latest_result_of_a_stage_stays_on_disk(spark, data_dir, monkeypatch):
+    def tables() -> set[str]:
+        return set(storage.list_names(spark, storage.shared_folder(spark)))
+
+    def stage(spark, docs, data_dir):
+        held.append(len(tables() - before))
+        return docs
+
+    before, held = tables(), []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", stage)] * 4)
+    result = corpus_pipeline.run(spark, data_dir)
+    assert [*held, len(tables() - before)] == [0, 1, 1, 1, 1]
+    assert result.count() == len(CLEAN) + len(JUNK) + len(PLANTED)
+
+
 def test_a_long_line_with_one_word_replaced_is_removed(spark):
     words = OWN.split()
     copy = " ".join([*words[:40], "exchanged", *words[41:]])
