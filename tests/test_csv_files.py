@@ -4,9 +4,11 @@ import csv
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimlens.session import changed_settings
 from claimlens.sources import schemas
+from claimlens.sources.csv_files import csv_writer, read_csv
 from claimlens.sources.tables import Tables
 from tests.support import assert_same_rows, table_rows, values
 
@@ -86,3 +88,13 @@ def test_damage_is_an_error(spark, tmp_path, text, complaint):
     (tmp_path / "dim_warehouses.csv").write_text(text)
     with pytest.raises(Exception, match=complaint):
         Tables(spark, tmp_path).read("dim_warehouses").collect()
+
+
+def test_what_one_task_writes_is_read_by_several(spark, tmp_path):
+    rows = spark.range(600_000, numPartitions=1).withColumn("note", F.lit("two\nlines"))
+    csv_writer(rows).save(f"{tmp_path}/notes")
+    with changed_settings(spark, SMALL_BLOCKS):
+        back = read_csv(spark, f"{tmp_path}/notes")
+        by_task = values(back.groupBy(F.spark_partition_id()).count(), "count")
+    assert sorted(by_task) == [100_000, 250_000, 250_000]
+    assert rows.exceptAll(back).isEmpty()
