@@ -1,14 +1,20 @@
 """Line deduplication, its edit join and its distance, against brute force."""
 
 import random
+import time
 from itertools import combinations
 from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.llm import edit_join, edit_search
-from claimlens.llm.edit_distance import banded_distance, character_sketch, common_start
+from claimlens.llm import edit_distance, edit_join, edit_search
+from claimlens.llm.edit_distance import (
+    banded_distance,
+    character_sketch,
+    common_start,
+    distance_within,
+)
 from claimlens.llm.edit_join import similar_lines
 from claimlens.llm.line_dedup import dedup_lines
 from claimlens.llm.steps import tile_grids
@@ -56,6 +62,33 @@ def test_distance_and_its_lower_bound(spark, limit):
         assert row["alike"] == len(commonprefix([row["a"], row["b"]])), row
 
 
+@pytest.mark.parametrize("short_chars", [-1, 512])
+def test_distance_within_a_limit_of_each_row(spark, monkeypatch, short_chars):
+    monkeypatch.setattr(edit_distance, "_SHORT_CHARS", short_chars)
+    rng = random.Random(2)
+    pairs = []
+    for _ in range(600):
+        text = "".join(rng.choices(LETTERS[: rng.randint(1, 5)], k=rng.choice([0, 1, 4, 32, 90])))
+        a, b = rng.sample([text, edited(rng, text, rng.randint(0, 14))], 2)
+        pairs.append({"a": a, "b": b, "most": rng.randint(0, 12)})
+    edits = distance_within(F.col("a"), F.col("b"), F.col("most"))
+    measured = frame(spark, "a string, b string, most int", pairs).withColumn("edits", edits)
+    for row in rows_of(measured):
+        expected = distance(row["a"], row["b"])
+        assert row["edits"] == (expected if expected <= row["most"] else None), row
+
+
+def test_scattered_edits_do_not_cost_the_square_of_the_length(spark):
+    # The line and its corrupted copy are made up for this test.
+    line = "".join(random.Random(3).choices("abcdef ", k=300_000))
+    copy = "".join("#" if at % 7500 == 9 else c for at, c in enumerate(line))
+    pair = frame(spark, "a string, b string", [{"a": line, "b": copy}])
+    edits = distance_within(F.col("a"), F.col("b"), F.lit(15_000))
+    began = time.monotonic()
+    assert pair.select(edits).first()[0] == 40
+    assert time.monotonic() - began < 30
+
+
 @pytest.mark.parametrize(("max_edits", "tile_rows"), [(1, 4096), (2, 4), (3, 4096)])
 def test_join_finds_every_pair(spark, max_edits, tile_rows):
     lengths = [0, 2, 5, 12, 32, 47, 48, 54, 64, 96]
@@ -202,6 +235,32 @@ def test_crowds_of_long_lines_lose_no_source_and_stay_out_of_tiles_if_unlike(spa
     assert min(tiled_ranks) >= len(quoting)
 
 
+def test_turns_that_read_few_sizes_lose_no_source_in_any_script(spark, monkeypatch):
+    # The lines and their corrupted copies are made up for this test.
+    rng = random.Random(10)
+    lines, expected = [], []
+    # A length class begins at each of these sizes, so the shortened copy is in the one before.
+    for size in (87, 130, 195, 292):
+        for step in (1, -1):
+            line = "".join(rng.choices("ab éЖ語😀", k=size))
+            lines += [line, line[size // 20 :]][::step]
+            expected.append((len(lines) - 1, len(lines) - 2, size // 20))
+    # These letters end in the same byte.
+    lines += ["é" * 100, "ĩ" * 100]
+    look_up, shares = edit_search._look_up, []
+
+    def recorded(lines, *arguments):
+        shares.append(lines.where(arguments[-1].may_need()).count() / lines.count())
+        return look_up(lines, *arguments)
+
+    monkeypatch.setattr(edit_search, "_look_up", recorded)
+    monkeypatch.setattr(edit_search, "_TURN_CHARS", 700)
+    with edit_search.stored_by_size(ranked(spark, lines)) as table:
+        found = edit_search.earliest_similar(table, edit_search.Tolerance(2, 5))
+    assert sorted(values(found, "rank", "source", "edits")) == expected
+    assert len(shares) == 4 and sum(shares) < 2
+
+
 def test_odd_rows(spark):
     shared, own = "a line that several documents have", "a line of the repeated document"
     long = "".join(random.Random(1).choices("abcdef ", k=200_000))
