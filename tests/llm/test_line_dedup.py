@@ -8,7 +8,7 @@ from os.path import commonprefix
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.llm import edit_distance, edit_join, edit_search
+from claimlens.llm import edit_distance, edit_join, edit_search, steps
 from claimlens.llm.edit_distance import (
     banded_distance,
     character_sketch,
@@ -261,6 +261,23 @@ def test_turns_that_read_few_sizes_lose_no_source_in_any_script(spark, monkeypat
     assert len(shares) == 4 and sum(shares) < 2
 
 
+def test_few_steps_are_planned_and_only_two_read_the_documents(spark, monkeypatch, tmp_path):
+    # The lines and their corrupted copies are made up for this test.
+    short, long = "a short line that is repeated", prose(random.Random(11), 40)
+    rows = [(1, f"{short}\n{long}"), (2, f"{short}!\n###{long}\nend")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/given")
+    materialize, reads_documents = steps.materialize, []
+
+    def recorded(df, *arguments):
+        reads_documents.append(any("/given/" in name for name in df.inputFiles()))
+        return materialize(df, *arguments)
+
+    monkeypatch.setattr(steps, "materialize", recorded)
+    result = dedup_lines(spark.read.parquet(f"{tmp_path}/given"))
+    assert sorted(values(result, "doc_id", "text")) == [rows[0], (2, "end")]
+    assert len(reads_documents) <= 20 and sum(reads_documents) == 2
+
+
 def test_odd_rows(spark):
     shared, own = "a line that several documents have", "a line of the repeated document"
     long = "".join(random.Random(1).choices("abcdef ", k=200_000))
