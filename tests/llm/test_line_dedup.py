@@ -1,6 +1,7 @@
 """Line deduplication, its edit join and its distance, against brute force."""
 
 import random
+import re
 import time
 from itertools import combinations
 from os.path import commonprefix
@@ -278,6 +279,38 @@ def test_few_steps_are_planned_and_only_two_read_the_documents(spark, monkeypatc
     assert len(reads_documents) <= 20 and sum(reads_documents) == 2
 
 
+def test_turns_are_planned_once_and_leave_the_session_as_it_was(spark, monkeypatch):
+    # The line and its corrupted copy are made up for this test.
+    line = prose(random.Random(12), 40)
+    names = "spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions"
+    before = [spark.conf.get(name) for name in names]
+    materialize, plans = steps.materialize, []
+
+    def recorded(df, *arguments):
+        if {"chosen", "shared"} & set(df.columns):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, *arguments)
+
+    monkeypatch.setattr(steps, "materialize", recorded)
+    lines = ranked(spark, [line, f"###{line}"])
+    found = edit_search.earliest_similar(lines, edit_search.Tolerance(2, 5))
+    assert values(found, "rank", "source", "edits") == [(1, 0, 3)]
+    assert len(plans) == 2 and not any("AdaptiveSparkPlan" in plan for plan in plans)
+    assert [spark.conf.get(name) for name in names] == before
+
+
+@pytest.mark.parametrize(("seconds", "collections"), [(0, 1), (3600, 0)])
+def test_memory_is_given_back_after_long_steps_only(spark, monkeypatch, seconds, collections):
+    def full_collections() -> int:
+        beans = spark._jvm.java.lang.management.ManagementFactory.getGarbageCollectorMXBeans()
+        return sum(b.getCollectionCount() for b in beans if re.search("Old|Sweep", b.getName()))
+
+    monkeypatch.setattr(steps, "_LONG_STEP_SECONDS", seconds)
+    before = full_collections()
+    assert steps.store(spark.range(3)).count() == 3
+    assert full_collections() - before == collections
+
+
 def test_odd_rows(spark):
     shared, own = "a line that several documents have", "a line of the repeated document"
     long = "".join(random.Random(1).choices("abcdef ", k=200_000))
