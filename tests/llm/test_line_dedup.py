@@ -311,6 +311,39 @@ def test_memory_is_given_back_after_long_steps_only(spark, monkeypatch, seconds,
     assert full_collections() - before == collections
 
 
+def test_all_turns_cut_their_pieces_with_the_same_compiled_code(spark, capsys):
+    lines, loops = ranked(spark, [prose(random.Random(13), 40)]), set()
+    for number, labels in enumerate([(0, 399), (400, 999)]):
+        turn = edit_search._Turn(number, 2, tasks=1, labels=labels)
+        edit_search._pieces(lines, edit_search.Tolerance(2, 5), turn).explain("codegen")
+        stages = capsys.readouterr().out.split("== Subtree")
+        (loop,) = (stage for stage in stages if " AS piece" in stage)
+        loops.add(loop.split("Generated code:")[1].strip())
+    assert len(loops) == 1
+
+
+def test_the_pairs_of_a_crowd_are_not_stored(spark, monkeypatch):
+    # The lines are made up for this test. They have the same characters, but for three swaps.
+    root = "".join(chr(0x400 + n) for n in range(99))
+
+    def swapped(*slots: int) -> str:
+        triples = [root[at : at + 3] for at in range(0, len(root), 3)]
+        return "".join(t[1] + t[0] + t[2] if n in slots else t for n, t in enumerate(triples))
+
+    lines = [swapped(i, 11 + j, 22 + (i + j) % 11) for i in range(11) for j in range(11)]
+    materialize, rows = steps.materialize, []
+
+    def recorded(*arguments):
+        rows.append((result := materialize(*arguments)).count())
+        return result
+
+    monkeypatch.setattr(steps, "materialize", recorded)
+    table = ranked(spark, [*lines, f"{lines[70]}!"])
+    found = edit_search.earliest_similar(table, edit_search.Tolerance(2, 5))
+    assert values(found, "rank", "source", "edits") == [(len(lines), 70, 1)]
+    assert max(rows) < len(lines) ** 2 / 4
+
+
 def test_odd_rows(spark):
     shared, own = "a line that several documents have", "a line of the repeated document"
     long = "".join(random.Random(1).choices("abcdef ", k=200_000))
