personal_data (op1): search a text only for the kinds it can hold

Symptom: Finding personal data took 806 CPU seconds per GB of documents, nearly all of it in Java regular expressions.
Evidence: Timed one by one, the e-mail, spelled-out e-mail and person patterns cost most. They try look-arounds at every character of every text, even of one without an "@" or two capitalised words.
Fix: Each kind has a cheap marker that all its spans contain, and its pattern runs only on texts with that marker. The patterns and the spans found are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 867 -> 325 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 36 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6158 -> 1271 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.11 GB, longest task 78 -> 35 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 461 -> 277 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -114,9 +114,8 @@ def _proposals(text: Column, describe: Callable[[Kind, Column], Column]) -> Colu
     """One array with what ``describe`` makes of every proposed span."""
 
     def of_kind(kind: Kind, has_digits: Column) -> Column:
-        matches = located_matches(text, kind.pattern)
-        if kind.has_digits:
-            matches = F.when(has_digits, matches)
+        may_occur = has_digits & kind.marker(text) if kind.has_digits else kind.marker(text)
+        matches = F.when(may_occur, located_matches(text, kind.pattern))
         if kind in CERTAIN_KINDS and kind.check:
             matches = F.filter(matches, lambda match: kind.check(match["value"]))
         return F.transform(matches, lambda match: describe(kind, match))

@@ -2,6 +2,9 @@
 
 Patterns are possessive and start only where a run of their characters starts. They find what their
 plain forms find, but in linear time and without recursion, so no text is too long for them.
+
+Their look-arounds are tried at every character, though. So each kind also has a marker, which is
+cheaper to look for because it is plain text or opens with a single character class.
 """
 
 from collections.abc import Callable
@@ -44,12 +47,13 @@ class Kind:
 
     ``check`` tests its digits, ``shape`` is a pattern of its most telling form, and ``listed``
     finds a gazetteer's entry in it. ``cues`` are words that announce it, which an ``ambiguous``
-    kind needs.
+    kind needs. Only texts that pass ``marker`` are searched, so every text with a span must pass.
     """
 
     name: str
     pattern: str
     cues: tuple[str, ...]
+    marker: Callable[[Column], Column]
     has_digits: bool = True
     check: Callable[[Column], Column] | None = None
     shape: str | None = None
@@ -93,6 +97,8 @@ _MAILBOX = "[A-Za-z0-9._%+-]"
 _SPELLED_DOT = r"(?: ?[\[(]dot[\])] ?| dot )"
 _NAME = r"\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
+# The same, from the title's second letter on.
+_TITLE_TAIL = rf"(?:{'|'.join(title[1:] for title in TITLES)})(?<={'|'.join(TITLES)})\.? "
 # A number that stands alone and is not the tail or the head of a longer one.
 _ALONE = r"(?=[0-9(])(?<![\w+.(/-])(?<![0-9)] )(?:{})(?![\w/-]|[ .][0-9])"
 
@@ -102,6 +108,7 @@ CERTAIN_KINDS = (
         "email",
         rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         _MAIL_CUES,
+        marker=lambda text: text.contains("@"),
         has_digits=False,
         shape=r"^[A-Za-z].*\.[A-Za-z]{2,}$",
         listed=_KNOWN_DOMAIN,
@@ -110,12 +117,14 @@ CERTAIN_KINDS = (
         "ip",
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         ("ip", "address", "host", "client", "login"),
+        marker=lambda text: text.rlike(r"[0-9]\.[0-9]++\.[0-9]"),
         check=_parts_are_bytes,
     ),
     Kind(
         "card",
         r"[0-9](?:[ -]?[0-9])++",
         ("card", "visa", "mastercard", "karte", "carte", "tarjeta"),
+        marker=lambda text: text.rlike("[0-9](?:[ -]?[0-9]){15}"),
         check=_is_card_number,
         shape=r"^[2-6][0-9]{3}(?:[ -]?[0-9]{4}){3}$",
     ),
@@ -123,6 +132,7 @@ CERTAIN_KINDS = (
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
         _PHONE_CUES,
+        marker=lambda text: text.contains("+"),
         check=lambda value: F.length(_digits(value)).between(8, 15),
         shape=r"^\+[0-9]{1,3}[ -]",
     ),
@@ -135,6 +145,8 @@ JUDGED_KINDS = (
         rf"(?i)(?<!{_MAILBOX}){_MAILBOX}++(?: ?[\[(]at[\])] ?| at (?=[a-z0-9.-]++{_SPELLED_DOT}))"
         rf"[a-z0-9-]++(?:(?:{_SPELLED_DOT}|\.)[a-z0-9-]++)++",
         _MAIL_CUES,
+        # A bracketed "at", or the word "dot".
+        marker=lambda text: text.rlike(r"[\[(Dd](?i:at[\])]|ot[\]) ])"),
         has_digits=False,
         shape=r"(?i)[\[(]at[\])]",
         listed=_KNOWN_DOMAIN,
@@ -143,6 +155,7 @@ JUDGED_KINDS = (
         "local_phone",
         _ALONE.format(r"(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}"),
         _PHONE_CUES,
+        marker=lambda text: text.rlike("[0-9][ .-][0-9]{4}"),
         shape=r"^(?:\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-[0-9]{4}$",
         ambiguous=True,
     ),
@@ -150,6 +163,7 @@ JUDGED_KINDS = (
         "national_id",
         _ALONE.format(r"[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}"),
         ("ssn", "social security", "passport", "tax id", "national id"),
+        marker=lambda text: text.rlike("[0-9][0-9][ -]?[0-9]{4}"),
         shape=r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}$",
         ambiguous=True,
     ),
@@ -157,6 +171,7 @@ JUDGED_KINDS = (
         "bank_account",
         r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
         ("iban", "account", "konto", "compte", "cuenta"),
+        marker=lambda text: text.rlike("[A-Z][A-Z][0-9]{2}"),
         check=_is_account_number,
         listed=f"^(?:{'|'.join(ACCOUNT_COUNTRIES)})",
     ),
@@ -164,12 +179,14 @@ JUDGED_KINDS = (
         "birth_date",
         _ALONE.format(r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}"),
         ("born", "birth", "birthday", "dob", "geboren", "naissance", "nacimiento"),
+        marker=lambda text: text.rlike("[0-9][./-][0-9]{1,2}[./-][0-9]"),
         ambiguous=True,
     ),
     Kind(
         "address",
         rf"(?<![\w.,-])[0-9]{{1,5}}(?: {_NAME}){{2,4}}",
         ("address", "lives at", "live at", "ship to", "deliver to"),
+        marker=lambda text: text.rlike(r"[0-9] \p{Lu}"),
         listed=any_word(STREET_TYPES),
     ),
     Kind(
@@ -177,6 +194,8 @@ JUDGED_KINDS = (
         rf"(?=\p{{Lu}})(?<![\p{{L}}0-9])(?!(?:{'|'.join(OPENERS)}) )"
         rf"(?:{_TITLE}|{_NAME} (?:\p{{Lu}}\. )?){_NAME}(?: {_NAME})?",
         ("name is", "name:", "dear", "signed", "sincerely", "regards", "patient"),
+        # A capitalised word or a title, and then another capital.
+        marker=lambda text: text.rlike(rf"\p{{Lu}}(?:\p{{Ll}}++ |{_TITLE_TAIL})\p{{Lu}}"),
         has_digits=False,
         shape=f"^{_TITLE}",
         listed=any_word(NAMES),

@@ -3,10 +3,14 @@
 import hashlib
 import random
 import re
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimlens.llm import pii, queries
+from claimlens.llm.columns import located_matches
+from claimlens.llm.pii_kinds import KINDS, TITLES
 from tests.llm.support import clashes_survive, documents, uses_python, with_clashes
 from tests.support import rows_of, table_rows, values
 
@@ -97,6 +101,43 @@ def test_certain_kinds_match_their_plain_patterns(spark, classifier):
     assert {span[0] for spans in certain for span in spans} == set(PLAIN_KINDS)
 
 
+def test_a_text_without_markers_is_not_searched(spark, classifier, monkeypatch):
+    def failing_search(text, pattern):
+        return located_matches(F.raise_error(text).cast("string"), pattern)
+
+    monkeypatch.setattr(pii, "located_matches", failing_search)
+    texts = ["We met at noon. It was not late (yet), and 12 of 3.5 or 1984 were left.", "", None]
+    assert spans_in(documents(spark, enumerate(texts)), classifier) == [[], [], []]
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        spans_in(documents(spark, [(1, "a@b.c")]), classifier)
+
+
+def test_markers_lose_no_span(spark, classifier, monkeypatch):
+    rng = random.Random(0)
+    seeds = [
+        *(value for _, _, value in PERSONAL),
+        *(f"{title}{dot} Quennix" for title in TITLES for dot in ("", ".")),
+        *("a@b.c", "1.22.3.4", "+12345678", "4111111111111111", " ".join("4111111111111111")),
+        *("k(AT)x.y", "k AT x DOT y", "k at x.y(Dot)z", "k[aT) x.y", "k at x [dot] y"),
+        *("(20)555.0143", "20 555 0143", "078051120", "078 05 1120", "GB82WEST1234", "9/3.1984"),
+        *("1 Éa Öb", "Éa-Öb Ça", "𝐀𝐛 𝐂𝐝", "Aa Q. Bb"),
+    ]
+
+    def damaged(text: str) -> str:
+        at = rng.randrange(len(text))
+        return text[:at] + rng.choice(["", *" .-/()[]\n7aTé😀"]) + text[at + rng.randint(0, 1) :]
+
+    texts = [None, "", *seeds, *(damaged(seed) for seed in seeds for _ in range(40))]
+    docs = documents(spark, [(n % 7 or None, text) for n, text in enumerate(texts)])
+    found = values(pii.find_personal_data(docs, classifier, threshold=0), "spans")
+    assert {span["kind"] for spans in found for span in spans} == {kind.name for kind in KINDS}
+
+    unmarked = {kind: replace(kind, marker=lambda text: F.lit(True)) for kind in KINDS}
+    monkeypatch.setattr(pii, "CERTAIN_KINDS", [unmarked[kind] for kind in pii.CERTAIN_KINDS])
+    monkeypatch.setattr(pii, "KINDS", list(unmarked.values()))
+    assert found == values(pii.find_personal_data(docs, classifier, threshold=0), "spans")
+
+
 def test_odd_rows(spark):
     long = ["a" * 500_000, "1 " * 250_000, "x@" + "y." * 100_000, "1.2.3.4, " * 20_000]
     rows = [(None, "a@b.c"), (1, "a@b.c"), (1, "a@b.c"), (2, None), (3, ""), *enumerate(long, 4)]
