@@ -39,6 +39,10 @@ TRAITS = {
 
 SIGNALS = (*RELIABILITIES, *TRAITS)
 
+# The order in which a span's terms are added. The last digit of its probability depends on it.
+_FOR_EVERY_KIND = ("repeated_word", "names_a_thing", "cue", "counter_cue")
+_SUM_ORDER = (*_FOR_EVERY_KIND, *(name for name in SIGNALS if name not in _FOR_EVERY_KIND))
+
 _RIDGE = 0.05
 
 
@@ -50,23 +54,40 @@ class SpanClassifier:
     biases: Mapping[str, float]
     weights: Mapping[str, float]
 
-    def probability(self, kind: Kind, match: Column) -> Column:
-        terms = [value * self.weights[name] for name, value in _signals(kind, match).items()]
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.biases[kind.name]))))
+    def probability(self, span: Column) -> Column:
+        """The chance that one of the :func:`proposed_spans` is personal data."""
+        bias = F.lit([self.biases[kind.name] for kind in KINDS])[span["kind"]]
+        terms = [span["signals"][SIGNALS.index(name)] * self.weights[name] for name in _SUM_ORDER]
+        return 1 / (1 + F.exp(-sum(terms, bias)))
 
 
-def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
-    """Learn from every proposed span of every row. Without any, all weights are 0.
+def proposed_spans() -> Column:
+    """The spans that the patterns propose in ``text``, without their values.
 
-    Only a count for each combination of kind and signals leaves Spark: some thousands at most.
+    Each has a ``start``, an ``end``, its ``kind`` as a place in ``KINDS``, and its ``signals``.
+    This search is nearly all the work of both fitting and finding. To do both on one corpus, store
+    this column and give its name to each as ``proposals``.
     """
 
     def describe(kind: Kind, match: Column) -> Column:
         signals = _signals(kind, match)
-        ordered = F.array(*(signals.get(name, F.lit(0)) for name in SIGNALS))
-        return F.struct(F.lit(KINDS.index(kind)).alias("kind"), ordered.alias("signals"))
+        return F.struct(
+            F.lit(KINDS.index(kind)).alias("kind"),
+            match["start"].alias("start"),
+            match["end"].alias("end"),
+            F.array(*(signals.get(name, F.lit(0)) for name in SIGNALS)).alias("signals"),
+        )
+
+    return _proposals(text_or_empty(), describe)
 
-    proposed = docs.select(F.inline(_proposals(text_or_empty(), describe)))
+
+def fit_span_classifier(docs: DataFrame, proposals: str | None = None) -> SpanClassifier:
+    """Learn from every proposed span of every row. Without any, all weights are 0.
+
+    Only a count for each combination of kind and signals leaves Spark: some thousands at most.
+    ``proposals`` names a column of :func:`proposed_spans` to use in place of the text.
+    """
+    proposed = docs.select(F.inline(proposals or proposed_spans()))
     tally = sorted(proposed.groupBy("kind", "signals").count().collect())
     kinds = np.eye(len(KINDS))[[row["kind"] for row in tally]]
     signals = np.array([row["signals"] for row in tally]).reshape(-1, len(SIGNALS))
@@ -81,25 +102,28 @@ def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
 
 
 def find_personal_data(
-    docs: DataFrame, classifier: SpanClassifier, threshold: float = 0.5
+    docs: DataFrame,
+    classifier: SpanClassifier,
+    threshold: float = 0.5,
+    proposals: str | None = None,
 ) -> DataFrame:
     """Add or replace ``spans``: the ``kind``, ``start``, ``end`` and ``probability`` of each find.
 
     They are in the order of ``KINDS``, then of the text. Spans of the ``CERTAIN_KINDS`` always
     stay, and others if their probability exceeds ``threshold``. Only spans of different kinds can
     overlap. Null and empty texts have none. Every row is searched whole and on its own, whatever
-    its id.
+    its id. ``proposals`` names a column of :func:`proposed_spans` to use in place of the text.
     """
 
-    def describe(kind: Kind, match: Column) -> Column:
+    def describe(span: Column) -> Column:
         return F.struct(
-            F.lit(kind.name).alias("kind"),
-            match["start"].alias("start"),
-            match["end"].alias("end"),
-            classifier.probability(kind, match).alias("probability"),
+            F.lit([kind.name for kind in KINDS])[span["kind"]].alias("kind"),
+            span["start"].alias("start"),
+            span["end"].alias("end"),
+            classifier.probability(span).alias("probability"),
         )
 
-    spans = _proposals(text_or_empty(), describe)
+    spans = F.transform(proposals or proposed_spans(), describe)
     return docs.withColumn(
         "spans", F.filter(spans, lambda span: is_certain(span) | (span["probability"] > threshold))
     )

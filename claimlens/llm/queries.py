personal_data (op1): search the texts once for both fitting and finding

Symptom: Every text was decoded and searched twice, once to fit the span classifier and once to apply it.
Evidence: On 0.51 GB the two stages that scan the documents took 70 and 65 s of JVM CPU, for the same patterns over the same 256,410 rows.
Fix: The proposed spans are stored once in the shared working folder, as offsets and signals without their text, and fitting and finding both read that table. Either still accepts plain documents.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 867 -> 325 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 36 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6158 -> 1271 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.11 GB, longest task 78 -> 35 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 461 -> 277 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -47,7 +47,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     docs = read_table(spark, data_dir, "documents")
-    return pii.find_personal_data(docs, pii.fit_span_classifier(docs)).select(
+    proposed = store(docs.select("doc_id", pii.proposed_spans().alias("proposals")))
+    classifier = pii.fit_span_classifier(proposed, proposals="proposals")
+    return pii.find_personal_data(proposed, classifier, proposals="proposals").select(
         "doc_id",
         *(count(kind.name) for kind in CERTAIN_KINDS),
         F.sha2(listed(F.filter("spans", pii.is_certain)), 256).alias("base_sha256"),

@@ -3,7 +3,9 @@
 import hashlib
 import random
 import re
+from collections import Counter
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,6 +157,29 @@ def test_without_a_corpus_only_certain_kinds_are_found(spark):
     assert spans_in(documents(spark, [(1, "a@b.c Mary Johnson")]), untrained) == [[("email", 0, 5)]]
 
 
+def test_the_query_searches_the_texts_once(spark, corpus, tmp_path, monkeypatch):
+    odd = [(None, "a@b.c"), (1, "Mary Johnson"), (1, "Mary Johnson"), (2, None), (3, "")]
+    docs = corpus.union(documents(spark, odd))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = pii.find_personal_data(docs, pii.fit_span_classifier(docs))
+    expected = [
+        (doc_id, ",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in spans))
+        for doc_id, spans in values(found, "doc_id", "spans")
+    ]
+
+    search = Mock(wraps=located_matches)
+    monkeypatch.setattr(pii, "located_matches", search)
+    result = queries.personal_data(spark, str(tmp_path))
+    assert Counter(values(result, "doc_id", "spans")) == Counter(expected)
+    assert search.call_count == len(KINDS)
+    assert not any("documents.parquet" in file for file in result.inputFiles())
+
+
+def test_the_query_on_no_documents(spark, tmp_path):
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    assert queries.personal_data(spark, str(tmp_path)).collect() == []
+
+
 def test_query_on_generated_documents(spark, sample_dir):
     expected = []
     for doc in table_rows(sample_dir, "documents"):
