@@ -64,13 +64,15 @@ def publish_marts(
     """Publish all marts of the ``SOURCE_TABLES``, each of which is read exactly once."""
     reduced = {
         **tables,
-        "fact_deductions": totals.claim_totals(tables["fact_deductions"], totals.CLAIM_GRAIN),
+        "fact_deductions": totals.claim_totals_by_grain(tables["fact_deductions"]),
         "fact_shipments": totals.shipment_totals(tables["fact_shipments"], totals.SHIPMENT_GRAIN),
     }
     stored = dict(zip(reduced, run_together(spark, storage.materialize, reduced.values())))
 
     def publish(mart: Mart) -> tuple[str, str]:
-        rows = mart.function(*(stored[name] for name in mart.inputs))
+        claims = stored["fact_deductions"].where(F.col("grain") == mart.claim_grain)
+        inputs = stored | {"fact_deductions": claims}
+        rows = mart.function(*(inputs[name] for name in mart.inputs))
         return mart.folder, publish_mart(mart, rows, output_dir)
 
     return dict(run_together(spark, publish, MARTS))

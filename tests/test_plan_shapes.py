@@ -56,6 +56,18 @@ def test_passes_over_the_claims_in_all_jobs(spark, only_claims, as_if_large, nam
     assert round(read / 100_000, 1) == passes
 
 
+def test_marts_do_not_read_totals_of_retailers_crossed_with_warehouses(spark, tmp_path):
+    claims = [
+        {"retailer_id": f"R{retailer}", "warehouse_id": f"W{warehouse}", "deduction_amount": 1.0}
+        for retailer in range(200)
+        for warehouse in range(200)
+    ]
+    for name in schemas.TABLES:
+        add_file(tmp_path, name, claims if name == "fact_deductions" else [])
+    read = rows_read(spark, lambda: QUERIES["materialize_marts"](spark, str(tmp_path)).collect())
+    assert len(claims) <= read < 1.1 * len(claims)
+
+
 @pytest.fixture(scope="module")
 def only_claims(tmp_path_factory):
     """100,000 claims, beside which whatever else a query reads is negligible."""

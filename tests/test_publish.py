@@ -2,11 +2,13 @@
 
 import csv
 import shutil
+from itertools import combinations
 from pathlib import Path
 
 import pytest
 
 from claimlens.marts.definitions import MARTS, SOURCE_TABLES
+from claimlens.marts.totals import CLAIM_GRAIN
 from claimlens.plans import publish, queries
 from claimlens.sources import schemas
 from claimlens.sources.csv_files import read_csv
@@ -156,6 +158,31 @@ def test_a_failed_write_leaves_the_published_mart(spark, published, tmp_path):
     assert written_rows(output_dir / mart.folder) == written_rows(published[1][mart.folder])
 
 
+def test_marts_keep_claims_with_null_keys_and_resent_ones(spark, tmp_path, either_size):
+    claim = {
+        "deduction_id": "D",
+        "fiscal_quarter": "FY2024Q1",
+        "retailer_id": "R",
+        "warehouse_id": "W",
+        "reason_code": "SHORT-SHIP",
+        "reason_description": "",
+        "deduction_amount": 1.5,
+    }
+    null_keys = [keys for n in range(6) for keys in combinations(CLAIM_GRAIN, n)]
+    tables = {
+        "fact_deductions": [claim, {}, *(claim | dict.fromkeys(keys) for keys in null_keys)],
+        "fact_shipments": [{"warehouse_id": "W", "fiscal_quarter": "FY2024Q1"}, {}],
+        "dim_retailers": [{"retailer_id": "R", "retailer_name": "Shop"}],
+        "dim_warehouses": [{"warehouse_id": "W", "warehouse_name": "Depot"}],
+    }
+    for name, rows in tables.items():
+        add_file(tmp_path, name, rows)
+    publish.materialize_marts(spark, str(tmp_path), str(tmp_path / "out"))
+    loaded = publish.load_marts(spark, str(tmp_path / "out"))
+    for mart in MARTS:
+        assert_same_rows(loaded[mart.folder], stated_rows(tmp_path, mart.model))
+
+
 def test_empty_text_stays_apart_from_null(spark, tmp_path):
     claim = {"deduction_id": "D", "deduction_amount": 1.0}
     for name in SOURCE_TABLES[1:]:
