@@ -9,6 +9,7 @@ from claimlens.functions.exact import exact_sum
 from claimlens.marts import totals
 from claimlens.marts.definitions import MARTS, SOURCE_TABLES, Mart
 from claimlens.models.staging import stage_deductions, stage_shipments
+from claimlens.operators.sizing import is_small
 from claimlens.operators.stacking import stack
 from claimlens.plans.ingest import IngestedTable
 from claimlens.session import run_together
@@ -71,8 +72,12 @@ def publish_marts(
 
     def publish(mart: Mart) -> tuple[str, str]:
         claims = stored["fact_deductions"].where(F.col("grain") == mart.claim_grain)
-        inputs = stored | {"fact_deductions": claims}
-        rows = mart.function(*(inputs[name] for name in mart.inputs))
+        inputs = [claims if name == "fact_deductions" else stored[name] for name in mart.inputs]
+        rows = mart.function(*inputs)
+        # A mart has no more rows than its totals. To sort it in several tasks, Spark would first
+        # sample it for range borders, and so compute its last step twice.
+        if all(map(is_small, inputs)):
+            rows = rows.repartition(1)
         return mart.folder, publish_mart(mart, rows, output_dir)
 
     return dict(run_together(spark, publish, MARTS))

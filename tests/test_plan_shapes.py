@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 
@@ -9,8 +10,9 @@ from claimlens import catalog
 from claimlens.marts.definitions import EXECUTIVE, MARTS
 from claimlens.models.dataset import Dataset
 from claimlens.plans.claim_store import ClaimStore
-from claimlens.sources import schemas
-from tests.support import add_file, rows_read
+from claimlens.session import changed_settings
+from claimlens.sources import csv_files, schemas
+from tests.support import AS_IF_LARGE, add_file, rows_read
 
 QUERIES = catalog.queries()
 READ_ONLY_PACKAGES = ("models", "reports", "audits", "analysis")
@@ -68,6 +70,19 @@ def test_marts_do_not_read_totals_of_retailers_crossed_with_warehouses(spark, tm
     assert len(claims) <= read < 1.1 * len(claims)
 
 
+@pytest.mark.parametrize(("settings", "sampled"), [({}, 0), (AS_IF_LARGE, 4)])
+def test_only_large_marts_are_sampled_for_their_sort(
+    spark, odd_dir, plan_of, monkeypatch, settings, sampled
+):
+    writer = Mock(wraps=csv_files.csv_writer)
+    monkeypatch.setattr(csv_files, "csv_writer", writer)
+    with changed_settings(spark, settings):
+        QUERIES["materialize_marts"](spark, odd_dir)
+        plans = [plan_of(call.args[0]) for call in writer.call_args_list]
+    assert len(plans) == len(MARTS)
+    assert sum("Arguments: rangepartitioning" in plan for plan in plans) == sampled
+
+
 @pytest.fixture(scope="module")
 def only_claims(tmp_path_factory):
     """100,000 claims, beside which whatever else a query reads is negligible."""
